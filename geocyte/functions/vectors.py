@@ -25,16 +25,17 @@ def nearest_centre(features: Sequence[Column],
                    centres: Sequence[tuple[int, Sequence[float]]]) -> Column:
     """Struct (dist, cluster_id) of the nearest centre by Euclidean distance.
 
-    Ties go to the lowest cluster id, because structs compare field by field.
+    The smallest distance is found first; the cluster is the lowest id whose
+    distance equals it, so ties go to the lowest id.
     """
-    candidates = [
-        F.struct(F.sqrt(squared_distance(features, centre)).alias("dist"),
-                 F.lit(int(cid)).alias("cluster_id"))
-        for cid, centre in sorted(centres, key=lambda c: c[0])
-    ]
-    if len(candidates) == 1:
-        return candidates[0]
-    return F.least(*candidates)
+    ordered = sorted(centres, key=lambda c: c[0])
+    dists = [F.sqrt(squared_distance(features, centre)) for _, centre in ordered]
+    best = dists[0] if len(dists) == 1 else F.least(*dists)
+    if len(ordered) == 1:
+        cid = F.lit(int(ordered[0][0]))
+    else:
+        cid = F.coalesce(*[F.when(d == best, F.lit(int(c))) for (c, _), d in zip(ordered, dists)])
+    return F.struct(best.alias("dist"), cid.alias("cluster_id"))
 
 
 def euclidean(a: Sequence[float], b: Sequence[float]) -> float:

@@ -16,6 +16,7 @@ After every step the centres are saved, so a stopped run resumes where it was.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -23,7 +24,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from geocyte.functions.vectors import euclidean, nearest_centre
 
@@ -71,16 +71,19 @@ def _assignment_stats(points: DataFrame, d: int, models: Mapping[Hashable, Centr
     """One scan: per (model, cluster) count, feature sums and summed squared distance."""
     feats = [F.col(f"_f{i}") for i in range(d)]
     keys = list(models)
-    per_model = []
-    for idx, key in enumerate(keys):
-        near = nearest_centre(feats, list(models[key].items()))
-        per_model.append(F.struct(F.lit(idx).alias("m"), near.alias("a")))
-    exploded = points.select(F.explode(F.array(*per_model)).alias("x"), *feats)
+    if len(keys) == 1:
+        near = nearest_centre(feats, list(models[keys[0]].items()))
+        assigned = points.select(F.lit(0).alias("m"), near.alias("a"), *feats)
+    else:
+        per_model = [F.struct(F.lit(idx).alias("m"), nearest_centre(feats, list(models[key].items())).alias("a"))
+                     for idx, key in enumerate(keys)]
+        assigned = points.select(F.explode(F.array(*per_model)).alias("x"), *feats).select(
+            "x.m", "x.a", *feats)
     stats = (
-        exploded.groupBy(F.col("x.m").alias("m"), F.col("x.a.cluster_id").alias("cluster_id"))
+        assigned.groupBy("m", F.col("a.cluster_id").alias("cluster_id"))
         .agg(F.count(F.lit(1)).alias("n"),
              *[F.sum(f).alias(f"s{i}") for i, f in enumerate(feats)],
-             F.sum(F.col("x.a.dist") * F.col("x.a.dist")).alias("sse"))
+             F.sum(F.col("a.dist") * F.col("a.dist")).alias("sse"))
         .collect()
     )
     out: dict = {key: {} for key in keys}
@@ -102,25 +105,57 @@ _STATE_SCHEMA = T.StructType([
 ])
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _load_state(spark: SparkSession, state_dir: str | None) -> dict[str, dict[int, list]]:
-    """Saved steps by model: {model: {step: [rows]}}."""
+    """Saved steps by model: {model: {step: [rows]}}; each step is one small JSON file."""
     if not state_dir:
         return {}
-    try:
-        rows = spark.read.schema(_STATE_SCHEMA).parquet(f"{state_dir}/steps").collect()
-    except AnalysisException:
+    fs, folder = _file_system(spark, f"{state_dir}/steps")
+    if not fs.exists(folder):
         return {}
     saved: dict[str, dict[int, list]] = {}
-    for r in rows:
-        saved.setdefault(r["model"], {}).setdefault(r["step"], []).append(r)
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if not name.endswith(".json"):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        for r in json.loads("\n".join(lines)):
+            saved.setdefault(r["model"], {}).setdefault(int(r["step"]), []).append(r)
     return saved
 
 
 def _save_step(spark: SparkSession, state_dir: str | None, rows: list[tuple]) -> None:
+    """Write one step's rows as a JSON file: written under a temporary name, then renamed."""
     if not state_dir or not rows:
         return
-    (spark.createDataFrame(rows, _STATE_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(f"{state_dir}/steps"))
+    fields = _STATE_SCHEMA.names
+    payload = json.dumps([dict(zip(fields, r)) for r in rows])
+    step = rows[0][1]
+    fs, final = _file_system(spark, f"{state_dir}/steps/step-{step:05d}.json")
+    _, temp = _file_system(spark, f"{state_dir}/steps/.step-{step:05d}.json.tmp")
+    out = fs.create(temp, True)
+    try:
+        out.write(bytearray(payload.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(final):
+        fs.delete(final, False)
+    fs.rename(temp, final)
 
 
 @dataclass

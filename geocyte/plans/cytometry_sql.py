@@ -170,3 +170,8 @@ SELECT sample, [ly6c, cd11b, sca1] AS features, cluster_id, dist FROM ordered WH
 
 TRIMMED_CELLS_SQL = f"""{_ORDERED}
 SELECT cluster_id, pos, sample, [ly6c, cd11b, sca1] AS features, dist FROM ordered WHERE pos <= quota"""
+
+MARKER_MEANS_PER_CLUSTER_SQL = f"""{_BASE},
+{_nearest_cte('valid', 'near', _MODEL_K8)}
+SELECT cluster_id, count(*) AS n, avg(ly6c) AS ly6c, avg(cd11b) AS cd11b, avg(sca1) AS sca1
+FROM near GROUP BY cluster_id"""
