@@ -347,6 +347,8 @@ def approx_cluster_distance_quantiles(spark: SparkSession, folder: str) -> DataF
 
 def approx_cells_per_sample_distinct_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per sample, valid cells and an estimate of their distinct 14-marker vectors."""
-    return _valid(spark, folder).groupBy("sample").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.approx_count_distinct(F.xxhash64(*MARKERS), 0.01).alias("n_distinct_est"))
+    from geocyte.operators.sketches import distinct_count_estimate
+    valid = _valid(spark, folder)
+    counts = valid.groupBy("sample").agg(F.count(F.lit(1)).alias("n"))
+    est = distinct_count_estimate(valid, "sample", F.struct(*MARKERS))
+    return counts.join(est, "sample").select("sample", "n", "n_distinct_est")

@@ -237,3 +237,32 @@ def locality_shards(spark: SparkSession, folder: str) -> DataFrame:
     sharded = counts.withColumn("shard", shard.cast("int"))
     numbered = ranking.number_rows(sharded, [F.asc("locality_key")], "pos", group_by=["shard"])
     return numbered.select("shard", "pos", "locality_key", "n_photos")
+
+
+# --- bounded-memory estimates ------------------------------------------------------------
+
+def approx_top_localities(spark: SparkSession, folder: str, n: int = ph.TOP_LOCALITIES,
+                          eps: float = 0.001) -> DataFrame:
+    """The n localities with most complete photo rows, from one bounded-memory pass.
+
+    Counts are over-estimates by less than eps times the number of counted rows.
+    """
+    from geocyte.operators.sketches import frequent_keys
+    joined = _joined(spark, folder).where(F.col("accuracy").isNotNull()).select("locality_key")
+    est = frequent_keys(joined, ["locality_key"], eps).withColumnRenamed("n_est", "n_photos_est")
+    ranked = ranking.top_n_ranked(est, [F.desc("n_photos_est"), F.asc("locality_key")], n)
+    return ranked.select("rank", "locality_key", "n_photos_est")
+
+
+def approx_locality_tag_counts(spark: SparkSession, folder: str, eps: float = 0.0005) -> DataFrame:
+    """Frequent (locality, cleaned tag) pairs with counts over-estimated by less than eps * total."""
+    from geocyte.operators.sketches import frequent_keys
+    tags = clean_photo_tags(spark, folder).select("locality_key", F.explode("tag_list").alias("tag"))
+    return frequent_keys(tags, ["locality_key", "tag"], eps)
+
+
+def approx_distinct_tags_per_locality(spark: SparkSession, folder: str, rsd: float = 0.015) -> DataFrame:
+    """Estimated number of distinct cleaned tags per locality (sketch, exact when small)."""
+    from geocyte.operators.sketches import distinct_count_estimate
+    tags = clean_photo_tags(spark, folder).select("locality_key", F.explode("tag_list").alias("tag"))
+    return distinct_count_estimate(tags, "locality_key", F.col("tag"), rsd)
