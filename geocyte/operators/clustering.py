@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geocyte.functions.vectors import euclidean, nearest_centre
+from geocyte.sources import files
 
 Centres = dict[int, list[float]]
 
@@ -105,57 +106,26 @@ _STATE_SCHEMA = T.StructType([
 ])
 
 
-def _file_system(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def _load_state(spark: SparkSession, state_dir: str | None) -> dict[str, dict[int, list]]:
     """Saved steps by model: {model: {step: [rows]}}; each step is one small JSON file."""
     if not state_dir:
         return {}
-    fs, folder = _file_system(spark, f"{state_dir}/steps")
-    if not fs.exists(folder):
-        return {}
     saved: dict[str, dict[int, list]] = {}
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if not name.endswith(".json"):
+    for name in files.list_names(spark, f"{state_dir}/steps"):
+        if not (name.startswith("step-") and name.endswith(".json")):
             continue
-        stream = fs.open(status.getPath())
-        try:
-            reader = spark.sparkContext._jvm.java.io.BufferedReader(
-                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        for r in json.loads("\n".join(lines)):
+        for r in json.loads(files.read_text(spark, f"{state_dir}/steps/{name}")):
             saved.setdefault(r["model"], {}).setdefault(int(r["step"]), []).append(r)
     return saved
 
 
 def _save_step(spark: SparkSession, state_dir: str | None, rows: list[tuple]) -> None:
-    """Write one step's rows as a JSON file: written under a temporary name, then renamed."""
+    """Write one step's rows for all models as one JSON file, atomically."""
     if not state_dir or not rows:
         return
     fields = _STATE_SCHEMA.names
     payload = json.dumps([dict(zip(fields, r)) for r in rows])
-    step = rows[0][1]
-    fs, final = _file_system(spark, f"{state_dir}/steps/step-{step:05d}.json")
-    _, temp = _file_system(spark, f"{state_dir}/steps/.step-{step:05d}.json.tmp")
-    out = fs.create(temp, True)
-    try:
-        out.write(bytearray(payload.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(temp, final)
+    files.write_text(spark, f"{state_dir}/steps/step-{rows[0][1]:05d}.json", payload)
 
 
 @dataclass

@@ -266,3 +266,28 @@ def approx_distinct_tags_per_locality(spark: SparkSession, folder: str, rsd: flo
     from geocyte.operators.sketches import distinct_count_estimate
     tags = clean_photo_tags(spark, folder).select("locality_key", F.explode("tag_list").alias("tag"))
     return distinct_count_estimate(tags, "locality_key", F.col("tag"), rsd)
+
+
+# --- incremental counts ---------------------------------------------------------------
+
+LOCALITY_COUNT_SCHEMA = "locality_key string, n_photos bigint"
+
+
+def locality_count_table(spark: SparkSession, path: str):
+    """The saved locality count table at ``path``."""
+    from geocyte.operators.incremental import CountTable
+    return CountTable(spark, path, ["locality_key"], "n_photos", LOCALITY_COUNT_SCHEMA)
+
+
+def merge_photo_batch(spark: SparkSession, places: DataFrame, photo_batch: DataFrame,
+                      table_path: str, batch_id: str) -> DataFrame:
+    """Count a batch of photo rows per locality and merge it into the saved table.
+
+    Returns the table after the merge (locality_key, locality, n_photos).  A
+    batch id already merged is skipped.
+    """
+    joined = ph.photos_with_locality(photo_batch, pl.valid_places(places))
+    table = locality_count_table(spark, table_path)
+    table.merge(batch_id, ph.photos_per_locality_key(joined))
+    return table.read().select(
+        "locality_key", text.short_name(F.col("locality_key")).alias("locality"), "n_photos")
