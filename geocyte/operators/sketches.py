@@ -22,14 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _prune(counts: dict, m: int) -> tuple[dict, int]:
-    """Misra-Gries prune to at most m counters; returns (counters, amount subtracted)."""
-    if len(counts) <= m:
-        return counts, 0
-    cut = sorted(counts.values(), reverse=True)[m]
-    return {key: c - cut for key, c in counts.items() if c > cut}, cut
-
-
 def frequent_keys(df: DataFrame, keys: Sequence[str], eps: float) -> DataFrame:
     """Keys with estimated counts ``n_est``: true <= n_est <= true + eps * N.
 
@@ -53,8 +45,11 @@ def frequent_keys(df: DataFrame, keys: Sequence[str], eps: float) -> DataFrame:
             sizes = pdf.groupby(keys, dropna=False, sort=False).size()
             for key, c in sizes.items():
                 counts[key] = counts.get(key, 0) + int(c)
-            counts, cut = _prune(counts, m)
-            subtracted += cut
+            if len(counts) > m:
+                # Misra-Gries prune: subtract the (m+1)-th largest count from all.
+                cut = sorted(counts.values(), reverse=True)[m]
+                counts = {key: c - cut for key, c in counts.items() if c > cut}
+                subtracted += cut
         rows = [((key,) if len(keys) == 1 else tuple(key)) + (c, 0) for key, c in counts.items()]
         rows.append(tuple([None] * len(keys)) + (0, subtracted))
         yield pd.DataFrame(rows, columns=keys + ["c", "dec"])
