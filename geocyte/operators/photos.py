@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geocyte.functions import text
 from geocyte.operators import ranking
-from geocyte.operators.joins import join_dimension
+from geocyte.operators.joins import fits_broadcast, join_dimension
 
 TOP_LOCALITIES = 50
 TOP_TAGS = 10
@@ -43,10 +43,11 @@ def photos_with_locality(photos: DataFrame, dim: DataFrame) -> DataFrame:
                          "locality_key", "place_name")
 
 
-def clean_photo_tags(photos: DataFrame, tag_dim: DataFrame) -> DataFrame:
+def clean_photo_tags(photos: DataFrame, tag_dim: DataFrame, small: bool | None = None) -> DataFrame:
     """Each placed photo with its meaningful tags (``tag_dim`` from ``locality_dimension``)."""
     facts = photos.where(F.col("place_id").isNotNull()).select("photo_id", "tags", "place_id")
-    joined = join_dimension(facts, tag_dim.select("place_id", "locality_key", "stop_lc"), "place_id")
+    joined = join_dimension(facts, tag_dim.select("place_id", "locality_key", "stop_lc"), "place_id",
+                            small=small)
     return joined.select(
         "photo_id", "place_id", "locality_key",
         text.clean_tags(F.col("tags"), F.col("stop_lc")).alias("tag_list"))
@@ -124,11 +125,14 @@ def top_localities_with_tags(photos: DataFrame, tag_dim: DataFrame,
     (n rows) filters the dimension before the photos are joined again.
     """
     placed = photos.where(F.col("place_id").isNotNull())
-    keyed = join_dimension(placed.select("place_id"), tag_dim.select("place_id", "locality_key"), "place_id")
+    small = fits_broadcast(tag_dim)
+    keyed = join_dimension(placed.select("place_id"), tag_dim.select("place_id", "locality_key"), "place_id",
+                           small=small)
     counts = keyed.groupBy("locality_key").agg(F.count(F.lit(1)).alias("n_photos"))
     top = top_localities(counts, n)
+    # A subset of the measured dimension: small whenever the dimension is.
     top_dim = tag_dim.join(F.broadcast(top.select("locality_key")), "locality_key", "left_semi")
-    cleaned = clean_photo_tags(placed, top_dim)
+    cleaned = clean_photo_tags(placed, top_dim, small=small)
     tags = top_tags_per_locality(locality_tag_counts(cleaned), k)
     return with_tag_lists(top, tag_lists(tags))
 

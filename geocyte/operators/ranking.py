@@ -11,20 +11,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
+# Up to this many rows, numbering all rows in one window task is cheaper than
+# a distributed sort; the row count is checked first.
+SMALL_ROWS = 1_000_000
+
+
 def number_rows(df: DataFrame, order_by: Sequence[Column], name: str,
-                group_by: Sequence[str] = ()) -> DataFrame:
+                group_by: Sequence[str] = (), small_rows: int = SMALL_ROWS) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order_by`` order within each ``group_by`` group.
 
     Meant for few groups (none, a handful of shards, k clusters): the
-    per-(partition, group) count table is broadcast back.
+    per-(partition, group) count table is broadcast back.  A table of at most
+    ``small_rows`` rows (counted first, then cached) is numbered by a plain
+    window instead.
     """
     group_cols = [F.col(g) for g in group_by]
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.count() <= small_rows:
+        window = Window.partitionBy(*group_cols).orderBy(*order_by) if group_cols else Window.orderBy(*order_by)
+        return df.withColumn(name, F.row_number().over(window).cast("bigint"))
     ordered = (
         df.orderBy(*group_cols, *order_by)
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -67,6 +67,11 @@ def measurement_intake(spark: SparkSession, folder: str) -> DataFrame:
     return cy.cell_rows(load(spark, folder, "measurements"))
 
 
+def scatter_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurement rows set aside because a scatter value is not an integer, with raw values."""
+    return cy.scatter_rejects(load(spark, folder, "measurements"))
+
+
 def experiment_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Complete experiment rows with their researcher lists."""
     return cy.experiment_rows(load(spark, folder, "experiments"))
