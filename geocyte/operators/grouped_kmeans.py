@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from geocyte.operators.clustering import MAX_ITER, TOL, Centres
-from geocyte.operators.joins import join_dimension
+from geocyte.operators.joins import fits_broadcast, join_dimension
 
 
 def _nearest(d: int) -> Column:
@@ -32,11 +32,11 @@ def _nearest(d: int) -> Column:
                                                              c["cluster_id"].alias("cluster_id"))))
 
 
-def _stats(points: DataFrame, centres: DataFrame, group: str, d: int) -> DataFrame:
+def _stats(points: DataFrame, centres: DataFrame, group: str, d: int, small: bool) -> DataFrame:
     """Per (group, cluster): points nearest to the cluster's centre and their feature sums."""
     per_group = centres.groupBy(group).agg(
         F.collect_list(F.struct("cluster_id", "c")).alias("cs"))
-    joined = join_dimension(points, per_group, group)
+    joined = join_dimension(points, per_group, group, small=small)
     near = joined.select(group, _nearest(d).alias("a"), *[f"_f{i}" for i in range(d)])
     return near.groupBy(group, F.col("a.cluster_id").alias("cluster_id")).agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(f"_f{i}").alias(f"s{i}") for i in range(d)])
@@ -76,9 +76,12 @@ def kmeans_per_group(points: DataFrame, group: str, markers: Sequence[str], star
         centres = pts.select(group).distinct().select(group, F.explode(start_rows).alias("x")).select(
             group, "x.cluster_id", "x.c")
 
+    # Later centre tables only lose groups, so one size check covers every step.
+    small = fits_broadcast(centres.groupBy(group).agg(
+        F.collect_list(F.struct("cluster_id", "c")).alias("cs")))
     while step < max_iter and centres.limit(1).count() > 0:
         step += 1
-        stats = _stats(pts, centres, group, d)
+        stats = _stats(pts, centres, group, d, small)
         moved = (
             centres.join(stats, [group, "cluster_id"], "left")
             .select(group, "cluster_id", F.col("c").alias("before"),
@@ -107,7 +110,7 @@ def kmeans_per_group(points: DataFrame, group: str, markers: Sequence[str], star
     saved = spark.read.parquet(f"{state_dir}/steps")
     done = saved.where(F.col("status") == "done").select(group, "cluster_id", "n", "c")
     if centres.limit(1).count() > 0:
-        final = _stats(pts, centres, group, d).select(group, "cluster_id", "n").join(
+        final = _stats(pts, centres, group, d, small).select(group, "cluster_id", "n").join(
             centres, [group, "cluster_id"])
         done = done.unionByName(final.select(group, "cluster_id", "n", "c"))
     result = done.where(F.col("n") > 0).select(
