@@ -88,7 +88,6 @@ def place_rejects(places: DataFrame, dim: DataFrame) -> DataFrame:
     count), or 'superseded' (valid, but another row of its id won, or it is an
     exact copy of the winner).  Kept and rejected rows add up to the input.
     """
-    n = F.size(text.url_pieces(F.col("place_url")))
     reason = (
         F.when(F.col("place_url").isNull() | (F.col("place_url") == ""), F.lit("short"))
         .when(~F.coalesce(F.col("place_type_id").isin(LOCALITY_TYPE, NEIGHBOURHOOD_TYPE), F.lit(False)),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,29 +50,88 @@ def attach_trim_quota(points: DataFrame, markers: Sequence[str], model: DataFram
         "sample", F.array(*feats).alias("features"), "cluster_id", "dist", quota.alias("quota"))
 
 
-def removal_order(with_quota: DataFrame, d: int, first_cluster_by_feature: bool = False) -> DataFrame:
+def _candidate_thresholds(keyed: DataFrame) -> dict[int, float | None]:
+    """Per cluster, a key value at or above which at least ``quota`` rows lie.
+
+    Only rows at or above it can be removed, so only they need ranking.  The
+    value comes from an approximate quantile placed a margin below the cut
+    and is then verified with an exact count; a cluster that fails the check
+    (or must lose everything) gets None: all its rows are ranked.
+    """
+    stats = keyed.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("quota").alias("quota")).collect()
+    fractions = {}
+    for r in stats:
+        n, q = int(r["n"]), int(r["quota"] or 0)
+        if 0 < q < n:
+            fractions[int(r["cluster_id"])] = max(0.0, 1.0 - (q + 0.01 * n + 100) / n)
+    if not fractions:
+        return {int(r["cluster_id"]): None for r in stats}
+    probs = sorted(set(fractions.values()))
+    quantiles = {
+        int(r["cluster_id"]): r["t"]
+        for r in keyed.where(F.col("cluster_id").isin(list(fractions))).groupBy("cluster_id").agg(
+            F.percentile_approx("_dkey", probs, 10000).alias("t")).collect()
+    }
+    thresholds = {cid: quantiles[cid][probs.index(f)] for cid, f in fractions.items()}
+    cut = F.lit(None).cast("double")
+    for cid, t in thresholds.items():
+        cut = F.when(F.col("cluster_id") == cid, F.lit(float(t))).otherwise(cut)
+    above = {
+        int(r["cluster_id"]): int(r["m"])
+        for r in keyed.where(F.col("_dkey") >= cut).groupBy("cluster_id").agg(
+            F.count(F.lit(1)).alias("m")).collect()
+    }
+    quota = {int(r["cluster_id"]): int(r["quota"] or 0) for r in stats}
+    return {
+        int(r["cluster_id"]): (thresholds[int(r["cluster_id"])]
+                               if int(r["cluster_id"]) in thresholds
+                               and above.get(int(r["cluster_id"]), 0) >= quota[int(r["cluster_id"])]
+                               else None)
+        for r in stats
+    }
+
+
+def removal_order(with_quota: DataFrame, d: int, first_cluster_by_feature: bool = False,
+                  small_rows: int = ranking.SMALL_ROWS) -> DataFrame:
     """Add ``pos``: each row's place, from 1, in its cluster's removal order.
 
-    With ``first_cluster_by_feature`` cluster 1 is ordered as if every
-    distance were 0 (so by features only), which is how the original job
-    behaves; other clusters always go by distance.
+    Rows that cannot be removed may get a null ``pos`` (they are beyond every
+    quota); for large inputs only the candidates near each cluster's far end
+    are sorted.  With ``first_cluster_by_feature`` cluster 1 is ordered as if
+    every distance were 0 (so by features only), which is how the original
+    job behaves; other clusters always go by distance.
     """
     dist_key = F.col("dist")
     if first_cluster_by_feature:
         dist_key = F.when(F.col("cluster_id") == 1, F.lit(0.0)).otherwise(F.col("dist"))
-    keyed = with_quota.withColumn("_dkey", dist_key)
+    keyed = with_quota.withColumn("_dkey", dist_key).persist(StorageLevel.MEMORY_AND_DISK)
     order = [F.desc("_dkey")] + [F.desc(F.col("features")[i]) for i in range(d)] + [F.asc("sample")]
-    return ranking.number_rows(keyed, order, "pos", group_by=["cluster_id"]).drop("_dkey")
-
-
-def trim_outliers(with_quota: DataFrame, d: int, first_cluster_by_feature: bool = False) -> DataFrame:
+    if keyed.count() <= small_rows:
+        return ranking.number_rows(keyed, order, "pos", group_by=["cluster_id"], small_rows=small_rows).drop("_dkey")
+    thresholds = _candidate_thresholds(keyed)
+    cut = F.lit(float("-inf"))
+    for cid, t in thresholds.items():
+        if t is not None:
+            cut = F.when(F.col("cluster_id") == cid, F.lit(float(t))).otherwise(cut)
+    is_candidate = (F.col("_dkey") >= cut) & (F.col("quota") > 0)
+    ranked = ranking.number_rows(keyed.where(is_candidate), order, "pos", group_by=["cluster_id"],
+                                 small_rows=small_rows)
+    rest = keyed.where(~is_candidate).withColumn("pos", F.lit(None).cast("bigint"))
+    return ranked.unionByName(rest).drop("_dkey")
+
+
+def trim_outliers(with_quota: DataFrame, d: int, first_cluster_by_feature: bool = False,
+                  small_rows: int = ranking.SMALL_ROWS) -> DataFrame:
     """The points that survive: position in the removal order beyond the quota."""
-    ordered = removal_order(with_quota, d, first_cluster_by_feature)
-    return ordered.where(F.col("pos") > F.col("quota")).select("sample", "features", "cluster_id", "dist")
+    ordered = removal_order(with_quota, d, first_cluster_by_feature, small_rows)
+    return ordered.where(F.col("pos").isNull() | (F.col("pos") > F.col("quota"))).select(
+        "sample", "features", "cluster_id", "dist")
 
 
-def trimmed_cells(with_quota: DataFrame, d: int, first_cluster_by_feature: bool = False) -> DataFrame:
+def trimmed_cells(with_quota: DataFrame, d: int, first_cluster_by_feature: bool = False,
+                  small_rows: int = ranking.SMALL_ROWS) -> DataFrame:
     """The removed points with their position in the removal order."""
-    ordered = removal_order(with_quota, d, first_cluster_by_feature)
+    ordered = removal_order(with_quota, d, first_cluster_by_feature, small_rows)
     return ordered.where(F.col("pos") <= F.col("quota")).select(
         "cluster_id", "pos", "sample", "features", "dist")

@@ -15,6 +15,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _STATE_ROOT_KEY = "spark.checkpoint.dir"
+# Part of every state folder's identity: raise it when the saved layout or a
+# job's rules change, so no run resumes from state written by older code.
+STATE_VERSION = 1
 
 
 def get_spark(master: str | None = None, app_name: str = "geocyte",
@@ -69,5 +72,5 @@ def state_path(spark: SparkSession, job: str, *identity: object) -> str:
     so a restarted run finds what the stopped one saved.
     """
     digest = hashlib.sha1(
-        "\x1f".join(repr(p) for p in identity).encode("utf-8")).hexdigest()[:16]
+        "\x1f".join(repr(p) for p in (STATE_VERSION, *identity)).encode("utf-8")).hexdigest()[:16]
     return f"{state_root(spark)}/{job}/{digest}"

@@ -320,3 +320,27 @@ def test_photo_intake_tag_counts(spark, photo_inputs):
     assert photo_jobs.text.count_pieces is not None
     counts = photos.select(photo_jobs.text.count_pieces(F.col("tags")).alias("n")).collect()
     assert sorted(r["n"] for r in counts) == [1, 1, 1, 1, 1, 3, 3, 4, 5, 5]
+
+
+@pytest.mark.parametrize("as_coded", [False, True])
+def test_trimming_candidates_path_equals_full_ranking(spark, as_coded):
+    import random
+    rng = random.Random(3)
+    # Cluster 1 (near 0) holds most points; distances repeat so ties occur.
+    values = [rng.randint(-40, 40) / 8 for _ in range(3000)] + [100 + rng.randint(-40, 40) / 8 for _ in range(600)]
+    points = _cells(spark, values).repartition(6)
+    model = spark.createDataFrame([(1, 2000, [0.0, 0.0, 0.0]), (2, 70, [100.0, 0.0, 0.0]), (3, 5, [50.0, 0.0, 0.0])],
+                                  "cluster_id int, n bigint, centre array<double>")
+    quota = tr.attach_trim_quota(points, ["ly6c", "cd11b", "sca1"], model)
+
+    def removed(small_rows):
+        rows = tr.trimmed_cells(quota, 3, as_coded, small_rows=small_rows).collect()
+        return sorted((r["cluster_id"], r["pos"], r["features"][0], r["dist"]) for r in rows)
+
+    def kept(small_rows):
+        rows = tr.trim_outliers(quota, 3, as_coded, small_rows=small_rows).collect()
+        return sorted((r["cluster_id"], r["features"][0]) for r in rows)
+
+    assert removed(0) == removed(10**9)
+    assert kept(0) == kept(10**9)
+    assert len(removed(0)) == 200 + 7
