@@ -11,13 +11,25 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 _STATE_ROOT_KEY = "spark.checkpoint.dir"
-# Part of every state folder's identity: raise it when the saved layout or a
-# job's rules change, so no run resumes from state written by older code.
-STATE_VERSION = 1
+_local_roots: dict[str, str] = {}
+
+
+def _code_version() -> str:
+    """A digest of this package's source: state written by other code is never resumed."""
+    digest = hashlib.sha1()
+    package = Path(__file__).resolve().parent
+    for path in sorted(package.rglob("*.py")):
+        digest.update(path.relative_to(package).as_posix().encode("utf-8"))
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+STATE_VERSION = _code_version()
 
 
 def get_spark(master: str | None = None, app_name: str = "geocyte",
@@ -51,17 +63,13 @@ def state_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(_STATE_ROOT_KEY, None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
+        root = _local_roots.get(spark.sparkContext.applicationId)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="geocyte-state-")
-        spark.conf.set(_STATE_ROOT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        _local_roots[spark.sparkContext.applicationId] = root
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

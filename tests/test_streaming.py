@@ -27,3 +27,27 @@ def test_stream_matches_batch_sql_and_rerun_adds_nothing(spark, duck, folder, na
     # A second run over the same checkpoint finds no new input: nothing is counted twice.
     ok, detail = rows_equal(job(spark, folder), duck, CASES[name])
     assert ok, detail
+
+
+def test_stream_picks_up_new_files_once(spark, folder):
+    import os
+    import shutil
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from geocyte.plans import photo_jobs
+
+    work = tempfile.mkdtemp(prefix="geocyte-stream-")
+    shutil.copy(os.path.join(folder, "places.parquet"), os.path.join(work, "places.parquet"))
+    os.makedirs(os.path.join(work, "photos.parquet"))
+    shutil.copy(os.path.join(folder, "photos.parquet"), os.path.join(work, "photos.parquet", "part-0.parquet"))
+    once = {r["locality_key"]: r["n_photos"] for r in photo_jobs.photos_per_locality(spark, folder).collect()}
+    first = {r["locality_key"]: r["n_photos"] for r in jobs.photos_per_locality_stream(spark, work).collect()}
+    assert first == once
+    # A second export file arrives (the same rows again): every count doubles, once.
+    shutil.copy(os.path.join(folder, "photos.parquet"), os.path.join(work, "photos.parquet", "part-1.parquet"))
+    second = jobs.photos_per_locality_stream(spark, work)
+    assert {r["locality_key"]: r["n_photos"] for r in second.collect()} == {k: 2 * v for k, v in once.items()}
+    third = jobs.photos_per_locality_stream(spark, work).agg(F.sum("n_photos")).first()[0]
+    assert third == 2 * sum(once.values())
