@@ -116,3 +116,23 @@ def parse_int(col: Column) -> Column:
 def tag_item(tag: Column, n: Column) -> Column:
     """One report item: ' (tag:n)'."""
     return F.concat(F.lit(" ("), tag, F.lit(":"), n.cast("string"), F.lit(")"))
+
+
+# Upper bounds (exclusive, by code point) of the first character for the
+# alphabetic shards of a locality export: six shards cut at I, P, U, Y and Z,
+# or three shards: before Q, Q to Z, after Z ('[' is the character after 'Z').
+SIX_SHARDS = ("I", "P", "U", "Y", "Z")
+THREE_SHARDS = ("Q", "[")
+
+
+def shard_of(key: Column, bounds: tuple[str, ...] = SIX_SHARDS) -> Column:
+    """Shard number of a key by its first character: the first bound it is below.
+
+    An empty key goes to shard 0; characters at or above the last bound
+    (lower case and non-ASCII letters) go to the last shard.
+    """
+    first = F.substring(key, 1, 1)
+    shard = F.lit(len(bounds))
+    for i in reversed(range(len(bounds))):
+        shard = F.when(first < bounds[i], F.lit(i)).otherwise(shard)
+    return shard.cast("int")

@@ -231,10 +231,7 @@ def tag_report_text(spark: SparkSession, folder: str) -> DataFrame:
 def locality_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Locality counts in six shards by the key's first character, sorted per shard."""
     counts = ph.photos_per_locality(_joined(spark, folder))
-    first = F.substring(F.col("locality_key"), 1, 1)
-    shard = (F.when(first < "I", 0).when(first < "P", 1).when(first < "U", 2)
-             .when(first < "Y", 3).when(first < "Z", 4).otherwise(5))
-    sharded = counts.withColumn("shard", shard.cast("int"))
+    sharded = counts.withColumn("shard", text.shard_of(F.col("locality_key"), text.SIX_SHARDS))
     numbered = ranking.number_rows(sharded, [F.asc("locality_key")], "pos", group_by=["shard"])
     return numbered.select("shard", "pos", "locality_key", "n_photos")
 

@@ -20,6 +20,15 @@ MARKERS = (
 # The three markers the standard clustering uses, in feature order.
 DEFAULT_FEATURES = ("ly6c", "cd11b", "sca1")
 
+
+def markers_by_index(indices) -> tuple[str, ...]:
+    """Marker column names for marker numbers 0 to 13 (marker d is export field d + 3).
+
+    ``markers_by_index((8, 4, 3))`` gives the standard features ly6c, cd11b, sca1.
+    """
+    return tuple(MARKERS[i] for i in indices)
+
+
 PLACES = T.StructType([
     T.StructField("place_id", T.StringType()),
     T.StructField("woeid", T.StringType()),
@@ -84,6 +93,14 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def union_rows(*tables: DataFrame) -> DataFrame:
+    """Several inputs of one kind as one table, repeated rows kept."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out
+
+
 def load_many(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
     """Read several Parquet inputs of one kind as one table, keeping repeats."""
     return spark.read.schema(SCHEMAS[name]).parquet(*paths)

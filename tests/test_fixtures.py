@@ -344,3 +344,14 @@ def test_trimming_candidates_path_equals_full_ranking(spark, as_coded):
     assert removed(0) == removed(10**9)
     assert kept(0) == kept(10**9)
     assert len(removed(0)) == 200 + 7
+
+
+def test_shard_bounds_and_marker_indices(spark):
+    from geocyte.functions import text as fx
+    from geocyte.sources.tables import markers_by_index
+    keys = spark.createDataFrame([("",), ("Alpha",), ("Paris",), ("Quito",), ("Zed",), ("apple",), ("Ørsted",)], "k string")
+    got = {r["k"]: (r["six"], r["three"]) for r in keys.select(
+        "k", fx.shard_of(F.col("k")).alias("six"), fx.shard_of(F.col("k"), fx.THREE_SHARDS).alias("three")).collect()}
+    assert got == {"": (0, 0), "Alpha": (0, 0), "Paris": (2, 0), "Quito": (2, 1), "Zed": (5, 1),
+                   "apple": (5, 2), "Ørsted": (5, 2)}
+    assert markers_by_index((8, 4, 3)) == ("ly6c", "cd11b", "sca1")
