@@ -34,6 +34,13 @@ def spark():
     session.stop()
 
 
+def _duck(folder: str):
+    con = duckdb.connect()
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
 @pytest.fixture(scope="session")
 def folder():
     return data_folder("sf0.01")
@@ -41,8 +48,19 @@ def folder():
 
 @pytest.fixture(scope="session")
 def duck(folder):
-    con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    con = _duck(folder)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_folder(request):
+    """The sf0.01 tables, and a small copy with nulls, repeated rows and repeated keys."""
+    return data_folder(request.param)
+
+
+@pytest.fixture(scope="session")
+def any_duck(any_folder):
+    con = _duck(any_folder)
     yield con
     con.close()

@@ -34,7 +34,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_cytometry_job_matches_sql(spark, duck, folder, name):
+def test_cytometry_job_matches_sql(spark, any_duck, any_folder, name):
     job, sql = CASES[name]
-    ok, detail = rows_equal(job(spark, folder), duck, sql)
+    ok, detail = rows_equal(job(spark, any_folder), any_duck, sql)
     assert ok, detail

@@ -20,12 +20,12 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_matches_batch_sql_and_rerun_adds_nothing(spark, duck, folder, name):
+def test_stream_matches_batch_sql_and_rerun_adds_nothing(spark, any_duck, any_folder, name):
     job = jobs.STREAM_JOBS[name]
-    ok, detail = rows_equal(job(spark, folder), duck, CASES[name])
+    ok, detail = rows_equal(job(spark, any_folder), any_duck, CASES[name])
     assert ok, detail
     # A second run over the same checkpoint finds no new input: nothing is counted twice.
-    ok, detail = rows_equal(job(spark, folder), duck, CASES[name])
+    ok, detail = rows_equal(job(spark, any_folder), any_duck, CASES[name])
     assert ok, detail
 
 
