@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,7 +56,8 @@ def frequent_keys(df: DataFrame, keys: Sequence[str], eps: float) -> DataFrame:
         yield pd.DataFrame(rows, columns=keys + ["c", "dec"])
 
     summaries = df.select(*keys).mapInPandas(summarise, summary_schema)
-    summed = summaries.groupBy(*keys).agg(F.sum("c").alias("c"), F.sum("dec").alias("dec"))
+    summed = summaries.groupBy(*keys).agg(F.sum("c").alias("c"), F.sum("dec").alias("dec")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     dec_key = F.lit(True)
     for k in keys:
         dec_key = dec_key & F.col(k).isNull()

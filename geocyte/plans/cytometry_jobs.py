@@ -240,7 +240,9 @@ def kmeans_elbow(spark: SparkSession, folder: str, k_max: int = 10, seed: int =
     sse is the summed squared distance of every point to its final centre.
     """
     valid = _valid(spark, folder)
-    starts = {str(k): cl.sample_centres(valid, DEFAULT_FEATURES, k, seed) for k in range(1, k_max + 1)}
+    # The k drawn points for each k are the first k of the k_max drawn points.
+    drawn = cl.sample_centres(valid, DEFAULT_FEATURES, k_max, seed)
+    starts = {str(k): {cid: drawn[cid] for cid in range(1, k + 1)} for k in range(1, k_max + 1)}
     points = cl.prepare_points(valid, DEFAULT_FEATURES)
     try:
         state = state_path(spark, "kmeans_elbow", folder, k_max, seed)

@@ -31,7 +31,8 @@ from geocyte.operators.joins import join_dimension
 from geocyte.session import state_path
 from geocyte.sources.tables import DEFAULT_FEATURES, SCHEMAS, load, table_path
 
-FILES_PER_TRIGGER = 1
+# Files taken per micro-batch: bounds each batch's size while a backlog is read.
+FILES_PER_TRIGGER = 64
 
 
 def read_stream(spark: SparkSession, folder: str, name: str,
