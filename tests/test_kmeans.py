@@ -144,3 +144,27 @@ def test_sample_centres_are_distinct_points(spark, folder, valid):
     points = {tuple(p) for p in valid[["ly6c", "cd11b", "sca1"]].to_numpy().tolist()}
     centres = [tuple(r["centre"]) for r in rows]
     assert len(set(centres)) == 4 and all(c in points for c in centres)
+
+
+def test_kmeans_elbow_one_cluster_is_total_spread(spark, folder, valid):
+    rows = sorted(tuple(r) for r in cj.kmeans_elbow(spark, folder).collect())
+    assert [r[0] for r in rows] == list(range(1, 11))
+    assert all(1 <= steps <= 10 and sse >= 0 for _, steps, sse in rows)
+    x = valid[["ly6c", "cd11b", "sca1"]].to_numpy()
+    total = float(((x - x.mean(axis=0)) ** 2).sum())
+    assert abs(rows[0][2] - total) <= 1e-6 * total
+
+
+def test_kmeans_random_start_follows_the_drawn_centres(spark, folder, valid):
+    drawn = {r["cluster_id"]: list(r["centre"]) for r in cj.sample_centres(spark, folder).collect()}
+    m, _, n, _, _ = brute_kmeans(valid[["ly6c", "cd11b", "sca1"]].to_numpy(), drawn)
+    got = {r["cluster_id"]: r for r in cj.kmeans_random_start(spark, folder).collect()}
+    expected = {cid: (n[j], m[j]) for j, cid in enumerate(sorted(drawn)) if n[j] > 0}
+    assert set(got) == set(expected)
+    for cid, (size, centre) in expected.items():
+        assert got[cid]["n"] == size and close(got[cid]["ly6c"], centre[0])
+
+
+def test_kmeans_on_sample_sizes_cover_all_cells(spark, folder, valid):
+    rows = cj.kmeans_on_sample(spark, folder).collect()
+    assert sum(r["n"] for r in rows) == len(valid)
