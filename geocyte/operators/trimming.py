@@ -99,8 +99,8 @@ def removal_order(with_quota: DataFrame, d: int, first_cluster_by_feature: bool
     Rows that cannot be removed may get a null ``pos`` (they are beyond every
     quota); for large inputs only the candidates near each cluster's far end
     are sorted.  With ``first_cluster_by_feature`` cluster 1 is ordered as if
-    every distance were 0 (so by features only), which is how the original
-    job behaves; other clusters always go by distance.
+    every distance were 0 (so by features only), reproducing results made
+    that way; other clusters always go by distance.
     """
     dist_key = F.col("dist")
     if first_cluster_by_feature:
