@@ -116,25 +116,31 @@ def with_tag_lists(top: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
+def _report_for_top(photos: DataFrame, tag_dim: DataFrame, top: DataFrame, small: bool, k: int) -> DataFrame:
+    """Tag lists for the localities of ``top`` (n rows), attached to it.
+
+    Tags are cleaned and counted only for photos of those localities: the top
+    list filters the dimension before the photos are joined again.
+    """
+    # A subset of the measured dimension: small whenever the dimension is.
+    top_dim = tag_dim.join(F.broadcast(top.select("locality_key")), "locality_key", "left_semi")
+    cleaned = clean_photo_tags(photos, top_dim, small=small)
+    tags = top_tags_per_locality(locality_tag_counts(cleaned), k)
+    return with_tag_lists(top, tag_lists(tags))
+
+
 def top_localities_with_tags(photos: DataFrame, tag_dim: DataFrame,
                              n: int = TOP_LOCALITIES, k: int = TOP_TAGS) -> DataFrame:
     """The n localities with most placed photos, each with its k commonest tags.
 
-    All placed photo rows count here, including tag-only rows.  Tags are
-    cleaned and counted only for photos of the top n localities: the top list
-    (n rows) filters the dimension before the photos are joined again.
+    All placed photo rows count here, including tag-only rows.
     """
     placed = photos.where(F.col("place_id").isNotNull())
     small = fits_broadcast(tag_dim)
     keyed = join_dimension(placed.select("place_id"), tag_dim.select("place_id", "locality_key"), "place_id",
                            small=small)
     counts = keyed.groupBy("locality_key").agg(F.count(F.lit(1)).alias("n_photos"))
-    top = top_localities(counts, n)
-    # A subset of the measured dimension: small whenever the dimension is.
-    top_dim = tag_dim.join(F.broadcast(top.select("locality_key")), "locality_key", "left_semi")
-    cleaned = clean_photo_tags(placed, top_dim, small=small)
-    tags = top_tags_per_locality(locality_tag_counts(cleaned), k)
-    return with_tag_lists(top, tag_lists(tags))
+    return _report_for_top(placed, tag_dim, top_localities(counts, n), small, k)
 
 
 @dataclass
@@ -152,13 +158,20 @@ def photo_reports(photos: DataFrame, tag_dim: DataFrame,
 
     The counts and top list use complete rows only; the tag report counts
     tag-only rows too, so its counts and membership may differ from the list.
+    Both counts come from one join and one aggregation of the photos.
     """
-    placed = photos.where(F.col("place_id").isNotNull()).select("place_id", "accuracy")
-    keyed = join_dimension(placed, tag_dim.select("place_id", "locality_key"), "place_id")
-    counts = photos_per_locality(keyed)
+    placed = photos.where(F.col("place_id").isNotNull())
+    small = fits_broadcast(tag_dim)
+    keyed = join_dimension(placed.select("place_id", "accuracy"), tag_dim.select("place_id", "locality_key"),
+                           "place_id", small=small)
+    both = keyed.groupBy("locality_key").agg(
+        F.count(F.lit(1)).alias("n_all"), F.count("accuracy").alias("n_complete"))
+    counts = both.where(F.col("n_complete") > 0).select(
+        "locality_key", text.short_name(F.col("locality_key")).alias("locality"),
+        F.col("n_complete").alias("n_photos"))
     top = top_localities(counts, n)
-    report = top_localities_with_tags(photos, tag_dim, n, k)
-    return PhotoReports(counts=counts, top=top, report=report)
+    report_top = top_localities(both.select("locality_key", F.col("n_all").alias("n_photos")), n)
+    return PhotoReports(counts=counts, top=top, report=_report_for_top(placed, tag_dim, report_top, small, k))
 
 
 def photo_status(photos: DataFrame, dim: DataFrame) -> DataFrame:

@@ -39,3 +39,17 @@ def test_photo_job_matches_sql(spark, any_duck, any_folder, name):
     job, sql = CASES[name]
     ok, detail = rows_equal(job(spark, any_folder), any_duck, sql)
     assert ok, detail
+
+
+def test_photo_reports_counts_and_top_list(spark, any_duck, any_folder):
+    from geocyte.operators import photos as ph
+    from geocyte.operators import places as pl
+    from geocyte.sources.tables import load
+
+    dim = ph.locality_dimension(pl.valid_places(load(spark, any_folder, "places")))
+    reports = ph.photo_reports(load(spark, any_folder, "photos"), dim)
+    for df, sql in ((reports.counts, photo_sql.PHOTOS_PER_LOCALITY_SQL),
+                    (reports.top, photo_sql.TOP_LOCALITIES_SQL),
+                    (reports.report, photo_sql.TOP_LOCALITIES_WITH_TAGS_SQL)):
+        ok, detail = rows_equal(df, any_duck, sql)
+        assert ok, detail
