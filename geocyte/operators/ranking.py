@@ -2,9 +2,10 @@
 
 A window without a partition (or partitioned by a key that holds a third of
 the rows) sorts everything in one task.  Here the rows are range-partitioned
-and sorted by Spark's distributed sort; each row's number is its position in
-its sorted partition plus the count of rows of its group in earlier
-partitions.  Only one small table of (partition, group) counts is combined.
+and sorted by Spark's distributed sort and checkpointed with their ids; each
+row's number is its position in its sorted partition plus the count of rows
+of its group in earlier partitions.  Only one small table of (partition,
+group) counts is combined.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geocyte.session import state_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -37,9 +40,14 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str,
     if df.count() <= small_rows:
         window = Window.partitionBy(*group_cols).orderBy(*order_by) if group_cols else Window.orderBy(*order_by)
         return df.withColumn(name, F.row_number().over(window).cast("bigint"))
+    # The sorted rows and their ids are written once to the checkpoint folder:
+    # the per-partition counts and the rows must see the very same partitions,
+    # which a recomputation (another plan, a lost executor) does not promise.
+    state_root(df.sparkSession)
     ordered = (
         df.orderBy(*group_cols, *order_by)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )

@@ -38,3 +38,23 @@ def test_cytometry_job_matches_sql(spark, any_duck, any_folder, name):
     job, sql = CASES[name]
     ok, detail = rows_equal(job(spark, any_folder), any_duck, sql)
     assert ok, detail
+
+
+@pytest.mark.parametrize("name", ["trimmed_cells", "trim_outliers"])
+def test_trimming_at_larger_scale_on_both_paths(spark, name):
+    # sf0.1 trims part of each cluster; forcing the large-input path checks the
+    # candidate filter and the distributed numbering against the same SQL.
+    import duckdb
+
+    from geocyte.operators import trimming as tr
+    from tests.conftest import TABLES, data_folder
+
+    folder = data_folder("sf0.1")
+    con = duckdb.connect()
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    quota = cj.attach_trim_quota(spark, folder)
+    job = tr.trimmed_cells if name == "trimmed_cells" else tr.trim_outliers
+    sql = cs.TRIMMED_CELLS_SQL if name == "trimmed_cells" else cs.TRIM_OUTLIERS_SQL
+    ok, detail = rows_equal(job(quota, 3, small_rows=0), con, sql)
+    assert ok, detail

@@ -4,17 +4,27 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from geocyte.operators.ranking import number_rows
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    """Keep every shuffle partition, as on large data, so rows span many sorted partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_number_rows_matches_window(spark):
     rng = random.Random(7)
     # Group 0 holds about a third of the rows; values repeat so ties occur.
     rows = [(0 if rng.random() < 0.34 else rng.randint(1, 5), rng.randint(0, 50), f"s{rng.randint(0, 9)}")
-            for _ in range(5000)]
+            for _ in range(20000)]
     df = spark.createDataFrame(rows, "g int, v int, s string").repartition(9)
     order = [F.desc("v"), F.asc("s")]
     got = number_rows(df, order, "pos", group_by=["g"], small_rows=0)
