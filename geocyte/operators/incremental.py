@@ -1,13 +1,13 @@
-"""A count table that grows by merging batches, each batch counted once.
-
-The table lives in a folder as numbered versions (``v=00001``, ...), each a
-complete Parquet copy of the counts, plus one small commit file per version
-listing every batch merged so far.  Merging a batch reads the current
-version, adds the batch's counts by key (new keys are inserted), writes the
-next version and only then its commit file.  A run stopped mid-way leaves no
-commit, so its partial version is ignored and rewritten; a batch already
-listed in the current commit is skipped, so re-applying it after a stop
-does not count it twice.
+"""Keyed tables that change by merging identified batches, each batch applied once.
+
+A table lives in a folder as numbered versions (``v=00001``, ...), each a
+complete Parquet copy, plus one small commit file per version listing every
+batch merged so far.  Merging a batch reads the current version, combines
+the batch by key (counts are added, or rows replace the rows of their keys;
+new keys are inserted), writes the next version and only then its commit
+file.  A run stopped mid-way leaves no commit, so its partial version is
+ignored and rewritten; a batch already listed in the current commit is
+skipped, so re-applying it after a stop does not count it twice.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ from geocyte.sources import files
 
 
 class CountTable:
-    """Counts by key in ``path``, merged one identified batch at a time."""
+    """A keyed table in ``path`` (counts by key, or any rows by key), one batch at a time.
+
+    ``count`` names the column that ``merge`` adds up; ``upsert`` replaces rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], count: str, schema: str):
         self.spark = spark
@@ -53,14 +56,22 @@ class CountTable:
 
     def merge(self, batch_id: str, counts: DataFrame) -> bool:
         """Add a batch's counts (columns: keys, count); False when already merged."""
-        done = self.batches()
-        if batch_id in done:
-            return False
-        current = self.read()
         merged = (
-            current.unionByName(counts.select(*self.keys, self.count))
+            self.read().unionByName(counts.select(*self.keys, self.count))
             .groupBy(*self.keys).agg(F.sum(self.count).cast("bigint").alias(self.count))
         )
+        return self._commit(batch_id, merged)
+
+    def upsert(self, batch_id: str, rows: DataFrame) -> bool:
+        """Replace the rows of the batch's keys and insert new keys; False when already applied."""
+        current = self.read()
+        kept = current.join(rows.select(*self.keys), self.keys, "left_anti")
+        return self._commit(batch_id, kept.unionByName(rows.select(*current.columns)))
+
+    def _commit(self, batch_id: str, merged: DataFrame) -> bool:
+        done = self.batches()
+        if batch_id in done:
+            return False
         v = self.version() + 1
         merged.write.mode("overwrite").parquet(f"{self.path}/v={v:05d}")
         files.write_text(self.spark, f"{self.path}/commits/{v:05d}.json",

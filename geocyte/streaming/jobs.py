@@ -6,11 +6,10 @@ under the session's state folder, so a restarted run continues from the
 offsets it committed: no row is lost and none is counted twice.
 
 Running totals use Spark's state store (a streaming ``groupBy``) in update
-mode.  Each micro-batch's updated totals are written to a result table as
-``batch_id=<id>`` partitions; re-running a batch after a failure overwrites its
-own partition, so the table is exactly-once.  Reading the table takes, per
-key, the row of the latest batch (``latest_rows``), i.e. every key is
-updated in place by the newest batch that touched it.  Labelled rows go to
+mode.  Each micro-batch's updated totals replace the rows of their keys in a
+result table (``operators.incremental.CountTable``: committed versions that
+record the batches applied), so the table is updated in place per key and a
+batch replayed after a failure is not applied twice.  Labelled rows go to
 Spark's file sink, whose commit log makes appends exactly-once.
 """
 
@@ -20,13 +19,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from geocyte.functions import text
 from geocyte.operators import clustering as cl
 from geocyte.operators import cytometry as cy
 from geocyte.operators import photos as ph
 from geocyte.operators import places as pl
+from geocyte.operators.incremental import CountTable
 from geocyte.operators.joins import join_dimension
 from geocyte.session import state_path
 from geocyte.sources.tables import DEFAULT_FEATURES, SCHEMAS, load, table_path
@@ -49,14 +48,15 @@ def read_stream(spark: SparkSession, folder: str, name: str,
             .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
-def run_upserts(updates: DataFrame, table: str, checkpoint: str) -> None:
+def run_upserts(updates: DataFrame, table: CountTable, checkpoint: str) -> None:
     """Run a streaming aggregation until all available input is processed.
 
-    Updated rows of each micro-batch land in ``table/batch_id=<id>``; a replayed
-    batch overwrites its own partition.
+    Each micro-batch's updated rows replace the rows of their keys in the
+    result table (a new committed version); a batch already applied, e.g.
+    replayed after a stop, is skipped.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        table.upsert(f"batch-{batch_id}", batch)
 
     query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
@@ -76,18 +76,6 @@ def run_appends(rows: DataFrame, table: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def latest_rows(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str],
-                schema: str) -> DataFrame:
-    """Current rows of an upsert table: per key, the values of its latest batch."""
-    try:
-        log = spark.read.parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def _paths(spark: SparkSession, job: str, folder: str, *params: object) -> tuple[str, str]:
     root = state_path(spark, job, folder, *params)
     return f"{root}/table", f"{root}/checkpoint"
@@ -95,9 +83,10 @@ def _paths(spark: SparkSession, job: str, folder: str, *params: object) -> tuple
 
 def _counted(spark: SparkSession, job: str, folder: str, updates: DataFrame,
              keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
-    table, checkpoint = _paths(spark, job, folder)
-    run_upserts(updates, table, checkpoint)
-    return latest_rows(spark, table, keys, values, schema)
+    path, checkpoint = _paths(spark, job, folder)
+    table = CountTable(spark, path, keys, values[0], schema)
+    run_upserts(updates.select(*keys, *values), table, checkpoint)
+    return table.read()
 
 
 # --- photos -------------------------------------------------------------------------
