@@ -355,3 +355,19 @@ def test_shard_bounds_and_marker_indices(spark):
     assert got == {"": (0, 0), "Alpha": (0, 0), "Paris": (2, 0), "Quito": (2, 1), "Zed": (5, 1),
                    "apple": (5, 2), "Ørsted": (5, 2)}
     assert markers_by_index((8, 4, 3)) == ("ly6c", "cd11b", "sca1")
+
+
+def test_versioned_table_applies_each_batch_once(spark):
+    from geocyte.operators.incremental import CountTable
+    path = tempfile.mkdtemp(prefix="geocyte-table-")
+    table = CountTable(spark, path, ["k"], "n", "k string, n bigint")
+    batch1 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
+    batch2 = spark.createDataFrame([("b", 5), ("c", 1)], "k string, n bigint")
+    assert table.merge("one", batch1) and table.merge("two", batch2)
+    assert not table.merge("two", batch2)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 7), ("c", 1)]
+    latest = CountTable(spark, tempfile.mkdtemp(prefix="geocyte-table-"), ["k"], "n", "k string, n bigint")
+    assert latest.upsert("one", batch1) and latest.upsert("two", batch2)
+    assert not latest.upsert("one", batch1)
+    assert sorted(tuple(r) for r in latest.read().collect()) == [("a", 1), ("b", 5), ("c", 1)]
+    assert latest.batches() == ["one", "two"]
