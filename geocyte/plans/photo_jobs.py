@@ -288,3 +288,13 @@ def merge_photo_batch(spark: SparkSession, places: DataFrame, photo_batch: DataF
     table.merge(batch_id, ph.photos_per_locality_key(joined))
     return table.read().select(
         "locality_key", text.short_name(F.col("locality_key")).alias("locality"), "n_photos")
+
+
+def top_localities_from_counts(counts: DataFrame, n: int = ph.TOP_LOCALITIES) -> DataFrame:
+    """The top n of saved (locality, n_photos) lines, e.g. from ``text.read_locality_counts``.
+
+    A saved line holds only the short name, so ties are broken by that name;
+    lines that repeat a name stay separate rows.
+    """
+    ranked = ranking.top_n_ranked(counts, [F.desc("n_photos"), F.asc("locality")], n)
+    return ranked.select("rank", "locality", "n_photos")

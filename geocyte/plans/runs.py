@@ -59,8 +59,7 @@ def run_photo_reports(spark: SparkSession, places: DataFrame, photos: DataFrame,
 def run_top_localities_from_counts(spark: SparkSession, counts_paths: Sequence[str] | str, out: str,
                                    n: int = ph.TOP_LOCALITIES) -> None:
     """Rank saved 'locality TAB n' lines and write the top n (ties by name: the key is not saved)."""
-    counts = tio.read_locality_counts(spark, counts_paths)
-    top = ranking.top_n_ranked(counts, [F.desc("n_photos"), F.asc("locality")], n)
+    top = photo_jobs.top_localities_from_counts(tio.read_locality_counts(spark, counts_paths), n)
     tio.write_lines(_rank_lines(top), out)
 
 
@@ -131,7 +130,8 @@ def run_kmeans(spark: SparkSession, measurements: DataFrame, start: cl.Centres,
                out: str, max_iter: int = cl.MAX_ITER, tol: float = cl.TOL, state_dir: str | None = None) -> None:
     """Cluster valid cells and write the model lines; steps are saved under ``state_dir``."""
     valid = cy.valid_measurements(measurements)
-    state = state_dir or state_path(spark, "run_kmeans", out, tuple(markers), max_iter, tol)
+    state = state_dir or state_path(spark, "run_kmeans", out, valid.semanticHash(), tuple(markers),
+                                    max_iter, tol)
     _write_model(spark, cl.kmeans(valid, markers, start, max_iter, tol, state_dir=state), out)
 
 
@@ -144,7 +144,8 @@ def run_kmeans_trimmed(spark: SparkSession, measurements: DataFrame, model_paths
     quota = tr.attach_trim_quota(cy.valid_measurements(measurements), DEFAULT_FEATURES, model, fraction)
     kept = tr.trim_outliers(quota, len(DEFAULT_FEATURES), first_cluster_by_feature)
     points = kept.select(*[F.col("features")[i].alias(m) for i, m in enumerate(DEFAULT_FEATURES)])
-    state = state_path(spark, "run_kmeans_trimmed", out, fraction, first_cluster_by_feature, max_iter, tol)
+    state = state_path(spark, "run_kmeans_trimmed", out, points.semanticHash(), fraction,
+                       first_cluster_by_feature, max_iter, tol)
     _write_model(spark, cl.kmeans(points, DEFAULT_FEATURES, start, max_iter, tol, state_dir=state), out)
 
 
