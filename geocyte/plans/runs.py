@@ -141,11 +141,12 @@ def run_kmeans_trimmed(spark: SparkSession, measurements: DataFrame, model_paths
                        tol: float = cl.TOL) -> None:
     """Read a saved model folder, trim its clusters, re-cluster the rest and write the new model."""
     model = tio.read_cluster_model(spark, model_paths)
-    quota = tr.attach_trim_quota(cy.valid_measurements(measurements), DEFAULT_FEATURES, model, fraction)
+    valid = cy.valid_measurements(measurements)
+    quota = tr.attach_trim_quota(valid, DEFAULT_FEATURES, model, fraction)
     kept = tr.trim_outliers(quota, len(DEFAULT_FEATURES), first_cluster_by_feature)
     points = kept.select(*[F.col("features")[i].alias(m) for i, m in enumerate(DEFAULT_FEATURES)])
-    state = state_path(spark, "run_kmeans_trimmed", out, points.semanticHash(), fraction,
-                       first_cluster_by_feature, max_iter, tol)
+    state = state_path(spark, "run_kmeans_trimmed", out, valid.semanticHash(), model.semanticHash(),
+                       fraction, first_cluster_by_feature, max_iter, tol)
     _write_model(spark, cl.kmeans(points, DEFAULT_FEATURES, start, max_iter, tol, state_dir=state), out)
 
 
