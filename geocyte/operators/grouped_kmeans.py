@@ -12,15 +12,16 @@ the lineage and lets a stopped run resume.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import json
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from geocyte.operators.clustering import MAX_ITER, TOL, Centres
 from geocyte.operators.joins import fits_broadcast, join_dimension
+from geocyte.sources import files
 
 
 def _nearest(d: int) -> Column:
@@ -62,16 +63,16 @@ def kmeans_per_group(points: DataFrame, group: str, markers: Sequence[str], star
     start_rows = F.array(*[F.struct(F.lit(int(cid)).alias("cluster_id"),
                                     F.array(*[F.lit(float(v)) for v in c]).alias("c"))
                            for cid, c in sorted(start.items())])
+    def step_rows(n: int) -> DataFrame:
+        return spark.read.parquet(f"{state_dir}/steps/step={n}")
+
+    # A step counts once its commit marker exists; a step cut short is redone.
+    committed = sorted(int(name[5:-5]) for name in files.list_names(spark, f"{state_dir}/commits")
+                       if name.startswith("step-") and name.endswith(".json"))
     step, centres = 0, None
-    try:
-        saved = spark.read.parquet(f"{state_dir}/steps")
-        last = saved.agg(F.max("step")).first()[0]
-        if last is not None:
-            step = int(last)
-            centres = saved.where((F.col("step") == step) & (F.col("status") == "active")).select(
-                group, "cluster_id", "c")
-    except AnalysisException:
-        pass
+    if committed:
+        step = committed[-1]
+        centres = step_rows(step).where(F.col("status") == "active").select(group, "cluster_id", "c")
     if centres is None:
         centres = pts.select(group).distinct().select(group, F.explode(start_rows).alias("x")).select(
             group, "x.cluster_id", "x.c")
@@ -100,15 +101,15 @@ def kmeans_per_group(points: DataFrame, group: str, markers: Sequence[str], star
         out = marked.select(
             group, "cluster_id", "n",
             F.col("after").alias("c"),
-            F.when(stopped, F.lit("done")).otherwise(F.lit("active")).alias("status"),
-            F.lit(step).alias("step"))
-        out.write.mode("append").partitionBy("step").parquet(f"{state_dir}/steps")
-        saved = spark.read.parquet(f"{state_dir}/steps")
-        centres = saved.where((F.col("step") == step) & (F.col("status") == "active")).select(
-            group, "cluster_id", "c")
-
-    saved = spark.read.parquet(f"{state_dir}/steps")
-    done = saved.where(F.col("status") == "done").select(group, "cluster_id", "n", "c")
+            F.when(stopped, F.lit("done")).otherwise(F.lit("active")).alias("status"))
+        out.write.mode("overwrite").parquet(f"{state_dir}/steps/step={step}")
+        files.write_text(spark, f"{state_dir}/commits/step-{step}.json", json.dumps({"step": step}))
+        centres = step_rows(step).where(F.col("status") == "active").select(group, "cluster_id", "c")
+
+    done = centres.limit(0).select(group, "cluster_id", F.lit(0).cast("bigint").alias("n"), "c")
+    for n in range(1, step + 1):
+        done = done.unionByName(
+            step_rows(n).where(F.col("status") == "done").select(group, "cluster_id", "n", "c"))
     if centres.limit(1).count() > 0:
         final = _stats(pts, centres, group, d, small).select(group, "cluster_id", "n").join(
             centres, [group, "cluster_id"])

@@ -371,3 +371,23 @@ def test_versioned_table_applies_each_batch_once(spark):
     assert not latest.upsert("one", batch1)
     assert sorted(tuple(r) for r in latest.read().collect()) == [("a", 1), ("b", 5), ("c", 1)]
     assert latest.batches() == ["one", "two"]
+
+
+def test_per_group_kmeans_resumes_and_handles_groups_apart(spark):
+    from geocyte.operators.grouped_kmeans import kmeans_per_group
+    # Made-up cells of two samples with different shapes.
+    rows = [("a", float(v), 0.0, 0.0) for v in (0, 2, 10, 12)] + [("b", float(v), 0.0, 0.0) for v in (0, 1, 2)]
+    points = spark.createDataFrame(rows, "sample string, ly6c double, cd11b double, sca1 double")
+    start = {1: [0.0, 0.0, 0.0], 2: [2.0, 0.0, 0.0]}
+    state = tempfile.mkdtemp(prefix="geocyte-group-")
+    first = kmeans_per_group(points, "sample", ["ly6c", "cd11b", "sca1"], start, max_iter=1, state_dir=state)
+    assert sorted((r["sample"], r["cluster_id"], r["n"], r["ly6c"]) for r in first.collect()) == [
+        ("a", 1, 2, 0.0), ("a", 2, 2, 8.0), ("b", 1, 2, 0.5), ("b", 2, 1, 2.0)]
+    resumed = kmeans_per_group(points, "sample", ["ly6c", "cd11b", "sca1"], start, max_iter=10, state_dir=state)
+    fresh = kmeans_per_group(points, "sample", ["ly6c", "cd11b", "sca1"], start, max_iter=10,
+                             state_dir=tempfile.mkdtemp(prefix="geocyte-group-"))
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
+    assert ("a", 2, 2, 11.0) in {(r["sample"], r["cluster_id"], r["n"], r["ly6c"]) for r in fresh.collect()}
+    empty = kmeans_per_group(points.limit(0), "sample", ["ly6c", "cd11b", "sca1"], start,
+                             state_dir=tempfile.mkdtemp(prefix="geocyte-group-"))
+    assert empty.count() == 0
