@@ -11,7 +11,7 @@ from collections.abc import Sequence
 import math
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,6 +38,51 @@ def nearest_centre(features: Sequence[Column],
     return F.struct(best.alias("dist"), cid.alias("cluster_id"))
 
 
+def _literal(v: float) -> str:
+    """A double literal in SQL text that parses back to exactly ``v``."""
+    return f"({float(v)!r}D)"
+
+
+def _distance_sql(features: Sequence[str], centre: Sequence[float]) -> str:
+    terms = [f"(`{f}` - {_literal(c)}) * (`{f}` - {_literal(c)})" for f, c in zip(features, centre)]
+    return f"sqrt({' + '.join(terms)})"
+
+
+def with_nearest_many(df: DataFrame, features: Sequence[str],
+                      models: Sequence[Sequence[tuple[int, Sequence[float]]]], prefix: str = "_a") -> DataFrame:
+    """Add one struct column ``{prefix}{i}`` = (dist, cluster_id) per centre set ``models[i]``.
+
+    ``features`` are double columns of ``df``, in centre order.  Every
+    centre's distance is projected once as its own column; the minimum and
+    the lowest id reaching it are then read from those columns, so the work
+    grows linearly with the number of centres.  The expressions are sent as
+    SQL text, two projections for all sets together, which keeps building
+    the plan cheap when there are many centres.
+    """
+    distance_cols = []
+    picks = []
+    for i, centres in enumerate(models):
+        ordered = sorted(centres, key=lambda c: c[0])
+        names = [f"{prefix}{i}_d{j}" for j in range(len(ordered))]
+        distance_cols += [f"{_distance_sql(features, c)} AS `{n}`" for (_, c), n in zip(ordered, names)]
+        best = f"`{names[0]}`" if len(names) == 1 else f"least({', '.join(f'`{n}`' for n in names)})"
+        if len(ordered) == 1:
+            cid = str(int(ordered[0][0]))
+        else:
+            cid = "coalesce(" + ", ".join(
+                f"CASE WHEN `{n}` = {best} THEN {int(c)} END" for (c, _), n in zip(ordered, names)) + ")"
+        picks.append(f"named_struct('dist', {best}, 'cluster_id', {cid}) AS `{prefix}{i}`")
+    keep = [f"`{c}`" for c in df.columns]
+    return df.selectExpr(*keep, *distance_cols).selectExpr(*keep, *picks)
+
+
+def with_nearest(df: DataFrame, features: Sequence[str],
+                 centres: Sequence[tuple[int, Sequence[float]]], name: str) -> DataFrame:
+    """Add struct column ``name`` = (dist, cluster_id) of the nearest centre, ties to the lowest id."""
+    out = with_nearest_many(df, features, [centres], prefix="_nearest_")
+    return out.withColumnRenamed("_nearest_0", name)
+
+
 def euclidean(a: Sequence[float], b: Sequence[float]) -> float:
     """Distance between two small vectors on the driver, summed in order."""
     total = 0.0

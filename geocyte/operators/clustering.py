@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geocyte.functions.vectors import euclidean, nearest_centre
+from geocyte.functions.vectors import euclidean, with_nearest, with_nearest_many
 from geocyte.sources import files
 
 Centres = dict[int, list[float]]
@@ -70,18 +70,17 @@ def prepare_points(points: DataFrame, markers: Sequence[str]) -> DataFrame:
 
 def _assignment_stats(points: DataFrame, d: int, models: Mapping[Hashable, Centres]) -> dict:
     """One scan: per (model, cluster) count, feature sums and summed squared distance."""
-    feats = [F.col(f"_f{i}") for i in range(d)]
+    names = [f"_f{i}" for i in range(d)]
+    feats = [F.col(n) for n in names]
     keys = list(models)
+    assigned = with_nearest_many(points.select(*feats), names, [list(models[k].items()) for k in keys])
     if len(keys) == 1:
-        near = nearest_centre(feats, list(models[keys[0]].items()))
-        assigned = points.select(F.lit(0).alias("m"), near.alias("a"), *feats)
+        rows = assigned.select(F.lit(0).alias("m"), F.col("_a0").alias("a"), *feats)
     else:
-        per_model = [F.struct(F.lit(idx).alias("m"), nearest_centre(feats, list(models[key].items())).alias("a"))
-                     for idx, key in enumerate(keys)]
-        assigned = points.select(F.explode(F.array(*per_model)).alias("x"), *feats).select(
-            "x.m", "x.a", *feats)
+        per_model = [F.struct(F.lit(idx).alias("m"), F.col(f"_a{idx}").alias("a")) for idx in range(len(keys))]
+        rows = assigned.select(F.explode(F.array(*per_model)).alias("x"), *feats).select("x.m", "x.a", *feats)
     stats = (
-        assigned.groupBy("m", F.col("a.cluster_id").alias("cluster_id"))
+        rows.groupBy("m", F.col("a.cluster_id").alias("cluster_id"))
         .agg(F.count(F.lit(1)).alias("n"),
              *[F.sum(f).alias(f"s{i}") for i, f in enumerate(feats)],
              F.sum(F.col("a.dist") * F.col("a.dist")).alias("sse"))
@@ -252,12 +251,13 @@ def model_frame(spark: SparkSession, run: KMeansRun, markers: Sequence[str] | No
     return spark.createDataFrame([(c, n, *x) for c, n, x in rows], schema)
 
 
-def assign(points: DataFrame, features: Sequence[F.Column], centres: Centres) -> DataFrame:
-    """Add cluster_id and dist: the nearest centre, ties to the lowest id."""
-    near = nearest_centre(list(features), list(centres.items()))
-    return points.withColumn("_near", near).withColumn(
-        "cluster_id", F.col("_near.cluster_id")).withColumn(
-        "dist", F.col("_near.dist")).drop("_near")
+def assign(points: DataFrame, markers: Sequence[str], centres: Centres) -> DataFrame:
+    """Add cluster_id and dist: the nearest centre on ``markers`` (as doubles), ties to the lowest id."""
+    names = [f"_x{i}" for i in range(len(markers))]
+    staged = points.select("*", *[F.col(m).cast("double").alias(n) for m, n in zip(markers, names)])
+    near = with_nearest(staged, names, list(centres.items()), "_near")
+    return near.select(*[F.col(c) for c in points.columns],
+                       F.col("_near.cluster_id").alias("cluster_id"), F.col("_near.dist").alias("dist"))
 
 
 def collect_centres(centre_rows: DataFrame, id_col: str = "cluster_id",
@@ -272,9 +272,11 @@ def collect_centres(centre_rows: DataFrame, id_col: str = "cluster_id",
 def sample_centres(points: DataFrame, markers: Sequence[str], k: int, seed: int = 0) -> Centres:
     """k distinct point vectors drawn at random, repeatably for a seed.
 
-    Each distinct vector gets a seeded hash; the k smallest hashes win.  Every
-    task keeps only its own k smallest distinct vectors while scanning, so at
-    most k rows per partition reach the final pick.  Raises if the points
+    Each distinct vector gets a seeded 64-bit hash; the k smallest hashes
+    win.  Hashes are uniform, so keeping only those below a threshold that
+    should admit a few times k distinct vectors leaves a handful of rows to
+    de-duplicate and order; if fewer than k survive (many repeated vectors),
+    the threshold widens and the filter runs again.  Raises if the points
     hold fewer than k distinct vectors.
     """
     if k < 1:
@@ -282,23 +284,15 @@ def sample_centres(points: DataFrame, markers: Sequence[str], k: int, seed: int
     feats = feature_columns(markers)
     hashed = points.select(
         F.xxhash64(F.lit(int(seed)), *feats).alias("h"), F.array(*feats).alias("centre"))
-
-    def smallest_distinct(batches):
-        import pandas as pd
-
-        best: dict = {}
-        for pdf in batches:
-            if best and len(best) >= k:
-                limit = max(h for h, _ in best)
-                pdf = pdf[pdf["h"].to_numpy() <= limit]
-            for h, centre in zip(pdf["h"].tolist(), pdf["centre"].tolist()):
-                best[(h, tuple(float(v) for v in centre))] = None
-            if len(best) > k:
-                best = dict.fromkeys(sorted(best)[:k])
-        yield pd.DataFrame({"h": [h for h, _ in best], "centre": [list(c) for _, c in best]})
-
-    local = hashed.mapInPandas(smallest_distinct, "h long, centre array<double>")
-    picked = local.dropDuplicates(["h", "centre"]).orderBy("h", "centre").limit(k).collect()
+    rows = hashed.count()
+    share = min(1.0, 8.0 * k / max(rows, 1))
+    while True:
+        limit = min(2 ** 63 - 1, int(-(2 ** 63) + share * 2 ** 64))
+        below = hashed.where(F.col("h") <= F.lit(limit)) if share < 1.0 else hashed
+        picked = below.dropDuplicates(["h", "centre"]).orderBy("h", "centre").limit(k).collect()
+        if len(picked) == k or share >= 1.0:
+            break
+        share = min(1.0, share * 8)
     if len(picked) < k:
         raise ValueError(f"only {len(picked)} distinct points, fewer than k = {k}")
     return {i + 1: [float(v) for v in r["centre"]] for i, r in enumerate(picked)}

@@ -42,7 +42,7 @@ def attach_trim_quota(points: DataFrame, markers: Sequence[str], model: DataFram
     centres = {int(r["cluster_id"]): [float(v) for v in r["centre"]] for r in quotas}
     quota_of = {int(r["cluster_id"]): int(r["quota"]) for r in quotas}
     feats = clustering.feature_columns(markers)
-    assigned = clustering.assign(points.select("sample", *markers), feats, centres)
+    assigned = clustering.assign(points.select("sample", *markers), markers, centres)
     quota = F.lit(None).cast("bigint")
     for cid in sorted(quota_of):
         quota = F.when(F.col("cluster_id") == cid, F.lit(quota_of[cid])).otherwise(quota)

@@ -130,14 +130,14 @@ def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid cell with its nearest standard starting centre and the distance."""
     markers, centres = _start(spark, folder, STANDARD_SET)
     feats = cl.feature_columns(markers)
-    assigned = cl.assign(_valid(spark, folder), feats, centres)
+    assigned = cl.assign(_valid(spark, folder), markers, centres)
     return assigned.select("sample", F.array(*feats).alias("features"), "cluster_id", "dist")
 
 
 def _step_stats(spark: SparkSession, folder: str) -> tuple[cl.Centres, DataFrame]:
     markers, centres = _start(spark, folder, STANDARD_SET)
     feats = cl.feature_columns(markers)
-    assigned = cl.assign(_valid(spark, folder), feats, centres)
+    assigned = cl.assign(_valid(spark, folder), markers, centres)
     stats = assigned.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f"m{i}") for i, f in enumerate(feats)])
     return centres, stats
@@ -212,7 +212,7 @@ def cluster_model_text(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Per cluster of the k-means result: points, summed squared distance, largest distance."""
     markers, run = _run(spark, folder, _valid(spark, folder), STANDARD_SET, "kmeans")
-    assigned = cl.assign(_valid(spark, folder), cl.feature_columns(markers), run.centres)
+    assigned = cl.assign(_valid(spark, folder), markers, run.centres)
     return assigned.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("dist") * F.col("dist")).alias("sse"),
@@ -263,7 +263,7 @@ def kmeans_on_sample(spark: SparkSession, folder: str, fraction: float = 0.1,
     sampled = valid.sample(withReplacement=False, fraction=fraction, seed=seed)
     state = state_path(spark, "kmeans_on_sample", folder, fraction, seed)
     run = cl.kmeans(sampled, markers, start, state_dir=state)
-    sizes = cl.assign(valid, cl.feature_columns(markers), run.centres).groupBy("cluster_id").agg(
+    sizes = cl.assign(valid, markers, run.centres).groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n"))
     centres = spark.createDataFrame(
         [(c, *x) for c, x in sorted(run.centres.items())],
@@ -291,7 +291,7 @@ def cluster_model_intake(spark: SparkSession, folder: str) -> DataFrame:
 def classify_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid cell labelled with its nearest cluster of a saved model."""
     centres = cl.collect_centres(_model(spark, folder, LABEL_MODEL))
-    assigned = cl.assign(_valid(spark, folder), cl.feature_columns(DEFAULT_FEATURES), centres)
+    assigned = cl.assign(_valid(spark, folder), DEFAULT_FEATURES, centres)
     return assigned.select("sample", "fsc_a", "ssc_a", "cluster_id", "dist")
 
 

@@ -153,7 +153,7 @@ def _labelled_stream(spark: SparkSession, folder: str, model_id: str) -> DataFra
     model = load(spark, folder, "cluster_models").where(F.col("model_id") == model_id)
     centres = cl.collect_centres(model)
     valid = cy.valid_measurements(read_stream(spark, folder, "measurements"))
-    return cl.assign(valid, cl.feature_columns(DEFAULT_FEATURES), centres)
+    return cl.assign(valid, DEFAULT_FEATURES, centres)
 
 
 def classify_cells_stream(spark: SparkSession, folder: str, model_id: str = "m_k8") -> DataFrame:
