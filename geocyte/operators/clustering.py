@@ -260,6 +260,15 @@ def assign(points: DataFrame, markers: Sequence[str], centres: Centres) -> DataF
                        F.col("_near.cluster_id").alias("cluster_id"), F.col("_near.dist").alias("dist"))
 
 
+def collect_centre_set(centre_rows: DataFrame) -> tuple[list[str], Centres]:
+    """(markers, centres) of one start-centre set (k rows, read once); copies count once."""
+    rows = centre_rows.select("markers", "cluster_id", "centre").collect()
+    if not rows:
+        raise ValueError("no such start centre set")
+    centres = {int(r["cluster_id"]): [float(v) for v in r["centre"]] for r in rows}
+    return list(rows[0]["markers"]), centres
+
+
 def collect_centres(centre_rows: DataFrame, id_col: str = "cluster_id",
                     centre_col: str = "centre") -> Centres:
     """Small centre tables (k rows) to a dict; copies of a row count once."""

@@ -36,12 +36,7 @@ def _pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _start(spark: SparkSession, folder: str, set_id: str) -> tuple[list[str], cl.Centres]:
-    rows = load(spark, folder, "start_centres").where(F.col("set_id") == set_id)
-    centres = cl.collect_centres(rows)
-    first = rows.select("markers").first()
-    if first is None:
-        raise ValueError(f"no start centre set {set_id!r}")
-    return list(first["markers"]), centres
+    return cl.collect_centre_set(load(spark, folder, "start_centres").where(F.col("set_id") == set_id))
 
 
 def _model(spark: SparkSession, folder: str, model_id: str) -> DataFrame:

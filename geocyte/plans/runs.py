@@ -152,6 +152,4 @@ def run_kmeans_trimmed(spark: SparkSession, measurements: DataFrame, model_paths
 
 def standard_start(spark: SparkSession, folder: str, set_id: str = cytometry_jobs.STANDARD_SET):
     """(markers, centres) of a named start centre set in ``folder``."""
-    rows = load(spark, folder, "start_centres").where(F.col("set_id") == set_id)
-    markers = rows.select("markers").first()["markers"]
-    return list(markers), cl.collect_centres(rows)
+    return cl.collect_centre_set(load(spark, folder, "start_centres").where(F.col("set_id") == set_id))
