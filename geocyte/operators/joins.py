@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,23 +9,14 @@ from pyspark.sql import functions as F
 # task instead of shuffling the fact table.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-_measured: dict[tuple[int, int], tuple[int, int]] = {}
-
 
 def measured_size(dim: DataFrame) -> tuple[int, int]:
-    """(rows, bytes) of a DataFrame, bytes measured on its JSON form.
-
-    Results are remembered per plan, so a dimension used by several joins
-    of one job is measured once.
-    """
-    key = (id(dim.sparkSession), dim.semanticHash())
-    if key not in _measured:
-        row = dim.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*dim.columns)))), F.lit(0)).alias("bytes"),
-        ).first()
-        _measured[key] = (int(row["rows"]), int(row["bytes"]))
-    return _measured[key]
+    """(rows, bytes) of a DataFrame as it is now, bytes measured on its JSON form."""
+    row = dim.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*dim.columns)))), F.lit(0)).alias("bytes"),
+    ).first()
+    return int(row["rows"]), int(row["bytes"])
 
 
 def fits_broadcast(dim: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> bool:
@@ -38,14 +28,13 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: st
                    small: bool | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension if it is small.
 
-    The dimension is persisted and measured first (unless the caller already
-    knows, e.g. for a filtered copy of a measured dimension); within the
-    limit it is broadcast (no shuffle of the fact table, immune to skewed
-    keys), beyond it the join is a shuffle join, where adaptive execution
-    splits skewed keys.
+    The dimension is measured first (unless the caller already knows, e.g. for
+    a filtered copy of a measured dimension); within the limit it is broadcast
+    (no shuffle of the fact table, immune to skewed keys), beyond it the join is
+    a shuffle join, where adaptive execution splits skewed keys.  Nothing stays
+    cached, so a later job sees the tables as they are then.
     """
     if small is None:
-        dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
         small = fits_broadcast(dim, max_broadcast_bytes)
     if small:
         return fact.join(F.broadcast(dim), on, how)
