@@ -29,11 +29,12 @@ CLASSES = {
     r"^[A-Za-z._/-]+$": 4.1,
     r"": 3.6,
 }
+# Repeated groups are possessive: Java's matcher would otherwise recurse once per repeat and overflow on long strings.
 # Forms that look random but are public: UUIDs, dotted names and paths, digests of packages, examples.
 ALLOWED = [
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"(?i)^(www\.|[a-z0-9-]+\.)+[a-z]{2,6}(/|$)",
-    r"^/?([A-Za-z0-9_.-]{1,16}/){2,}[A-Za-z0-9_.-]{0,16}$",
+    r"(?i)^(?:[a-z0-9-]++\.)++[a-z]{2,6}(?:/|$)",
+    r"^/?(?:[A-Za-z0-9_.-]{1,16}+/){2,}+[A-Za-z0-9_.-]{0,16}$",
     r"(?i)^sha(1|256|384|512)[-=]",
     r"(?i)example|sample|placeholder|changeme|your[_-]|x{6}|0123456789|abcdefgh",
 ]
@@ -116,8 +117,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
             s["out"], F.substring(F.col("text"), (s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int")), F.lit(mark))).alias("out"),
         F.greatest(s["at"], x["end"]).alias("at")),
         lambda s: F.concat(s["out"], F.substring(F.col("text"), (s["at"] + 1).cast("int"), F.length("text"))))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(parts)
-    columns = {"text": text}
+    changed = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(parts))
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length(text).cast("bigint"))
-    return joined.select(*(columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns))
+        changed = changed.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars"))
+                                     .otherwise(F.length("text").cast("bigint")))
+    return changed.select(*docs.columns)
