@@ -16,7 +16,7 @@ _EDGE = r"[\x00-\x20]"
 
 def trim_controls(col: Column) -> Column:
     """Trim every character up to U+0020 from both ends (Spark's trim keeps tabs)."""
-    return F.regexp_replace(col, rf"^{_EDGE}+|{_EDGE}+$", "")
+    return F.regexp_replace(col, rf"^{_EDGE}+|{_EDGE}+\z", "")
 
 
 def split_no_trailing(col: Column, delimiter: str) -> Column:
@@ -26,7 +26,7 @@ def split_no_trailing(col: Column, delimiter: str) -> Column:
     and inner empty pieces stay (``';a;;b'`` gives ``['', a, '', b]``).
     """
     pattern = "\\" + delimiter if delimiter in ".$|()[]{}^?*+\\/" else delimiter
-    stripped = F.regexp_replace(col, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, pattern, -1))
 
@@ -93,7 +93,7 @@ def clean_tags(tags: Column, lower_stop_words: Column) -> Column:
     return F.filter(
         pieces,
         lambda t: (t != "")
-        & ~t.rlike("^[0-9]+$")
+        & ~t.rlike(r"^[0-9]+\z")
         & ~F.array_contains(lower_stop_words, F.lower(t)))
 
 
@@ -105,7 +105,7 @@ def count_pieces(tags: Column) -> Column:
 
 def integer_text(col: Column) -> Column:
     """True when a text field is an integer: optional sign, ASCII digits, outer spaces."""
-    return F.coalesce(col.rlike("^ *[+-]?[0-9]+ *$"), F.lit(False))
+    return F.coalesce(col.rlike(r"^ *[+-]?[0-9]+ *\z"), F.lit(False))
 
 
 def parse_int(col: Column) -> Column:

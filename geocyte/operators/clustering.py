@@ -11,7 +11,8 @@ Stopping rule: a step moves centres C to the means M; ``shift`` is the sum
 over clusters of |C - M|.  When shift < tol the run stops and sizes are the
 counts against C; otherwise C becomes M, and after ``max_iter`` steps sizes
 are counted against the final C.  A cluster with no points keeps its centre.
-After every step the centres are saved, so a stopped run resumes where it was.
+After every step the centres are saved, so a stopped run resumes where it was;
+a finished run starts afresh the next time.
 """
 
 from __future__ import annotations
@@ -51,21 +52,20 @@ class KMeansRun:
 
 
 def feature_columns(markers: Sequence[str]) -> list[F.Column]:
-    return [F.col(m).cast("double") for m in markers]
+    """The markers as doubles; one that could not be read (NaN) is an error."""
+    unreadable = F.raise_error(F.lit("a selected marker is not a number")).cast("double")
+    return [F.when(F.isnan(F.col(m)), unreadable).otherwise(F.col(m).cast("double")) for m in markers]
 
 
 def prepare_points(points: DataFrame, markers: Sequence[str]) -> DataFrame:
     """Project points to their features, spread them over the cluster and cache them.
 
-    A scan of few large files can arrive in very few partitions; the points
-    are spread once before caching so every step uses every core.
+    A scan of few large files can arrive in very few partitions; the features
+    are dealt out evenly once, before caching, so every step uses every core.
     """
     spark = points.sparkSession
-    projected = points.select(*[F.col(m).cast("double").alias(f"_f{i}") for i, m in enumerate(markers)])
-    parallelism = spark.sparkContext.defaultParallelism
-    if projected.rdd.getNumPartitions() < parallelism:
-        projected = projected.repartition(parallelism)
-    return projected.persist(StorageLevel.MEMORY_AND_DISK)
+    projected = points.select(*[c.alias(f"_f{i}") for i, c in enumerate(feature_columns(markers))])
+    return projected.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _assignment_stats(points: DataFrame, d: int, models: Mapping[Hashable, Centres]) -> dict:
@@ -174,6 +174,8 @@ def lloyd_many(points: DataFrame, d: int, starts: Mapping[str, Centres],
         if not centres:
             raise ValueError(f"model {key!r} has no centres")
         models[key] = _Model(centres={int(c): [float(v) for v in x] for c, x in centres.items()})
+    if state_dir:
+        state_dir = files.open_attempt(spark, state_dir)
     saved = _load_state(spark, state_dir)
     for key, model in models.items():
         _replay(model, saved.get(key, {}), max_iter, tol)
@@ -218,6 +220,8 @@ def lloyd_many(points: DataFrame, d: int, starts: Mapping[str, Centres],
         for key, model in pending.items():
             model.sized_against = model.centres
             model.sizes = {cid: stats[key].get(cid, (0,))[0] for cid in model.centres}
+    if state_dir:
+        files.close_attempt(spark, state_dir)
     return {
         key: KMeansRun(centres=m.centres, sized_against=m.sized_against, sizes=m.sizes,
                        steps=m.steps, trace=m.trace)

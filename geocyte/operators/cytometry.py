@@ -122,28 +122,25 @@ def rank_researchers(totals: DataFrame) -> DataFrame:
 
 
 def measurement_status(m: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Every measurement row with the first reason that applies to it.
+    """Rows per sample and the first reason that applies: (sample, status, n_rows).
 
     'header', 'short' (a marker missing), 'scatter' (not an integer), 'range',
     'no_experiment' (no researcher credited for the sample), else 'credited'.
+    Rows are counted before the experiments are joined.
     """
-    credited_samples = pairs.select("sample").distinct().withColumn("_credited", F.lit(True))
-    typed = m.select(
-        "sample", *MARKERS,
-        F.col("fsc_a").alias("_fsc_raw"), F.col("ssc_a").alias("_ssc_raw"),
-    ).select(
-        "*",
-        text.parse_int(F.col("_fsc_raw")).alias("fsc_a"),
-        text.parse_int(F.col("_ssc_raw")).alias("ssc_a"),
-    )
-    typed = typed.withColumn("_scatter_ok", F.col("fsc_a").isNotNull() & F.col("ssc_a").isNotNull())
-    joined = join_dimension(typed, credited_samples, "sample", how="left")
+    scatter = [F.col("fsc_a"), F.col("ssc_a")]
+    are_integers = text.integer_text(scatter[0]) & text.integer_text(scatter[1])
+    # An integer beyond the int range parses to null and is out of range too.
+    in_limits = [F.coalesce(text.parse_int(c).between(SCATTER_MIN, SCATTER_MAX), F.lit(False)) for c in scatter]
     status = (
         F.when(~_not_header(), F.lit("header"))
         .when(~_markers_present(), F.lit("short"))
-        .when(~F.col("_scatter_ok"), F.lit("scatter"))
-        .when(~in_range(), F.lit("range"))
-        .when(F.col("_credited").isNull(), F.lit("no_experiment"))
+        .when(~are_integers, F.lit("scatter"))
+        .when(~(in_limits[0] & in_limits[1]), F.lit("range"))
         .otherwise(F.lit("credited"))
     )
-    return joined.select("sample", status.alias("status"))
+    counted = m.groupBy("sample", status.alias("status")).agg(F.count(F.lit(1)).alias("n_rows"))
+    credited = pairs.select("sample").distinct().withColumn("_credited", F.lit(True))
+    return join_dimension(counted, credited, "sample", how="left").select(
+        "sample", F.when((F.col("status") == "credited") & F.col("_credited").isNull(), F.lit("no_experiment"))
+        .otherwise(F.col("status")).alias("status"), "n_rows")

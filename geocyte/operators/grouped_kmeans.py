@@ -54,10 +54,10 @@ def kmeans_per_group(points: DataFrame, group: str, markers: Sequence[str], star
     if not state_dir:
         raise ValueError("kmeans_per_group needs a state folder")
     spark = points.sparkSession
+    state_dir = files.open_attempt(spark, state_dir)
     d = len(markers)
     pts = points.select(group, *[F.col(m).cast("double").alias(f"_f{i}") for i, m in enumerate(markers)])
-    if pts.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        pts = pts.repartition(spark.sparkContext.defaultParallelism)
+    pts = pts.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
 
     start_rows = F.array(*[F.struct(F.lit(int(cid)).alias("cluster_id"),
@@ -69,6 +69,7 @@ def kmeans_per_group(points: DataFrame, group: str, markers: Sequence[str], star
     # A step counts once its commit marker exists; a step cut short is redone.
     committed = sorted(int(name[5:-5]) for name in files.list_names(spark, f"{state_dir}/commits")
                        if name.startswith("step-") and name.endswith(".json"))
+    committed = [n for n in committed if n <= max_iter]
     step, centres = 0, None
     if committed:
         step = committed[-1]
@@ -118,4 +119,5 @@ def kmeans_per_group(points: DataFrame, group: str, markers: Sequence[str], star
         group, "cluster_id", "n", *[F.col("c")[i].alias(m) for i, m in enumerate(markers)])
     result.write.mode("overwrite").parquet(f"{state_dir}/result")
     pts.unpersist()
+    files.close_attempt(spark, state_dir)
     return spark.read.parquet(f"{state_dir}/result")

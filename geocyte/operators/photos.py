@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from geocyte.functions import text
 from geocyte.operators import ranking
 from geocyte.operators.joins import fits_broadcast, join_dimension
+from geocyte.session import state_root
 
 TOP_LOCALITIES = 50
 TOP_TAGS = 10
@@ -122,6 +123,9 @@ def _report_for_top(photos: DataFrame, tag_dim: DataFrame, top: DataFrame, small
     Tags are cleaned and counted only for photos of those localities: the top
     list filters the dimension before the photos are joined again.
     """
+    # The n rows are used twice, so they are computed once and kept in the checkpoint folder.
+    state_root(photos.sparkSession)
+    top = top.checkpoint(eager=True)
     # A subset of the measured dimension: small whenever the dimension is.
     top_dim = tag_dim.join(F.broadcast(top.select("locality_key")), "locality_key", "left_semi")
     cleaned = clean_photo_tags(photos, top_dim, small=small)
@@ -166,6 +170,8 @@ def photo_reports(photos: DataFrame, tag_dim: DataFrame,
                            "place_id", small=small)
     both = keyed.groupBy("locality_key").agg(
         F.count(F.lit(1)).alias("n_all"), F.count("accuracy").alias("n_complete"))
+    state_root(photos.sparkSession)
+    both = both.checkpoint(eager=True)  # one row per locality, read by all three reports
     counts = both.where(F.col("n_complete") > 0).select(
         "locality_key", text.short_name(F.col("locality_key")).alias("locality"),
         F.col("n_complete").alias("n_photos"))

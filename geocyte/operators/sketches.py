@@ -1,94 +1,28 @@
-"""Bounded-memory estimates: frequent keys with an additive error bound.
-
-``frequent_keys`` is a mergeable Misra-Gries summary (Misra and Gries, 1982;
-merging as in Agarwal et al., "Mergeable summaries", 2012).  Every task keeps
-at most ``m = ceil(1/eps)`` counters while it scans its rows; when a counter
-would be added beyond m, the (m+1)-th largest count is subtracted from all
-and the non-positive ones are dropped.  The task summaries are added up by a
-grouped sum and pruned once more.  Each subtraction removes at least (m+1)
-times its size from the total, so all subtractions together are at most
-N/(m+1) < eps * N.  Reporting ``summed count + subtractions made in tasks``
-therefore never undercounts and overcounts by less than eps * N, and every
-key with more than eps * N rows is reported.
-"""
+"""Bounded-memory estimates with Spark's own sketches."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def frequent_keys(df: DataFrame, keys: Sequence[str], eps: float) -> DataFrame:
-    """Keys with estimated counts ``n_est``: true <= n_est <= true + eps * N.
-
-    Every key whose true count exceeds eps * N is present.  Memory per task
-    is bounded by ceil(1/eps) counters plus one Arrow batch.
-    """
-    m = math.ceil(1.0 / eps)
-    keys = list(keys)
-    fields = [T.StructField(k, df.schema[k].dataType) for k in keys]
-    summary_schema = T.StructType(fields + [
-        T.StructField("c", T.LongType()), T.StructField("dec", T.LongType())])
-
-    def summarise(batches):
-        import pandas as pd
 
-        counts: dict = {}
-        subtracted = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            sizes = pdf.groupby(keys, dropna=False, sort=False).size()
-            for key, c in sizes.items():
-                counts[key] = counts.get(key, 0) + int(c)
-            if len(counts) > m:
-                # Misra-Gries prune: subtract the (m+1)-th largest count from all.
-                cut = sorted(counts.values(), reverse=True)[m]
-                counts = {key: c - cut for key, c in counts.items() if c > cut}
-                subtracted += cut
-        rows = [((key,) if len(keys) == 1 else tuple(key)) + (c, 0) for key, c in counts.items()]
-        rows.append(tuple([None] * len(keys)) + (0, subtracted))
-        yield pd.DataFrame(rows, columns=keys + ["c", "dec"])
+MAX_TRACKED = 1_000_000
 
-    summaries = df.select(*keys).mapInPandas(summarise, summary_schema)
-    summed = summaries.groupBy(*keys).agg(F.sum("c").alias("c"), F.sum("dec").alias("dec")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    dec_key = F.lit(True)
-    for k in keys:
-        dec_key = dec_key & F.col(k).isNull()
-    totals = summed.where(dec_key).agg(F.sum("dec")).first()[0] or 0
-    counters = summed.where(F.col("c") > 0)
-    cut_row = counters.orderBy(F.desc("c")).limit(m + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.min("c").alias("cut")).first()
-    cut = int(cut_row["cut"]) if cut_row["n"] == m + 1 else 0
-    return counters.where(F.col("c") > cut).select(
-        *keys, (F.col("c") + F.lit(int(totals))).cast("bigint").alias("n_est"))
 
+def frequent_keys(df: DataFrame, key: str, eps: float) -> DataFrame:
+    """(key, n_est) of frequent values of a string column: true <= n_est <= true + eps * rows.
 
-def distinct_count_estimate(df: DataFrame, group: str, value, rsd: float = 0.015,
-                            exact_below: int = 1000) -> DataFrame:
-    """(group, n_distinct_est): HyperLogLog++ per group, exact where the group is small.
-
-    A sketch can be off by one on a handful of values, which is a large
-    relative error there; groups the sketch puts below ``exact_below`` are
-    recounted exactly, which costs at most ``exact_below`` rows per group.
-    Large groups keep the sketch's estimate (relative error about ``rsd``).
+    Every value with more than 2 * eps * rows is there.  A frequent-items sketch
+    that tracks m values is off by at most 3.5 / m of all rows; the sketch's size
+    is set from that.
     """
-    from geocyte.operators.joins import join_dimension
+    tracked = min(MAX_TRACKED, math.ceil(3.5 / eps))
+    top = df.agg(F.expr(f"approx_top_k(`{key}`, {tracked}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias(key), F.col("t.count").cast("bigint").alias("n_est"))
+
 
-    values = df.select(group, value.alias("_val"))
-    sketch = values.groupBy(group).agg(
-        F.approx_count_distinct(F.xxhash64("_val"), rsd).alias("_est"))
-    small = sketch.where(F.col("_est") < exact_below).select(group)
-    exact = (
-        join_dimension(values, small, group, how="left_semi")
-        .distinct()
-        .groupBy(group).agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketch.join(exact, group, "left").select(
-        group, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("n_distinct_est"))
+def distinct_count_estimate(df: DataFrame, group: str, value: Column) -> DataFrame:
+    """(group, n_distinct_est) from one HyperLogLog sketch per group, off by about 1% at most."""
+    return df.groupBy(group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), F.lit(14))).alias("n_distinct_est"))

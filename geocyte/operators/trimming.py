@@ -13,8 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocyte.operators import clustering, ranking
@@ -50,88 +49,77 @@ def attach_trim_quota(points: DataFrame, markers: Sequence[str], model: DataFram
         "sample", F.array(*feats).alias("features"), "cluster_id", "dist", quota.alias("quota"))
 
 
-def _candidate_thresholds(keyed: DataFrame) -> dict[int, float | None]:
-    """Per cluster, a key value at or above which at least ``quota`` rows lie.
+def _bands(keyed: DataFrame) -> dict[int, tuple[float, float, int]]:
+    """Per cluster (low, high, above): key values around its cut, and how many rows lie above high.
 
-    Only rows at or above it can be removed, so only they need ranking.  The
-    value comes from an approximate quantile placed a margin below the cut
-    and is then verified with an exact count; a cluster that fails the check
-    (or must lose everything) gets None: all its rows are ranked.
+    Every row above ``high`` is removed and every row below ``low`` is kept, so
+    only the rows between need an order.  The values are approximate quantiles a
+    margin to either side of the cut, checked by exact counts; where a check
+    fails the band is open on that side.
     """
-    stats = keyed.groupBy("cluster_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max("quota").alias("quota")).collect()
-    fractions = {}
-    for r in stats:
-        n, q = int(r["n"]), int(r["quota"] or 0)
-        if 0 < q < n:
-            fractions[int(r["cluster_id"])] = max(0.0, 1.0 - (q + 0.01 * n + 100) / n)
-    if not fractions:
-        return {int(r["cluster_id"]): None for r in stats}
-    probs = sorted(set(fractions.values()))
-    quantiles = {
-        int(r["cluster_id"]): r["t"]
-        for r in keyed.where(F.col("cluster_id").isin(list(fractions))).groupBy("cluster_id").agg(
-            F.percentile_approx("_dkey", probs, 10000).alias("t")).collect()
-    }
-    thresholds = {cid: quantiles[cid][probs.index(f)] for cid, f in fractions.items()}
-    cut = F.lit(None).cast("double")
-    for cid, t in thresholds.items():
-        cut = F.when(F.col("cluster_id") == cid, F.lit(float(t))).otherwise(cut)
-    above = {
-        int(r["cluster_id"]): int(r["m"])
-        for r in keyed.where(F.col("_dkey") >= cut).groupBy("cluster_id").agg(
-            F.count(F.lit(1)).alias("m")).collect()
-    }
-    quota = {int(r["cluster_id"]): int(r["quota"] or 0) for r in stats}
-    return {
-        int(r["cluster_id"]): (thresholds[int(r["cluster_id"])]
-                               if int(r["cluster_id"]) in thresholds
-                               and above.get(int(r["cluster_id"]), 0) >= quota[int(r["cluster_id"])]
-                               else None)
-        for r in stats
-    }
-
-
-def removal_order(with_quota: DataFrame, d: int, first_cluster_by_feature: bool = False,
-                  small_rows: int = ranking.SMALL_ROWS) -> DataFrame:
-    """Add ``pos``: each row's place, from 1, in its cluster's removal order.
-
-    Rows that cannot be removed may get a null ``pos`` (they are beyond every
-    quota); for large inputs only the candidates near each cluster's far end
-    are sorted.  With ``first_cluster_by_feature`` cluster 1 is ordered as if
-    every distance were 0 (so by features only), reproducing results made
-    that way; other clusters always go by distance.
+    stats = keyed.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"), F.max("quota").alias("quota")).collect()
+    quota = {int(r["cluster_id"]): (int(r["n"]), int(r["quota"] or 0)) for r in stats}
+    shares = {}
+    for cid, (n, q) in quota.items():
+        margin = 0.01 * n + 100
+        shares[cid] = tuple(min(1.0, max(0.0, 1.0 - (q + m) / n)) for m in (margin, -margin))
+    probs = sorted({p for pair in shares.values() for p in pair})
+    if not probs:
+        return {}
+    found = {int(r["cluster_id"]): r["t"] for r in keyed.groupBy("cluster_id").agg(
+        F.percentile_approx("_dkey", probs, 10000).alias("t")).collect()}
+    edges = {cid: tuple(float(found[cid][probs.index(p)]) for p in pair) for cid, pair in shares.items()}
+    low, high = (_per_cluster({cid: pair[i] for cid, pair in edges.items()}) for i in (0, 1))
+    counts = {int(r["cluster_id"]): r for r in keyed.groupBy("cluster_id").agg(
+        F.count_if(F.col("_dkey") >= low).alias("from_low"), F.count_if(F.col("_dkey") > high).alias("above")).collect()}
+    bands = {}
+    for cid, (_, q) in quota.items():
+        from_low, above = int(counts[cid]["from_low"]), int(counts[cid]["above"])
+        safe = above <= q
+        bands[cid] = (edges[cid][0] if from_low >= q else float("-inf"),
+                      edges[cid][1] if safe else float("inf"), above if safe else 0)
+    return bands
+
+
+def _per_cluster(values: dict[int, float]) -> Column:
+    out = F.lit(None).cast("double")
+    for cid, value in values.items():
+        out = F.when(F.col("cluster_id") == cid, F.lit(float(value))).otherwise(out)
+    return out
+
+
+def _keyed(with_quota: DataFrame, d: int, first_cluster_by_feature: bool) -> tuple[DataFrame, list[Column]]:
+    """The points with the key that orders removal, and the whole order.
+
+    With ``first_cluster_by_feature`` cluster 1 is ordered by its features only,
+    reproducing results made that way.
     """
-    dist_key = F.col("dist")
+    key = F.col("dist")
     if first_cluster_by_feature:
-        dist_key = F.when(F.col("cluster_id") == 1, F.lit(0.0)).otherwise(F.col("dist"))
-    keyed = with_quota.withColumn("_dkey", dist_key).persist(StorageLevel.MEMORY_AND_DISK)
-    order = [F.desc("_dkey")] + [F.desc(F.col("features")[i]) for i in range(d)] + [F.asc("sample")]
-    if keyed.count() <= small_rows:
-        return ranking.number_rows(keyed, order, "pos", group_by=["cluster_id"], small_rows=small_rows).drop("_dkey")
-    thresholds = _candidate_thresholds(keyed)
-    cut = F.lit(float("-inf"))
-    for cid, t in thresholds.items():
-        if t is not None:
-            cut = F.when(F.col("cluster_id") == cid, F.lit(float(t))).otherwise(cut)
-    is_candidate = (F.col("_dkey") >= cut) & (F.col("quota") > 0)
-    ranked = ranking.number_rows(keyed.where(is_candidate), order, "pos", group_by=["cluster_id"],
-                                 small_rows=small_rows)
-    rest = keyed.where(~is_candidate).withColumn("pos", F.lit(None).cast("bigint"))
-    return ranked.unionByName(rest).drop("_dkey")
-
-
-def trim_outliers(with_quota: DataFrame, d: int, first_cluster_by_feature: bool = False,
-                  small_rows: int = ranking.SMALL_ROWS) -> DataFrame:
-    """The points that survive: position in the removal order beyond the quota."""
-    ordered = removal_order(with_quota, d, first_cluster_by_feature, small_rows)
-    return ordered.where(F.col("pos").isNull() | (F.col("pos") > F.col("quota"))).select(
-        "sample", "features", "cluster_id", "dist")
-
-
-def trimmed_cells(with_quota: DataFrame, d: int, first_cluster_by_feature: bool = False,
-                  small_rows: int = ranking.SMALL_ROWS) -> DataFrame:
-    """The removed points with their position in the removal order."""
-    ordered = removal_order(with_quota, d, first_cluster_by_feature, small_rows)
-    return ordered.where(F.col("pos") <= F.col("quota")).select(
-        "cluster_id", "pos", "sample", "features", "dist")
+        key = F.when(F.col("cluster_id") == 1, F.col("features")[0]).otherwise(key)
+    order = [F.desc("_dkey"), *(F.desc(F.col("features")[i]) for i in range(d)), F.asc("sample")]
+    return with_quota.withColumn("_dkey", key), order
+
+
+def trim_outliers(with_quota: DataFrame, d: int, first_cluster_by_feature: bool = False) -> DataFrame:
+    """The points that survive: position in the removal order beyond the quota.
+
+    Only points near a cluster's cut are sorted; nothing is cached.
+    """
+    keyed, order = _keyed(with_quota, d, first_cluster_by_feature)
+    bands = _bands(keyed)
+    low, high, above = (_per_cluster({cid: band[i] for cid, band in bands.items()}) for i in range(3))
+    columns = ["sample", "features", "cluster_id", "dist"]
+    near_cut = keyed.where((F.col("_dkey") >= low) & (F.col("_dkey") <= high))
+    ranked = ranking.number_rows(near_cut, order, "pos", group_by=["cluster_id"])
+    return keyed.where(F.col("_dkey") < low).select(*columns).unionByName(
+        ranked.where(F.col("pos") + above > F.col("quota")).select(*columns))
+
+
+def trimmed_cells(with_quota: DataFrame, d: int, first_cluster_by_feature: bool = False) -> DataFrame:
+    """The removed points with their position, from 1, in the removal order."""
+    keyed, order = _keyed(with_quota, d, first_cluster_by_feature)
+    low = _per_cluster({cid: band[0] for cid, band in _bands(keyed).items()})
+    ranked = ranking.number_rows(keyed.where((F.col("_dkey") >= low) & (F.col("quota") > 0)), order, "pos",
+                                 group_by=["cluster_id"])
+    return ranked.where(F.col("pos") <= F.col("quota")).select("cluster_id", "pos", "sample", "features", "dist")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from geocyte.operators import clustering as cl
 from geocyte.operators import cytometry as cy
 from geocyte.operators import trimming as tr
+from geocyte.operators.sketches import distinct_count_estimate
 from geocyte.session import state_path
+from geocyte.sources.files import input_digest
 from geocyte.sources.tables import DEFAULT_FEATURES, MARKERS, load
 
 # Centre sets and models the standard jobs use.
@@ -46,10 +48,16 @@ def _model(spark: SparkSession, folder: str, model_id: str) -> DataFrame:
 def _run(spark: SparkSession, folder: str, points: DataFrame, set_id: str, job: str,
          max_iter: int = cl.MAX_ITER, tol: float = cl.TOL) -> tuple[list[str], cl.KMeansRun]:
     markers, start = _start(spark, folder, set_id)
-    state = state_path(spark, job, folder, set_id, max_iter, tol)
+    state = _state(spark, folder, job, sorted(start.items()), markers, max_iter, tol)
     return markers, cl.kmeans(points, markers, start, max_iter, tol, state_dir=state)
 
 
+def _state(spark: SparkSession, folder: str, job: str, *parameters: object) -> str:
+    """Where a job saves its steps: a folder of its own for each content of the tables and each set of parameters."""
+    tables = input_digest(load(spark, folder, "measurements"), load(spark, folder, "cluster_models"))
+    return state_path(spark, job, folder, tables, *parameters)
+
+
 # --- intake and validation ---------------------------------------------------------
 
 def valid_measurements(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +87,7 @@ def sample_researchers(spark: SparkSession, folder: str) -> DataFrame:
 
 def measurement_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Measurement rows per (sample, status): header, short, scatter, range, no_experiment, credited."""
-    status = cy.measurement_status(load(spark, folder, "measurements"), _pairs(spark, folder))
-    return status.groupBy("sample", "status").agg(F.count(F.lit(1)).alias("n_rows"))
+    return cy.measurement_status(load(spark, folder, "measurements"), _pairs(spark, folder))
 
 
 # --- researcher totals -------------------------------------------------------------
@@ -224,7 +231,7 @@ def kmeans_random_start(spark: SparkSession, folder: str, k: int = 4, seed: int
     """K-means from k randomly drawn distinct cells."""
     valid = _valid(spark, folder)
     start = cl.sample_centres(valid, DEFAULT_FEATURES, k, seed)
-    state = state_path(spark, "kmeans_random_start", folder, k, seed)
+    state = _state(spark, folder, "kmeans_random_start", k, seed)
     run = cl.kmeans(valid, DEFAULT_FEATURES, start, state_dir=state)
     return cl.model_frame(spark, run, DEFAULT_FEATURES)
 
@@ -240,7 +247,7 @@ def kmeans_elbow(spark: SparkSession, folder: str, k_max: int = 10, seed: int =
     starts = {str(k): {cid: drawn[cid] for cid in range(1, k + 1)} for k in range(1, k_max + 1)}
     points = cl.prepare_points(valid, DEFAULT_FEATURES)
     try:
-        state = state_path(spark, "kmeans_elbow", folder, k_max, seed)
+        state = _state(spark, folder, "kmeans_elbow", k_max, seed)
         runs = cl.lloyd_many(points, len(DEFAULT_FEATURES), starts, state_dir=state)
         final = cl._assignment_stats(points, len(DEFAULT_FEATURES),
                                      {key: run.centres for key, run in runs.items()})
@@ -256,7 +263,7 @@ def kmeans_on_sample(spark: SparkSession, folder: str, fraction: float = 0.1,
     valid = _valid(spark, folder)
     markers, start = _start(spark, folder, STANDARD_SET)
     sampled = valid.sample(withReplacement=False, fraction=fraction, seed=seed)
-    state = state_path(spark, "kmeans_on_sample", folder, fraction, seed)
+    state = _state(spark, folder, "kmeans_on_sample", sorted(start.items()), fraction, seed)
     run = cl.kmeans(sampled, markers, start, state_dir=state)
     sizes = cl.assign(valid, markers, run.centres).groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n"))
@@ -270,7 +277,7 @@ def kmeans_per_sample(spark: SparkSession, folder: str) -> DataFrame:
     """K-means run separately on each sample's cells, all samples in shared scans."""
     from geocyte.operators.grouped_kmeans import kmeans_per_group
     markers, start = _start(spark, folder, STANDARD_SET)
-    state = state_path(spark, "kmeans_per_sample", folder, STANDARD_SET)
+    state = _state(spark, folder, "kmeans_per_sample", sorted(start.items()))
     return kmeans_per_group(_valid(spark, folder), "sample", markers, start, state_dir=state)
 
 
@@ -333,6 +340,34 @@ def kmeans_trimmed_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     return _trimmed_kmeans(spark, folder, as_coded=True)
 
 
+def kmeans_nd_trimmed(spark: SparkSession, folder: str, model_id: str = "mm5_k5", set_id: str = "s5_k5") -> DataFrame:
+    """Trim each cluster of a saved model on any markers, then re-cluster from a set of starting centres."""
+    model = spark.read.parquet(f"{folder}/marker_models.parquet").where(F.col("model_id") == model_id)
+    markers = list(model.first()["markers"])
+    survivors = tr.trim_outliers(tr.attach_trim_quota(_valid(spark, folder), markers, model), len(markers))
+    points = survivors.select(*[F.col("features")[i].alias(m) for i, m in enumerate(markers)])
+    _, start = _start(spark, folder, set_id)
+    state = _state(spark, folder, "kmeans_nd_trimmed", input_digest(model), sorted(start.items()))
+    return cl.model_frame(spark, cl.kmeans(points, markers, start, state_dir=state))
+
+
+def kmeans_nd_random_start(spark: SparkSession, folder: str, k: int = 5, seed: int = SEED,
+                           markers: tuple[str, ...] = ("ly6c", "cd11b", "sca1", "cd48", "b220")) -> DataFrame:
+    """K-means on any markers from k distinct cells drawn with a seed: start, final mean and size per cluster."""
+    valid = _valid(spark, folder)
+    start = cl.sample_centres(valid, markers, k, seed)
+    run = cl.kmeans(valid, markers, start, state_dir=_state(spark, folder, "kmeans_nd_random_start", k, seed, markers))
+    return spark.createDataFrame([(c, run.sizes.get(c, 0), start[c], run.centres[c]) for c in sorted(start)],
+                                 "cluster_id int, n bigint, start array<double>, centre array<double>")
+
+
+def cluster_model_text_nd(spark: SparkSession, folder: str) -> DataFrame:
+    """The k-means model on all markers as 'id TAB n TAB coordinates' lines in id order."""
+    line = F.concat_ws("\t", F.col("cluster_id").cast("string"), F.col("n").cast("string"), F.col("centre").cast("array<string>"))
+    by_id = Window.orderBy("cluster_id")  # k rows
+    return kmeans_nd(spark, folder).select(F.row_number().over(by_id).cast("bigint").alias("seq"), line.alias("line"))
+
+
 # --- estimates ------------------------------------------------------------------------
 
 def approx_cluster_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,7 +384,6 @@ def approx_cluster_distance_quantiles(spark: SparkSession, folder: str) -> DataF
 
 def approx_cells_per_sample_distinct_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per sample, valid cells and an estimate of their distinct 14-marker vectors."""
-    from geocyte.operators.sketches import distinct_count_estimate
     valid = _valid(spark, folder)
     counts = valid.groupBy("sample").agg(F.count(F.lit(1)).alias("n"))
     est = distinct_count_estimate(valid, "sample", F.struct(*MARKERS))

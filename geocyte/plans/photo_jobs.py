@@ -2,12 +2,13 @@
 
 Each job reads ``places`` and ``photos`` from the folder, builds the place
 dimension once, and returns its result lazily; writing it out is up to the
-caller (see ``geocyte.sources.text_sinks``).
+caller (see ``geocyte.plans.runs``).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from geocyte.operators import photos as ph
 from geocyte.operators import places as pl
 from geocyte.operators import ranking
 from geocyte.operators.joins import join_dimension
+from geocyte.operators.sketches import distinct_count_estimate, frequent_keys
+from geocyte.session import state_root
 from geocyte.sources.tables import load
 
 
@@ -24,8 +27,7 @@ def _dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tag_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    dim = ph.locality_dimension(_dimension(spark, folder))
-    return dim.persist(StorageLevel.MEMORY_AND_DISK)
+    return ph.locality_dimension(_dimension(spark, folder))
 
 
 def _joined(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +56,12 @@ def place_locality_names(spark: SparkSession, folder: str) -> DataFrame:
     return pl.place_locality_names(load(spark, folder, "places"))
 
 
+def place_names_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The locality names as 'place_id TAB locality' lines (written by ``runs.run_place_names``)."""
+    return place_locality_names(spark, folder).select(
+        F.concat("place_id", F.lit("\t"), F.coalesce("locality", F.lit(""))).alias("line"))
+
+
 def clean_places(spark: SparkSession, folder: str) -> DataFrame:
     """The de-duplicated place dimension (rejects: ``place_rejects``)."""
     return _dimension(spark, folder)
@@ -110,8 +118,22 @@ def top_localities_with_tags(spark: SparkSession, folder: str, n: int = ph.TOP_L
 
 def photo_reports(spark: SparkSession, folder: str, n: int = ph.TOP_LOCALITIES,
                   k: int = ph.TOP_TAGS) -> DataFrame:
-    """All three photo reports from one dimension; returns the tag report."""
-    return ph.photo_reports(load(spark, folder, "photos"), _tag_dimension(spark, folder), n, k).report
+    """Write all three photo reports to a new folder, from one dimension; returns the tag report."""
+    return _written_reports(spark, folder, n, k).report
+
+
+def photo_reports_counts(spark: SparkSession, folder: str, n: int = ph.TOP_LOCALITIES) -> DataFrame:
+    """The locality counts and top list that the report run writes beside its tag report."""
+    reports = _written_reports(spark, folder, n, ph.TOP_TAGS)
+    columns = ["output", "rank", "locality_key", "locality", "n_photos"]
+    counts = reports.counts.withColumn("output", F.lit("counts")).withColumn("rank", F.lit(None).cast("int"))
+    return counts.select(*columns).unionByName(reports.top.withColumn("output", F.lit("top")).select(*columns))
+
+
+def _written_reports(spark: SparkSession, folder: str, n: int, k: int) -> ph.PhotoReports:
+    from geocyte.plans.runs import run_photo_reports
+    out = f"{state_root(spark)}/photo_reports/{uuid.uuid4().hex}"
+    return run_photo_reports(spark, load(spark, folder, "places"), load(spark, folder, "photos"), out, n, k)
 
 
 def photo_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,6 +231,21 @@ def localities_sharing_name(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def distinctive_tags(spark: SparkSession, folder: str, k: int = ph.TOP_TAGS) -> DataFrame:
+    """The k tags most typical of each locality: n * ln(n * all / (locality's tags * tag everywhere)), above 0."""
+    state_root(spark)
+    counts = ph.locality_tag_counts(clean_photo_tags(spark, folder)).checkpoint(eager=True)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    per_locality = counts.groupBy("locality_key").agg(F.sum("n").alias("l"))
+    per_tag = counts.groupBy("tag").agg(F.sum("n").alias("g"))
+    score = F.round(F.col("n") * F.log(F.col("n").cast("double") * total / (F.col("l").cast("double") * F.col("g"))), 6)
+    scored = (join_dimension(join_dimension(counts, per_locality, "locality_key"), per_tag, "tag")
+              .withColumn("score", score).where("score > 0"))
+    order = Window.partitionBy("locality_key").orderBy(F.desc("score"), F.asc("tag"))
+    return scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
+        "locality_key", "rank", "tag", "n", "score")
+
+
 # --- text exports ----------------------------------------------------------------
 
 def locality_counts_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,25 +281,28 @@ def approx_top_localities(spark: SparkSession, folder: str, n: int = ph.TOP_LOCA
 
     Counts are over-estimates by less than eps times the number of counted rows.
     """
-    from geocyte.operators.sketches import frequent_keys
     joined = _joined(spark, folder).where(F.col("accuracy").isNotNull()).select("locality_key")
-    est = frequent_keys(joined, ["locality_key"], eps).withColumnRenamed("n_est", "n_photos_est")
+    est = frequent_keys(joined, "locality_key", eps).withColumnRenamed("n_est", "n_photos_est")
     ranked = ranking.top_n_ranked(est, [F.desc("n_photos_est"), F.asc("locality_key")], n)
     return ranked.select("rank", "locality_key", "n_photos_est")
 
 
 def approx_locality_tag_counts(spark: SparkSession, folder: str, eps: float = 0.0005) -> DataFrame:
     """Frequent (locality, cleaned tag) pairs with counts over-estimated by less than eps * total."""
-    from geocyte.operators.sketches import frequent_keys
     tags = clean_photo_tags(spark, folder).select("locality_key", F.explode("tag_list").alias("tag"))
-    return frequent_keys(tags, ["locality_key", "tag"], eps)
+    # The sketch takes single values: a pair travels as the key's length, the key and the tag.
+    pair = F.concat(F.length("locality_key"), F.lit(":"), "locality_key", "tag")
+    size = F.substring_index("pair", ":", 1)
+    start = F.length(size) + 2
+    return frequent_keys(tags.select(pair.alias("pair")), "pair", eps).select(
+        F.substring(F.col("pair"), start, size.cast("int")).alias("locality_key"),
+        F.substring(F.col("pair"), start + size.cast("int"), F.length("pair")).alias("tag"), "n_est")
 
 
-def approx_distinct_tags_per_locality(spark: SparkSession, folder: str, rsd: float = 0.015) -> DataFrame:
-    """Estimated number of distinct cleaned tags per locality (sketch, exact when small)."""
-    from geocyte.operators.sketches import distinct_count_estimate
+def approx_distinct_tags_per_locality(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct cleaned tags per locality."""
     tags = clean_photo_tags(spark, folder).select("locality_key", F.explode("tag_list").alias("tag"))
-    return distinct_count_estimate(tags, "locality_key", F.col("tag"), rsd)
+    return distinct_count_estimate(tags, "locality_key", F.col("tag"))
 
 
 # --- incremental counts ---------------------------------------------------------------

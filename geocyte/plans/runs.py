@@ -20,7 +20,8 @@ from geocyte.operators import places as pl
 from geocyte.operators import ranking
 from geocyte.operators import trimming as tr
 from geocyte.plans import cytometry_jobs, photo_jobs
-from geocyte.session import state_path
+from geocyte.session import state_path, state_root
+from geocyte.sources.files import input_digest
 from geocyte.sources import text as tio
 from geocyte.sources.tables import DEFAULT_FEATURES, load
 
@@ -42,18 +43,19 @@ def _report_lines(report: DataFrame) -> DataFrame:
 
 
 def run_photo_reports(spark: SparkSession, places: DataFrame, photos: DataFrame, out: str,
-                      n: int = ph.TOP_LOCALITIES, k: int = ph.TOP_TAGS) -> None:
-    """Write locality counts, the top-n list and the tag report from one place dimension.
+                      n: int = ph.TOP_LOCALITIES, k: int = ph.TOP_TAGS) -> ph.PhotoReports:
+    """Write locality counts, the top-n list and the tag report from one place dimension; return them.
 
     ``places`` and ``photos`` come from Parquet (``tables.load``) or text
     (``text.read_places``, ``text.read_photos`` with several folders).
     """
-    dim = ph.locality_dimension(pl.valid_places(places)).cache()
+    state_root(spark)
+    dim = ph.locality_dimension(pl.valid_places(places)).checkpoint(eager=True)
     reports = ph.photo_reports(photos, dim, n, k)
     tio.write_lines(_counts_lines(reports.counts), f"{out}/locality_counts")
     tio.write_lines(_rank_lines(reports.top), f"{out}/top_localities")
     tio.write_lines(_report_lines(reports.report), f"{out}/tag_report")
-    dim.unpersist()
+    return reports
 
 
 def run_top_localities_from_counts(spark: SparkSession, counts_paths: Sequence[str] | str, out: str,
@@ -80,6 +82,12 @@ def run_clean_places(spark: SparkSession, places: DataFrame, out: str) -> dict[s
     return {"input": places.count(), "kept": written, "rejected": rejected}
 
 
+def run_place_names(spark: SparkSession, places: DataFrame, out: str) -> None:
+    """Write 'place_id TAB locality' lines for every locality and neighbourhood row; the folder is replaced."""
+    names = pl.place_locality_names(places)
+    names.select(F.concat("place_id", F.lit("\t"), F.coalesce("locality", F.lit("")))).write.mode("overwrite").text(out)
+
+
 def run_photo_intake(spark: SparkSession, photos: DataFrame, out: str) -> None:
     """Write typed photo rows with a place id, and the rows without one to a reject folder."""
     typed = photos.select(
@@ -130,24 +138,31 @@ def run_kmeans(spark: SparkSession, measurements: DataFrame, start: cl.Centres,
                out: str, max_iter: int = cl.MAX_ITER, tol: float = cl.TOL, state_dir: str | None = None) -> None:
     """Cluster valid cells and write the model lines; steps are saved under ``state_dir``."""
     valid = cy.valid_measurements(measurements)
-    state = state_dir or state_path(spark, "run_kmeans", out, valid.semanticHash(), tuple(markers),
+    state = state_dir or state_path(spark, "run_kmeans", out, input_digest(measurements), sorted(start.items()), tuple(markers),
                                     max_iter, tol)
     _write_model(spark, cl.kmeans(valid, markers, start, max_iter, tol, state_dir=state), out)
 
 
+def run_kmeans_random_start(spark: SparkSession, measurements: DataFrame, k: int, markers: Sequence[str], out: str,
+                            seed: int = 0, max_iter: int = cl.MAX_ITER, tol: float = cl.TOL) -> None:
+    """Cluster valid cells from k distinct cells drawn with a seed, and write the model lines."""
+    start = cl.sample_centres(cy.valid_measurements(measurements), markers, k, seed)
+    run_kmeans(spark, measurements, start, markers, out, max_iter, tol)
+
+
 def run_kmeans_trimmed(spark: SparkSession, measurements: DataFrame, model_paths: Sequence[str] | str,
                        start: cl.Centres, out: str, fraction: float = tr.TRIM_FRACTION,
                        first_cluster_by_feature: bool = False, max_iter: int = cl.MAX_ITER,
-                       tol: float = cl.TOL) -> None:
+                       tol: float = cl.TOL, markers: Sequence[str] = DEFAULT_FEATURES) -> None:
     """Read a saved model folder, trim its clusters, re-cluster the rest and write the new model."""
     model = tio.read_cluster_model(spark, model_paths)
     valid = cy.valid_measurements(measurements)
-    quota = tr.attach_trim_quota(valid, DEFAULT_FEATURES, model, fraction)
-    kept = tr.trim_outliers(quota, len(DEFAULT_FEATURES), first_cluster_by_feature)
-    points = kept.select(*[F.col("features")[i].alias(m) for i, m in enumerate(DEFAULT_FEATURES)])
-    state = state_path(spark, "run_kmeans_trimmed", out, valid.semanticHash(), model.semanticHash(),
-                       fraction, first_cluster_by_feature, max_iter, tol)
-    _write_model(spark, cl.kmeans(points, DEFAULT_FEATURES, start, max_iter, tol, state_dir=state), out)
+    quota = tr.attach_trim_quota(valid, markers, model, fraction)
+    kept = tr.trim_outliers(quota, len(markers), first_cluster_by_feature)
+    points = kept.select(*[F.col("features")[i].alias(m) for i, m in enumerate(markers)])
+    state = state_path(spark, "run_kmeans_trimmed", out, input_digest(measurements), input_digest(model), sorted(start.items()),
+                       tuple(markers), fraction, first_cluster_by_feature, max_iter, tol)
+    _write_model(spark, cl.kmeans(points, markers, start, max_iter, tol, state_dir=state), out)
 
 
 def standard_start(spark: SparkSession, folder: str, set_id: str = cytometry_jobs.STANDARD_SET):

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -19,17 +18,8 @@ _STATE_ROOT_KEY = "spark.checkpoint.dir"
 _local_roots: dict[str, str] = {}
 
 
-def _code_version() -> str:
-    """A digest of this package's source: state written by other code is never resumed."""
-    digest = hashlib.sha1()
-    package = Path(__file__).resolve().parent
-    for path in sorted(package.rglob("*.py")):
-        digest.update(path.relative_to(package).as_posix().encode("utf-8"))
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-STATE_VERSION = _code_version()
+# Change this when the layout of saved state changes; state of another layout is not read.
+STATE_FORMAT = 2
 
 
 def get_spark(master: str | None = None, app_name: str = "geocyte",
@@ -80,5 +70,5 @@ def state_path(spark: SparkSession, job: str, *identity: object) -> str:
     so a restarted run finds what the stopped one saved.
     """
     digest = hashlib.sha1(
-        "\x1f".join(repr(p) for p in (STATE_VERSION, *identity)).encode("utf-8")).hexdigest()[:16]
+        "\x1f".join(repr(p) for p in (STATE_FORMAT, *identity)).encode("utf-8")).hexdigest()[:16]
     return f"{state_root(spark)}/{job}/{digest}"

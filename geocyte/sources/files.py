@@ -6,7 +6,10 @@ written by the driver, through the same Hadoop file system Spark uses.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -15,9 +18,36 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+def input_digest(*tables: DataFrame) -> str:
+    """A digest of the files that tables are read from: paths, sizes and modification times.
+
+    It changes when a file does.  A table that is not read from files gets a new
+    digest each time, since nothing shows whether it is the same.
+    """
+    digest = hashlib.sha1()
+    for table in tables:
+        spark, names = table.sparkSession, set(table.inputFiles())
+        if not names:
+            return uuid.uuid4().hex
+        for folder in sorted({name.rpartition("/")[0] for name in names}):
+            fs, path = _fs(spark, folder)
+            for status in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
+                digest.update(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
+def open_attempt(spark: SparkSession, state_dir: str) -> str:
+    """The folder of the run to go on with: the last one if it was stopped, else a new one."""
+    numbers = [int(name[8:]) for name in list_names(spark, state_dir) if name.startswith("attempt-")]
+    last = max(numbers, default=1)
+    if "finished" in list_names(spark, f"{state_dir}/attempt-{last}"):
+        last += 1
+    return f"{state_dir}/attempt-{last}"
+
+
+def close_attempt(spark: SparkSession, attempt: str) -> None:
+    """Mark a run as finished; the next one starts afresh."""
+    write_text(spark, f"{attempt}/finished", "")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -30,11 +30,17 @@ def _fields(spark: SparkSession, paths: Sequence[str] | str, delimiter: str) ->
     return lines.select(text.split_no_trailing(F.col("value"), delimiter).alias("f"))
 
 
-def _typed(fields: DataFrame, schema: T.StructType) -> DataFrame:
+def _typed(fields: DataFrame, schema: T.StructType, unreadable: dict[str, float] | None = None) -> DataFrame:
+    """Cast fields by position.  ``unreadable`` gives what stands for text that is no number in a full line,
+    where null would mean that the field was missing."""
     cols = []
     for i, field in enumerate(schema.fields):
         raw = F.get(F.col("f"), i)
-        cols.append((raw if field.dataType == T.StringType() else raw.try_cast(field.dataType)).alias(field.name))
+        if field.dataType != T.StringType():
+            raw = raw.try_cast(field.dataType)
+            if field.name in (unreadable or {}):
+                raw = F.when(F.size("f") == len(schema.fields), F.coalesce(raw, F.lit(unreadable[field.name]).cast(field.dataType)))
+        cols.append(raw.alias(field.name))
     return fields.select(*cols)
 
 
@@ -44,18 +50,23 @@ def read_places(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
 
 
 def read_photos(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """Tab-separated photo export lines (any number of inputs) as the ``photos`` table."""
-    return _typed(_fields(spark, paths, "\t"), tables.PHOTOS)
+    """Tab-separated photo export lines (any number of inputs) as the ``photos`` table.
+
+    A line of six fields is complete; an accuracy that is no integer reads as -1.
+    """
+    return _typed(_fields(spark, paths, "\t"), tables.PHOTOS, {"accuracy": -1})
 
 
 def read_measurements(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Comma-separated cell export lines as the ``measurements`` table.
 
     Rows with more than the 17 expected fields are not cells and are dropped;
-    scatter values stay text, so the operators decide what an integer is.
+    scatter values stay text, so the operators decide what an integer is.  A row
+    of 17 fields is complete; a marker that is no number reads as NaN, and
+    clustering on that marker fails.
     """
     fields = _fields(spark, paths, ",").where(F.size("f") <= len(tables.MEASUREMENTS.fields))
-    return _typed(fields, tables.MEASUREMENTS)
+    return _typed(fields, tables.MEASUREMENTS, dict.fromkeys(tables.MARKERS, float("nan")))
 
 
 def read_experiments(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:

@@ -41,9 +41,8 @@ def test_cytometry_job_matches_sql(spark, any_duck, any_folder, name):
 
 
 @pytest.mark.parametrize("name", ["trimmed_cells", "trim_outliers"])
-def test_trimming_at_larger_scale_on_both_paths(spark, name):
-    # sf0.1 trims part of each cluster; forcing the large-input path checks the
-    # candidate filter and the distributed numbering against the same SQL.
+def test_trimming_at_larger_scale(spark, name):
+    # Here each cluster is trimmed in part, so the cut itself is checked.
     import duckdb
 
     from geocyte.operators import trimming as tr
@@ -56,5 +55,5 @@ def test_trimming_at_larger_scale_on_both_paths(spark, name):
     quota = cj.attach_trim_quota(spark, folder)
     job = tr.trimmed_cells if name == "trimmed_cells" else tr.trim_outliers
     sql = cs.TRIMMED_CELLS_SQL if name == "trimmed_cells" else cs.TRIM_OUTLIERS_SQL
-    ok, detail = rows_equal(job(quota, 3, small_rows=0), con, sql)
+    ok, detail = rows_equal(job(quota, 3), con, sql)
     assert ok, detail

@@ -77,7 +77,7 @@ def test_frequent_keys_on_skewed_rows(spark):
     # One key holds a third of the rows; the rest are spread thin.
     rows = [("hot",)] * 3000 + [(f"k{i % 1500}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "key string").repartition(7)
-    got = {r["key"]: r["n_est"] for r in frequent_keys(df, ["key"], 0.01).collect()}
+    got = {r["key"]: r["n_est"] for r in frequent_keys(df, "key", 0.01).collect()}
     assert 3000 <= got["hot"] <= 3000 + 0.01 * len(rows)
     for key, est in got.items():
         true = 3000 if key == "hot" else 4

@@ -323,7 +323,7 @@ def test_photo_intake_tag_counts(spark, photo_inputs):
 
 
 @pytest.mark.parametrize("as_coded", [False, True])
-def test_trimming_candidates_path_equals_full_ranking(spark, as_coded):
+def test_trimming_equals_full_ranking(spark, as_coded):
     import random
     rng = random.Random(3)
     # Cluster 1 (near 0) holds most points; distances repeat so ties occur.
@@ -333,17 +333,19 @@ def test_trimming_candidates_path_equals_full_ranking(spark, as_coded):
                                   "cluster_id int, n bigint, centre array<double>")
     quota = tr.attach_trim_quota(points, ["ly6c", "cd11b", "sca1"], model)
 
-    def removed(small_rows):
-        rows = tr.trimmed_cells(quota, 3, as_coded, small_rows=small_rows).collect()
-        return sorted((r["cluster_id"], r["pos"], r["features"][0], r["dist"]) for r in rows)
-
-    def kept(small_rows):
-        rows = tr.trim_outliers(quota, 3, as_coded, small_rows=small_rows).collect()
-        return sorted((r["cluster_id"], r["features"][0]) for r in rows)
-
-    assert removed(0) == removed(10**9)
-    assert kept(0) == kept(10**9)
-    assert len(removed(0)) == 200 + 7
+    key = (lambda r: (-r["features"][0],)) if as_coded else (lambda r: (-r["dist"], -r["features"][0]))
+    rows = quota.collect()
+    want_removed, want_kept = [], []
+    for cid in {r["cluster_id"] for r in rows}:
+        own = sorted((r for r in rows if r["cluster_id"] == cid),
+                     key=key if cid == 1 else lambda r: (-r["dist"], -r["features"][0]))
+        want_removed += [(cid, i + 1, r["features"][0], r["dist"]) for i, r in enumerate(own[: own[0]["quota"]])]
+        want_kept += [(cid, r["features"][0]) for r in own[own[0]["quota"]:]]
+    removed = tr.trimmed_cells(quota, 3, as_coded).collect()
+    kept = tr.trim_outliers(quota, 3, as_coded).collect()
+    assert sorted((r["cluster_id"], r["pos"], r["features"][0], r["dist"]) for r in removed) == sorted(want_removed)
+    assert sorted((r["cluster_id"], r["features"][0]) for r in kept) == sorted(want_kept)
+    assert len(removed) == 200 + 7
 
 
 def test_shard_bounds_and_marker_indices(spark):

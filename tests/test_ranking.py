@@ -27,7 +27,7 @@ def test_number_rows_matches_window(spark):
             for _ in range(20000)]
     df = spark.createDataFrame(rows, "g int, v int, s string").repartition(9)
     order = [F.desc("v"), F.asc("s")]
-    got = number_rows(df, order, "pos", group_by=["g"], small_rows=0)
+    got = number_rows(df, order, "pos", group_by=["g"])
     # With ties on (v, s) any order among equal rows is right: compare the
     # multiset of (g, pos, v, s) as sorted keys per position.
     expected = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
@@ -38,7 +38,7 @@ def test_number_rows_matches_window(spark):
 
 def test_global_numbering_is_contiguous(spark):
     df = spark.createDataFrame([(i % 97, i) for i in range(3000)], "a int, b int").repartition(5)
-    got = number_rows(df, [F.asc("a"), F.asc("b")], "rank", small_rows=0).collect()
+    got = number_rows(df, [F.asc("a"), F.asc("b")], "rank").collect()
     assert sorted(r["rank"] for r in got) == list(range(1, 3001))
     by_rank = sorted(got, key=lambda r: r["rank"])
     assert [(r["a"], r["b"]) for r in by_rank] == sorted((r["a"], r["b"]) for r in got)
