@@ -17,11 +17,14 @@ def test_locality_counts_plan(spark, folder):
     assert "ReadSchema: struct<place_id:string,accuracy:int>" in plan
 
 
-def test_tag_report_scans_photos_once_more_after_the_top_list(spark, folder):
-    # The top list is worked out first and kept; only the tag counts read the photos again.
-    plan = pj.top_localities_with_tags(spark, folder)._jdf.queryExecution().executedPlan().toString()
+def test_tag_report_limits_each_task(spark, folder):
+    plan = plan_of(photo_jobs.top_localities_with_tags(spark, folder))
+    assert "WindowGroupLimit" in plan
+    assert "EvalPython" not in plan
+    # The top list is worked out first and kept, so only the tag counts read the photos here.
     assert plan.count("photos.parquet") == 1
 
+
 def test_cell_jobs_stay_in_the_jvm(spark, folder):
     for job in (cytometry_jobs.assign_clusters, cytometry_jobs.rank_researchers,
                 cytometry_jobs.classify_cells, cytometry_jobs.measurement_rejects):
