@@ -69,17 +69,14 @@ def place_stop_words(place_name: Column) -> Column:
     """Words of a place's own name that must not count as tags of its photos.
 
     Each comma part of the name, trimmed and with inner spaces removed (empty
-    parts dropped), followed by the lower-case initials of the last part, the
+    parts dropped), followed by the lower-case initials of the last one left, the
     country ('United Velmora' gives 'uv').
     """
-    parts = F.split(F.coalesce(place_name, F.lit("")), ",", -1)
-    squeezed = F.filter(
-        F.transform(parts, lambda p: F.replace(trim_controls(p), F.lit(" "), F.lit(""))),
-        lambda p: p != "")
-    country_words = F.filter(
-        F.split(trim_controls(F.element_at(parts, -1)), " ", -1), lambda w: w != "")
+    parts = F.filter(F.transform(F.split(F.coalesce(place_name, F.lit("")), ",", -1), trim_controls), lambda p: p != "")
+    squeezed = F.transform(parts, lambda p: F.replace(p, F.lit(" "), F.lit("")))
+    country_words = F.filter(F.split(F.get(parts, F.size(parts) - 1), " ", -1), lambda w: w != "")
     initials = F.lower(F.array_join(F.transform(country_words, lambda w: F.substring(w, 1, 1)), ""))
-    return F.when(initials == "", squeezed).otherwise(F.array_append(squeezed, initials))
+    return F.when(F.size(parts) == 0, squeezed).otherwise(F.array_append(squeezed, initials))
 
 
 def clean_tags(tags: Column, lower_stop_words: Column) -> Column:

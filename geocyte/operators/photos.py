@@ -78,6 +78,31 @@ def locality_tag_counts(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def locality_moves(photos: DataFrame, dim: DataFrame) -> DataFrame:
+    """Moves between localities: (from_key, to_key, n_moves, n_owners).
+
+    An owner's placed photos are ordered by the time taken; rows without an
+    owner or a real time are left out.  Each owner's days are ordered on their
+    own and then linked by their first and last photo, so a busy owner is
+    spread over many tasks.
+    """
+    taken = F.substring("date_taken", 1, 19)
+    is_time = taken.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z") & taken.try_cast("timestamp_ntz").isNotNull()
+    facts = photos.where(F.col("place_id").isNotNull() & F.col("owner").isNotNull() & is_time).select(
+        "owner", "place_id", "photo_id", taken.alias("taken"))
+    placed = join_dimension(facts, dim.select("place_id", "locality_key"), "place_id").select(
+        "owner", F.substring("taken", 1, 10).alias("day"), F.struct("taken", "photo_id", "locality_key").alias("at"))
+
+    in_day = Window.partitionBy("owner", "day").orderBy("at")
+    within = placed.select("owner", F.lag("at.locality_key").over(in_day).alias("from_key"), F.col("at.locality_key").alias("to_key"))
+    days = placed.groupBy("owner", "day").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    by_day = Window.partitionBy("owner").orderBy("day")
+    between = days.select("owner", F.lag("last.locality_key").over(by_day).alias("from_key"), F.col("first.locality_key").alias("to_key"))
+    return (within.unionByName(between).where("from_key != to_key")
+            .groupBy("from_key", "to_key", "owner").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("from_key", "to_key").agg(F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_owners")))
+
+
 def top_tags_per_locality(tag_counts: DataFrame, k: int = TOP_TAGS) -> DataFrame:
     """The k commonest tags of every locality, by count then tag, ranked from 1.
 

@@ -7,6 +7,8 @@ Inputs are ``measurements`` and ``experiments`` (raw rows), ``start_centres``
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from geocyte.operators import clustering as cl
 from geocyte.operators import cytometry as cy
 from geocyte.operators import trimming as tr
 from geocyte.operators.sketches import distinct_count_estimate
-from geocyte.session import state_path
+from geocyte.session import state_path, state_root
 from geocyte.sources.files import input_digest
 from geocyte.sources.tables import DEFAULT_FEATURES, MARKERS, load
+from geocyte.sources.text import read_measurements, write_lines
 
 # Centre sets and models the standard jobs use.
 STANDARD_SET = "s3_k4"         # k = 4 on ly6c, cd11b, sca1
@@ -24,6 +27,7 @@ TWIN_SET = "s3_k4_twin"        # k = 4 with two identical centres
 TRACE_SET = "s3_k6"            # k = 6 on ly6c, cd11b, sca1
 ALL_MARKERS_SET = "s14_k6"     # k = 6 on all 14 markers
 TRIM_MODEL = "m_k4"
+RECLUSTER_MODEL = "mm3_k4"     # of marker_models
 LABEL_MODEL = "m_k8"
 SMALL_MODEL = "m_small"
 SEED = 42
@@ -321,34 +325,61 @@ def trimmed_cells(spark: SparkSession, folder: str) -> DataFrame:
     return tr.trimmed_cells(attach_trim_quota(spark, folder), len(DEFAULT_FEATURES))
 
 
-def _trimmed_kmeans(spark: SparkSession, folder: str, as_coded: bool) -> DataFrame:
-    survivors = tr.trim_outliers(attach_trim_quota(spark, folder), len(DEFAULT_FEATURES),
-                                 first_cluster_by_feature=as_coded)
-    points = survivors.select(*[F.col("features")[i].alias(m) for i, m in enumerate(DEFAULT_FEATURES)])
-    job = "kmeans_trimmed_as_coded" if as_coded else "kmeans_trimmed"
-    markers, run = _run(spark, folder, points, STANDARD_SET, job)
-    return cl.model_frame(spark, run, markers)
+def _trimmed_kmeans(spark: SparkSession, folder: str, job: str, model_id: str, set_id: str,
+                    as_coded: bool = False) -> tuple[list[str], cl.KMeansRun]:
+    """Trim each cluster of a saved model on the model's own markers, then re-cluster from a set of centres."""
+    model = spark.read.parquet(f"{folder}/marker_models.parquet").where(F.col("model_id") == model_id)
+    markers = list(model.first()["markers"])
+    quota = tr.attach_trim_quota(_valid(spark, folder), markers, model)
+    points = _as_points(tr.trim_outliers(quota, len(markers), first_cluster_by_feature=as_coded), markers)
+    _, start = _start(spark, folder, set_id)
+    state = _state(spark, folder, job, input_digest(model), sorted(start.items()))
+    return markers, cl.kmeans(points, markers, start, state_dir=state)
+
+
+def _as_points(trimmed: DataFrame, markers: list[str]) -> DataFrame:
+    return trimmed.select("cluster_id", *[F.col("features")[i].alias(m) for i, m in enumerate(markers)])
 
 
 def kmeans_trimmed(spark: SparkSession, folder: str) -> DataFrame:
     """Trim each saved cluster's farthest tenth, then re-cluster from the standard centres."""
-    return _trimmed_kmeans(spark, folder, as_coded=False)
+    markers, run = _trimmed_kmeans(spark, folder, "kmeans_trimmed", RECLUSTER_MODEL, STANDARD_SET)
+    return cl.model_frame(spark, run, markers)
 
 
 def kmeans_trimmed_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     """As kmeans_trimmed, but cluster 1 loses its highest-Ly6C cells instead."""
-    return _trimmed_kmeans(spark, folder, as_coded=True)
+    markers, run = _trimmed_kmeans(spark, folder, "kmeans_trimmed_as_coded", RECLUSTER_MODEL, STANDARD_SET, as_coded=True)
+    return cl.model_frame(spark, run, markers)
 
 
 def kmeans_nd_trimmed(spark: SparkSession, folder: str, model_id: str = "mm5_k5", set_id: str = "s5_k5") -> DataFrame:
     """Trim each cluster of a saved model on any markers, then re-cluster from a set of starting centres."""
-    model = spark.read.parquet(f"{folder}/marker_models.parquet").where(F.col("model_id") == model_id)
-    markers = list(model.first()["markers"])
-    survivors = tr.trim_outliers(tr.attach_trim_quota(_valid(spark, folder), markers, model), len(markers))
-    points = survivors.select(*[F.col("features")[i].alias(m) for i, m in enumerate(markers)])
-    _, start = _start(spark, folder, set_id)
-    state = _state(spark, folder, "kmeans_nd_trimmed", input_digest(model), sorted(start.items()))
-    return cl.model_frame(spark, cl.kmeans(points, markers, start, state_dir=state))
+    return cl.model_frame(spark, _trimmed_kmeans(spark, folder, "kmeans_nd_trimmed", model_id, set_id)[1])
+
+
+def recluster_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster, trim and re-cluster all cells, and count the cells that went from each old cluster to each new one.
+
+    Trimmed cells have no new cluster.  Both models are written as text lines to a new folder.
+    """
+    out = f"{state_root(spark)}/recluster_report/{uuid.uuid4().hex}"
+    valid = _valid(spark, folder)
+    markers, run = _run(spark, folder, valid, STANDARD_SET, "kmeans")
+    first = cl.model_frame(spark, run)
+    write_lines(_model_lines(first), f"{out}/first_model")
+
+    quota = tr.attach_trim_quota(valid, markers, first)
+    kept = _as_points(tr.trim_outliers(quota, len(markers)), markers).withColumnRenamed("cluster_id", "old_id")
+    _, rerun = _run(spark, folder, kept, TWIN_SET, "recluster_report")
+    second = cl.model_frame(spark, rerun)
+    write_lines(_model_lines(second), f"{out}/second_model")
+
+    moved = cl.assign(kept, markers, cl.collect_centres(second)).groupBy(
+        "old_id", F.col("cluster_id").alias("new_id")).agg(F.count(F.lit(1)).alias("n_cells"))
+    trimmed = quota.groupBy(F.col("cluster_id").alias("old_id")).agg(
+        F.least(F.count(F.lit(1)), F.max("quota")).alias("n_cells")).where("n_cells > 0")
+    return moved.unionByName(trimmed.select("old_id", F.lit(None).cast("int").alias("new_id"), "n_cells"))
 
 
 def kmeans_nd_random_start(spark: SparkSession, folder: str, k: int = 5, seed: int = SEED,
@@ -361,11 +392,45 @@ def kmeans_nd_random_start(spark: SparkSession, folder: str, k: int = 5, seed: i
                                  "cluster_id int, n bigint, start array<double>, centre array<double>")
 
 
-def cluster_model_text_nd(spark: SparkSession, folder: str) -> DataFrame:
-    """The k-means model on all markers as 'id TAB n TAB coordinates' lines in id order."""
+def _model_lines(model: DataFrame) -> DataFrame:
     line = F.concat_ws("\t", F.col("cluster_id").cast("string"), F.col("n").cast("string"), F.col("centre").cast("array<string>"))
     by_id = Window.orderBy("cluster_id")  # k rows
-    return kmeans_nd(spark, folder).select(F.row_number().over(by_id).cast("bigint").alias("seq"), line.alias("line"))
+    return model.select(F.row_number().over(by_id).cast("bigint").alias("seq"), line.alias("line"))
+
+
+def cluster_model_text_nd(spark: SparkSession, folder: str) -> DataFrame:
+    """The k-means model on all markers as 'id TAB n TAB coordinates' lines in id order."""
+    return _model_lines(kmeans_nd(spark, folder))
+
+
+# --- cell populations over the study ----------------------------------------------------
+
+def immune_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean share of each saved-model cluster among a sample's cells, per tissue kind and day.
+
+    Cells are counted per sample before the experiments are joined; a cluster
+    without cells in a sample counts as a share of 0.
+    """
+    ids = sorted(cl.collect_centres(_model(spark, folder, LABEL_MODEL)))
+    per_cluster = F.array(*[F.struct(F.lit(c).cast("int").alias("cluster_id"), F.count_if(F.col("cluster_id") == c).alias("n"))
+                            for c in ids])
+    samples = classify_cells(spark, folder).groupBy("sample").agg(
+        F.count(F.lit(1)).alias("total"), per_cluster.alias("clusters"))
+    visits = load(spark, folder, "experiments").where(
+        (F.col("sample") != cy.HEADER) & F.col("kind").isNotNull() & F.col("day").isNotNull()
+    ).select("sample", "kind", "day").distinct()
+    counted = visits.join(samples, "sample").select("kind", "day", "total", F.inline("clusters"))
+    return counted.groupBy("kind", "day", "cluster_id").agg(
+        F.count(F.lit(1)).alias("n_samples"), F.sum("n").alias("n_cells"), F.avg(F.col("n") / F.col("total")).alias("mean_share"))
+
+
+# --- raw export lines ---------------------------------------------------------------------
+
+def cell_line_counts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Valid cells per sample of raw export lines, and how many of them have a marker that is no number."""
+    unreadable = F.greatest(*[F.isnan(m) for m in MARKERS])
+    return cy.valid_measurements(read_measurements(spark, paths)).groupBy("sample").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(unreadable).alias("n_unreadable"))
 
 
 # --- estimates ------------------------------------------------------------------------

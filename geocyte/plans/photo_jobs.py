@@ -246,6 +246,11 @@ def distinctive_tags(spark: SparkSession, folder: str, k: int = ph.TOP_TAGS) ->
         "locality_key", "rank", "tag", "n", "score")
 
 
+def locality_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """How often photographers went from one locality to the next, by the time their photos were taken."""
+    return ph.locality_moves(load(spark, folder, "photos"), _dimension(spark, folder))
+
+
 # --- text exports ----------------------------------------------------------------
 
 def locality_counts_text(spark: SparkSession, folder: str) -> DataFrame:

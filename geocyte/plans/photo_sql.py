@@ -40,16 +40,16 @@ dim AS (
   FROM dim_valid WHERE rn = 1
 )"""
 
-_PARTS = "string_split(coalesce(place_name, ''), ',')"
-_SQUEEZED = (f"list_filter(list_transform({_PARTS}, lambda p: replace({_trim('p')}, ' ', '')), "
-             "lambda p: p <> '')")
-_INITIALS = (f"lower(array_to_string(list_transform(list_filter(string_split({_trim(_PARTS + '[-1]')}, ' '), "
+_PARTS = (f"list_filter(list_transform(string_split(coalesce(place_name, ''), ','), lambda p: {_trim('p')}), "
+          "lambda p: p <> '')")
+_SQUEEZED = f"list_transform({_PARTS}, lambda p: replace(p, ' ', ''))"
+_INITIALS = (f"lower(array_to_string(list_transform(list_filter(string_split(({_PARTS})[-1], ' '), "
              "lambda w: w <> ''), lambda w: w[1]), ''))")
 
 STOP_WORDS_CTE = f"""
 stops AS (
   SELECT place_id, locality_key, country,
-         CASE WHEN {_INITIALS} = '' THEN {_SQUEEZED}
+         CASE WHEN len({_PARTS}) = 0 THEN {_SQUEEZED}
               ELSE list_append({_SQUEEZED}, {_INITIALS}) END AS stop_words
   FROM dim
 )"""

@@ -27,7 +27,8 @@ def _fields(spark: SparkSession, paths: Sequence[str] | str, delimiter: str) ->
     if isinstance(paths, str):
         paths = [paths]
     lines = spark.read.text(list(paths))
-    return lines.select(text.split_no_trailing(F.col("value"), delimiter).alias("f"))
+    # Filters on the fields are not pushed below an explode, so each line is split once.
+    return lines.select(F.explode(F.array(text.split_no_trailing(F.col("value"), delimiter))).alias("f"))
 
 
 def _typed(fields: DataFrame, schema: T.StructType, unreadable: dict[str, float] | None = None) -> DataFrame:
@@ -57,6 +58,14 @@ def read_photos(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     return _typed(_fields(spark, paths, "\t"), tables.PHOTOS, {"accuracy": -1})
 
 
+def photo_line_fields(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+    """What photo export lines of five fields or more hold, unchanged, and whether they are complete (six fields)."""
+    fields = _fields(spark, paths, "\t").withColumn("n_fields", F.size("f")).where("n_fields >= 5")
+    return fields.select(
+        *[F.get("f", i).alias(name) for i, name in ((0, "photo_id"), (2, "tags"), (4, "place_id"))], "n_fields",
+        (F.col("n_fields") >= 6).alias("complete"), text.parse_int(F.get("f", 5)).alias("accuracy"))
+
+
 def read_measurements(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Comma-separated cell export lines as the ``measurements`` table.
 

@@ -120,22 +120,43 @@ def test_kmeans_per_sample(spark, duck, folder, valid):
         assert all(close(got[key][mk], centre[i]) for i, mk in enumerate(markers))
 
 
-def test_kmeans_trimmed(spark, duck, folder):
-    survivors = duck.execute(cs.TRIM_OUTLIERS_SQL).df()
+def trimmed_points(x, model, by_feature=False):
+    """The rows of x that survive removing each cluster's first quota points, farthest first."""
+    centres = np.array([c for _, _, c in model])
+    dist = np.sqrt(((x[:, None, :] - centres[None]) ** 2).sum(axis=2))
+    nearest, kept = dist.argmin(axis=1), []
+    for j, (cid, n, _) in enumerate(model):
+        mine = np.flatnonzero(nearest == j)
+        key = x[mine, 0] if by_feature and cid == 1 else dist[mine, j]
+        order = np.lexsort([*(-x[mine]).T[::-1], -key])
+        kept.append(mine[order[int(np.floor(n * 0.1)):]])
+    return x[np.concatenate(kept)]
+
+
+@pytest.mark.parametrize("job, by_feature", [(cj.kmeans_trimmed, False), (cj.kmeans_trimmed_as_coded, True)])
+def test_kmeans_trimmed(spark, duck, folder, job, by_feature):
     markers, start = start_set(duck, "s3_k4")
-    x = np.array(survivors["features"].tolist(), dtype=float).reshape(-1, 3)
-    got = {r["cluster_id"]: r for r in cj.kmeans_trimmed(spark, folder).collect()}
-    if len(x) == 0:
-        assert got == {}
-        return
-    m, _, n, _, _ = brute_kmeans(x, start)
+    x = np.array(duck.execute(f"SELECT {', '.join(markers)} FROM ({cs.VALID_MEASUREMENTS_SQL})").fetchall(), dtype=float)
+    model = duck.execute(f"SELECT cluster_id, n, centre FROM read_parquet('{folder}/marker_models.parquet') "
+                         "WHERE model_id = 'mm3_k4' ORDER BY cluster_id").fetchall()
+    left = trimmed_points(x, model, by_feature)
+    assert 0 < len(left) < len(x)
+    m, _, n, _, _ = brute_kmeans(left, start)
     expected = {cid: (n[j], m[j]) for j, cid in enumerate(sorted(start)) if n[j] > 0}
+    got = {r["cluster_id"]: r for r in job(spark, folder).collect()}
     assert set(got) == set(expected)
     for cid, (size, centre) in expected.items():
         assert got[cid]["n"] == size
         assert all(close(got[cid][mk], centre[i]) for i, mk in enumerate(markers))
 
 
+def test_recluster_report_accounts_for_every_cell(spark, duck, folder):
+    rows = cj.recluster_report(spark, folder).collect()
+    first = {r["cluster_id"]: r["n"] for r in cj.kmeans(spark, folder).collect()}
+    assert sum(r["n_cells"] for r in rows) == sum(first.values())
+    assert {r["old_id"]: r["n_cells"] for r in rows if r["new_id"] is None} == {c: n // 10 for c, n in first.items() if n >= 10}
+
+
 def test_sample_centres_are_distinct_points(spark, folder, valid):
     rows = cj.sample_centres(spark, folder).collect()
     again = cj.sample_centres(spark, folder).collect()
