@@ -17,6 +17,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text"
         for at in range(0, batch.num_rows, _ROWS):
             part = batch.slice(at, _ROWS)
             yield part, part.column(column).cast(pa.binary()).to_pylist()
+    # Workers outlive their tasks; what the batches took goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -29,8 +29,9 @@ from geocyte.llm.arrow_groups import text_slices
 # The split pattern of byte-level vocabularies: contractions, words, numbers, other signs, white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# How many words and how many automaton steps a worker keeps before it starts afresh.
-KEPT_WORDS, KEPT_STEPS = 800_000, 1_000_000
+# A worker keeps the encodings of this many recent words (of at most LONGEST_KEPT characters), and of as
+# many before them, and this many automaton steps; what it no longer keeps is worked out again.
+KEPT_WORDS, LONGEST_KEPT, KEPT_STEPS = 100_000, 64, 200_000
 _TOKEN = -1  # the key of a trie node's token, beside its bytes
 
 
@@ -42,16 +43,22 @@ def byte_letters() -> dict[str, int]:
 
 
 class _Words(dict):
-    """Packed token ids of each word met so far."""
+    """Packed token ids of the words met lately."""
 
     def __init__(self, encode_word):
         super().__init__()
         self._encode_word = encode_word
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        ids = self[word] = self._encode_word(word.encode("utf-8", "surrogatepass"))
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encode_word(word.encode("utf-8", "surrogatepass"))
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= KEPT_WORDS:
+                self._older = dict(self)
+                self.clear()
+            self[word] = ids
         return ids
 
 
