@@ -1,25 +1,30 @@
-"""Keyed tables that change by merging identified batches, each batch applied once.
-
-A table lives in a folder as numbered versions (``v=00001``, ...), each a
-complete Parquet copy, plus one small commit file per version listing every
-batch merged so far.  Merging a batch reads the current version, combines
-the batch by key (counts are added, or rows replace the rows of their keys;
-new keys are inserted), writes the next version and only then its commit
-file.  A run stopped mid-way leaves no commit, so its partial version is
-ignored and rewritten; a batch already listed in the current commit is
-skipped, so re-applying it after a stop does not count it twice.
+"""Keyed tables that change by identified batches, each batch applied once.
+
+A table lives in a folder as numbered versions.  A version holds only the rows
+of its batch: counts to add, or rows that replace those of their keys.  Readers
+put the versions together by key, so a small batch writes little however large
+the table is.  Every ``WHOLE_EVERY`` versions the whole table is written, and
+readers start from there.
+
+A version counts once its commit file exists, which names the batch and is
+written last.  A run stopped mid-way leaves no commit, so its rows are ignored;
+a batch that has a commit is skipped when it comes again.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocyte.sources import files
 
+WHOLE_EVERY = 20
+
 
 class CountTable:
     """A keyed table in ``path`` (counts by key, or any rows by key), one batch at a time.
@@ -34,46 +39,64 @@ class CountTable:
         self.count = count
         self.schema = schema
 
-    def _commits(self) -> list[int]:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+    def _commits(self) -> list[str]:
+        """Names of the commit files, oldest first: the version's number and the batch."""
+        return sorted(n for n in files.list_names(self.spark, f"{self.path}/commits") if not n.startswith("."))
+
+    def _commit(self, name: str) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.path}/commits/{name}"))
 
     def version(self) -> int:
-        commits = self._commits()
-        return commits[-1] if commits else 0
+        return len(self._commits())
 
     def batches(self) -> list[str]:
-        v = self.version()
-        if v == 0:
-            return []
-        return json.loads(files.read_text(self.spark, f"{self.path}/commits/{v:05d}.json"))["batches"]
+        return [unquote(name.partition("-")[2]) for name in self._commits()]
 
     def read(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
+        """The table as of now, one row per key."""
+        parts = []
+        for name in reversed(self._commits()):
+            parts.append(self._commit(name))
+            if parts[-1]["whole"]:
+                break
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v:05d}")
+        rows = self.spark.read.schema(f"{self.schema}, _version bigint").parquet(
+            *(f"{self.path}/{part['folder']}" for part in parts))
+        return self._by_key(rows, parts[0]["adds"]) if len(parts) > 1 else rows.drop("_version")
 
     def merge(self, batch_id: str, counts: DataFrame) -> bool:
         """Add a batch's counts (columns: keys, count); False when already merged."""
-        merged = (
-            self.read().unionByName(counts.select(*self.keys, self.count))
-            .groupBy(*self.keys).agg(F.sum(self.count).cast("bigint").alias(self.count))
-        )
-        return self._commit(batch_id, merged)
+        summed = counts.groupBy(*self.keys).agg(F.sum(self.count).cast("bigint").alias(self.count))
+        return self._apply(batch_id, summed, adds=True)
 
     def upsert(self, batch_id: str, rows: DataFrame) -> bool:
-        """Replace the rows of the batch's keys and insert new keys; False when already applied."""
-        current = self.read()
-        kept = current.join(rows.select(*self.keys), self.keys, "left_anti")
-        return self._commit(batch_id, kept.unionByName(rows.select(*current.columns)))
-
-    def _commit(self, batch_id: str, merged: DataFrame) -> bool:
-        done = self.batches()
-        if batch_id in done:
+        """Replace the rows of the batch's keys (one row each) and insert new keys; False when already applied."""
+        return self._apply(batch_id, rows, adds=False)
+
+    def _by_key(self, rows: DataFrame, adds: bool) -> DataFrame:
+        columns = [c for c in rows.columns if c != "_version"]
+        if adds:
+            value = F.sum(self.count).cast("bigint").alias(self.count)
+            return rows.groupBy(*self.keys).agg(value).select(*columns)
+        values = [c for c in columns if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_version").alias("_newest"))
+        return newest.select(*(F.col(c) if c in self.keys else F.col(f"_newest.{c}").alias(c) for c in columns))
+
+    def _apply(self, batch_id: str, rows: DataFrame, adds: bool) -> bool:
+        if batch_id in self.batches():
             return False
-        v = self.version() + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={v:05d}")
-        files.write_text(self.spark, f"{self.path}/commits/{v:05d}.json",
-                         json.dumps({"version": v, "batches": done + [batch_id]}))
+        commits = self._commits()
+        version = len(commits) + 1
+        # Versions that are read together all add or all replace.
+        whole = version % WHOLE_EVERY == 0 or not commits or self._commit(commits[-1])["adds"] != adds
+        current = self.read()
+        rows = rows.select(*current.columns)
+        if whole and commits:
+            rows = self._by_key(current.withColumn("_version", F.lit(0)).unionByName(
+                rows.withColumn("_version", F.lit(1))), adds)
+        folder = f"v={version:08d}-{uuid.uuid4().hex}"
+        rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(f"{self.path}/{folder}")
+        files.write_text(self.spark, f"{self.path}/commits/{version:08d}-{quote(batch_id, safe='')}",
+                         json.dumps({"folder": folder, "whole": whole, "adds": adds}))
         return True

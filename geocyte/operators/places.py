@@ -18,6 +18,8 @@ NEIGHBOURHOOD_TYPE = "22"
 # Number of '/'-pieces of a valid URL per place type, counting the empty piece
 # before the leading '/'.
 URL_PIECES = {LOCALITY_TYPE: 4, NEIGHBOURHOOD_TYPE: 5}
+# Copies of one rejected row that a task writes out together; more are spread over tasks.
+COPIES_PER_BLOCK = 10_000
 
 
 def _is_valid_row() -> F.Column:
@@ -119,7 +121,10 @@ def place_rejects(places: DataFrame, dim: DataFrame) -> DataFrame:
         .withColumn("_emit", F.col("_cnt") - F.when(
             F.struct(*extra).eqNullSafe(F.col("_kept")), 1).otherwise(0))
         .where(F.col("_emit") > 0)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_emit"))))
+        .withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_emit") - 1, F.lit(COPIES_PER_BLOCK))))
+        .repartition("place_id", "_from")
+        .withColumn("_copy", F.explode(F.sequence(
+            F.lit(1), F.least(F.lit(COPIES_PER_BLOCK), F.col("_emit") - F.col("_from")))))
         .select(*places.columns)
     )
     superseded = losers.unionByName(copies).withColumn("reason", F.lit("superseded"))

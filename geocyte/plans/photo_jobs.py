@@ -205,10 +205,9 @@ def top_localities_per_country(spark: SparkSession, folder: str, k: int = 10) ->
 
 def top_tags_per_country(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k commonest cleaned tags in each country."""
-    dim = _with_country_region(_dimension(spark, folder))
-    tag_dim = ph.locality_dimension(dim).join(dim.select("place_id", "country"), "place_id")
-    cleaned = ph.clean_photo_tags(load(spark, folder, "photos"), tag_dim.drop("locality_key")
-                                  .withColumnRenamed("country", "locality_key"))
+    # Tags are cleaned by place; here the place stands for its country instead of its locality.
+    dim = _with_country_region(_dimension(spark, folder)).withColumn("locality_key", F.col("country"))
+    cleaned = ph.clean_photo_tags(load(spark, folder, "photos"), ph.locality_dimension(dim))
     per_country = (
         cleaned.select(F.col("locality_key").alias("country"), F.explode("tag_list").alias("tag"))
         .groupBy("country", "tag").agg(F.count(F.lit(1)).alias("n"))

@@ -19,7 +19,7 @@ _local_roots: dict[str, str] = {}
 
 
 # Change this when the layout of saved state changes; state of another layout is not read.
-STATE_FORMAT = 2
+STATE_FORMAT = 3
 
 
 def get_spark(master: str | None = None, app_name: str = "geocyte",

@@ -8,8 +8,8 @@ offsets it committed: no row is lost and none is counted twice.
 Running totals use Spark's state store (a streaming ``groupBy``) in update
 mode.  Each micro-batch's updated totals replace the rows of their keys in a
 result table (``operators.incremental.CountTable``: committed versions that
-record the batches applied), so the table is updated in place per key and a
-batch replayed after a failure is not applied twice.  Labelled rows go to
+record the batches applied).  A micro-batch writes its own keys only, and one
+replayed after a failure is not applied twice.  Labelled rows go to
 Spark's file sink, whose commit log makes appends exactly-once.
 """
 
@@ -140,13 +140,15 @@ def top_localities_with_tags_stream(spark: SparkSession, folder: str, n: int = p
 # --- cells ----------------------------------------------------------------------------
 
 def researcher_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Credited valid cells per researcher, kept current over a measurement stream."""
+    """Credited valid cells per researcher, kept current over a measurement stream.
+
+    The stream keeps counts per sample; the experiments are joined when they are read.
+    """
     valid = cy.valid_measurements(read_stream(spark, folder, "measurements")).select("sample")
+    per_sample = _counted(spark, "researcher_counts_stream", folder, cy.measurements_per_sample(valid),
+                          ["sample"], ["n"], "sample string, n bigint")
     pairs = cy.sample_researchers(load(spark, folder, "experiments"))
-    updates = join_dimension(valid, pairs, "sample").groupBy("researcher").agg(
-        F.count(F.lit(1)).alias("n"))
-    return _counted(spark, "researcher_counts_stream", folder, updates,
-                    ["researcher"], ["n"], "researcher string, n bigint")
+    return cy.measurements_per_researcher(cy.researcher_sample_counts(per_sample, pairs))
 
 
 def _labelled_stream(spark: SparkSession, folder: str, model_id: str) -> DataFrame:

@@ -375,6 +375,32 @@ def test_versioned_table_applies_each_batch_once(spark):
     assert latest.batches() == ["one", "two"]
 
 
+def test_versioned_table_writes_only_changed_keys_and_now_and_then_the_whole(spark, monkeypatch):
+    import glob
+    from geocyte.operators import incremental
+    monkeypatch.setattr(incremental, "WHOLE_EVERY", 4)
+    path = tempfile.mkdtemp(prefix="geocyte-table-")
+    table = incremental.CountTable(spark, path, ["k"], "n", "k string, n bigint")
+
+    def rows(*values):
+        return spark.createDataFrame(values, "k string, n bigint")
+
+    def written():
+        return [spark.read.parquet(p).count() for p in sorted(glob.glob(f"{path}/v=*"))]
+
+    assert table.merge("a/1: first", rows(("a", 1), ("b", 1), (None, 1)))
+    assert table.merge("2", rows(("a", 1))) and table.merge("3", rows((None, 2)))
+    assert written() == [3, 1, 1]
+    assert table.merge("4", rows(("c", 1))) and written()[-1] == 4
+    assert not table.merge("a/1: first", rows(("a", 1)))
+    expected = {"a": 2, "b": 1, None: 3, "c": 1}
+    assert dict(map(tuple, table.read().collect())) == expected
+    # Replacing rows of a table of counts, and counting on from there.
+    assert table.upsert("5", rows(("a", 10))) and table.upsert("6", rows(("b", 20)))
+    assert table.merge("7", rows(("a", 1)))
+    assert dict(map(tuple, table.read().collect())) == expected | {"a": 11, "b": 20}
+
+
 def test_per_group_kmeans_resumes_and_handles_groups_apart(spark):
     from geocyte.operators.grouped_kmeans import kmeans_per_group
     # Made-up cells of two samples with different shapes.
