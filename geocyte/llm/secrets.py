@@ -4,7 +4,9 @@ Besides assignments, access keys and long hex strings, every unbroken string of
 20 or more key characters is a candidate.  A window of 20 characters slides over
 it; its entropy follows from the counts of its characters, and each step changes
 two counts.  A string is reported if a window exceeds the limit of its character
-class and no allow-listed form explains it.  Everything runs in Spark SQL functions.
+class and no allow-listed form explains it.  Links are taken apart: each long part of
+the path or query is judged on its own, so a token is found and the rest of its link
+stays.  Everything runs in Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -19,6 +21,11 @@ from geocyte.session import state_root
 KINDS = ["assign", "access", "hex", "entropy"]
 ASSIGN = (r"""(?i)(?:password|passwd|secret|token|api_?key)["']?+\x20*+[:=]\x20*+["']?+([A-Za-z0-9+/_.=-]++)""")
 WINDOW = 20
+_PART = "A-Za-z0-9+_.=-"
+_HOST = r"(?://)?(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,6}"
+# A link's host with the short parts that follow, or a whole string; after a host, one part or its slashes at a time.
+RANDOM = (rf"(?<![/{_PART}])(?:{_HOST}/(?:[{_PART}]{{0,{WINDOW - 1}}}+/)*+|[/{_PART}]{{{WINDOW},}}+)"
+          rf"|(?!\A)\G(?:/++|[{_PART}]++)")
 
 # Least entropy, in bits per character, of a window of each character class.
 # 20 different characters have 4.32; words and file names stay well below.
@@ -33,11 +40,14 @@ CLASSES = {
 # Forms that look random but are public: UUIDs, dotted names and paths, digests of packages, examples.
 ALLOWED = [
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"(?i)^(?:[a-z0-9-]++\.)++[a-z]{2,6}(?:/|$)",
-    r"^/?(?:[A-Za-z0-9_.-]{1,16}+/){2,}+[A-Za-z0-9_.-]{0,16}$",
+    rf"^{_HOST}(?:/|$)",
+    r"^/{0,2}(?:[A-Za-z0-9_.-]{1,16}+/){2,}+[A-Za-z0-9_.-]{0,16}$",
     r"(?i)^sha(1|256|384|512)[-=]",
     r"(?i)example|sample|placeholder|changeme|your[_-]|x{6}|0123456789|abcdefgh",
 ]
+# Parts of a link that are words and numbers, such as titles, file names and parameters.
+_WORD = "(?:[A-Za-z]?[a-z]{0,24}[0-9]{0,12}|[A-Z]{1,12}|[0-9]{1,5}[a-z]{1,3}|[0-9]{1,5}x[0-9]{1,5}|[A-Za-z0-9]{1,3})"
+LINK_WORDS = rf"^(?:{_WORD}[+_.=-]++)++{_WORD}$"
 
 
 def window_entropy(value: Column, width: int = WINDOW) -> Column:
@@ -61,11 +71,11 @@ def window_entropy(value: Column, width: int = WINDOW) -> Column:
         step, lambda state: state["best"])).otherwise(F.lit(0.0))
 
 
-def _looks_random(value: Column) -> Column:
+def _looks_random(value: Column, before: Column) -> Column:
     limit = F.lit(None).cast("double")
     for form, least in reversed(CLASSES.items()):
         limit = F.when(value.rlike(form), F.lit(least)).otherwise(limit)
-    allowed = F.lit(False)
+    allowed = F.coalesce(before.rlike("(?:[/?&]|&amp;)$"), F.lit(False)) & value.rlike(LINK_WORDS)
     for form in ALLOWED:
         allowed = allowed | value.rlike(form)
     return ~allowed & (window_entropy(value) >= limit)
@@ -86,11 +96,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         "assign": (ASSIGN, (text.contains("=") | text.contains(":")) & text.rlike(r"(?i)passw|secret|token|api_?key")),
         "access": (r"AKIA[A-Z0-9]{16,}+", text.contains("AKIA")),
         "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}+", text.rlike(r"(?<![0-9a-f])[0-9a-f]{24}")),
-        "entropy": (r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{20,}+",
-                    text.rlike(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{20}")),
+        "entropy": (RANDOM, text.rlike(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{20}")),
     })
     kept = (F.when(F.col("kind") == "assign", F.length(F.regexp_extract("value", ASSIGN, 1)) >= 6)
-            .when(F.col("kind") == "entropy", _looks_random(F.col("value"))).otherwise(F.lit(True)))
+            .when(F.col("kind") == "entropy", _looks_random(F.col("value"), F.col("before"))).otherwise(F.lit(True)))
     return spans_per_document(spans.where(kept).withColumn("added", F.coalesce(F.col("kind") == "entropy", F.lit(False))), KINDS)
 
 
