@@ -3,8 +3,10 @@
 A window of 24 bytes is an anchor if the smallest hash among its 17 inner
 substrings of 8 bytes is the first or the last one.  Whether a window is an
 anchor depends on its own bytes only, so two texts that share a passage share
-that passage's anchors wherever it stands.  A fingerprint keeps the 64 smallest
-anchor hashes, which are a random sample of all anchors.
+that passage's anchors wherever it stands.  A fingerprint keeps all anchors of a
+text with their positions.  Two texts match where neighbouring anchors of one
+follow each other at the same distance in the other, so that a whole shared
+passage has one offset, and a single hash that both have by chance does not count.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from geocyte.llm.arrow_groups import text_slices
 
-INNER, WINDOW, KEPT = 8, 24, 64
+INNER, WINDOW = 8, 24
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,18 +48,43 @@ def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     return at, (whole >> np.uint64(32)).astype(np.uint32)
 
 
-def sketch(raw: bytes) -> np.ndarray:
-    """The smallest distinct anchor hashes; a text without an anchor is hashed whole, an empty one has none."""
-    found = anchors(raw)[1]
+# Each anchor's distance from the one before it (the first one's from the start) and its hash.
+# Anchors are at most WINDOW - INNER + 1 bytes apart, so a byte holds the distance.
+STEP = np.dtype([("distance", "u1"), ("hash", ">u4")])
+
+
+def fingerprint(raw: bytes) -> np.ndarray:
+    """All anchors of a text, in order; a text without an anchor is hashed whole, an empty one has none."""
+    at, found = anchors(raw)
     if not len(found) and raw:
-        found = np.frombuffer(hashlib.blake2b(raw, digest_size=4).digest(), dtype=">u4").astype(np.uint32)
-    return np.unique(found)[:KEPT]
+        at, found = np.zeros(1, dtype=np.int64), np.frombuffer(hashlib.blake2b(raw, digest_size=4).digest(), dtype=">u4")
+    steps = np.empty(len(found), dtype=STEP)
+    steps["distance"], steps["hash"] = np.diff(at, prepend=0), found
+    return steps
+
+
+def _links(steps: np.ndarray) -> np.ndarray:
+    """A hash of each two neighbouring anchors and their distance."""
+    hashes = steps["hash"].astype(np.uint64)
+    return _scatter(_scatter(hashes[:-1] << np.uint64(32) | hashes[1:]) + steps["distance"][1:])
+
+
+def _matched(links: np.ndarray, others: np.ndarray) -> int:
+    """How many anchors belong to a link that the other text has too."""
+    shared = np.isin(links, others)
+    return int(np.count_nonzero(np.append(shared, False) | np.insert(shared, 0, False)))
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of anchors that two texts have in common (of all that either has); 1 for two empty ones."""
-    both = np.union1d(a, b)[: KEPT if len(a) == KEPT or len(b) == KEPT else None]
-    return float((np.isin(both, a) & np.isin(both, b)).mean()) if len(both) else 1.0
+    """Share of anchors that two texts have in common (of all that either has); 1 for two empty ones."""
+    if not len(a) or not len(b):
+        return float(len(a) == len(b))
+    if len(a) == 1 or len(b) == 1:  # without a neighbour, the hash alone decides
+        common = (np.isin(a["hash"], b["hash"]).sum() + np.isin(b["hash"], a["hash"]).sum()) / 2
+    else:
+        own, others = _links(a), _links(b)
+        common = (_matched(own, others) + _matched(others, own)) / 2
+    return float(common / (len(a) + len(b) - common))
 
 
 def with_next_document(docs: DataFrame) -> DataFrame:
@@ -101,9 +128,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         text = raw.decode("utf-8")
         half = len(text) // 2
         edited = (text[: len(text) - half] + following[: 4 * half].decode("utf-8", "ignore")[:half]).encode("utf-8")
-        changed = sketch(edited)
-        return (doc_id, len(text), hashlib.sha256(edited).hexdigest(), own.astype(">u4").tobytes().hex(),
-                changed.astype(">u4").tobytes().hex(), likeness(own, changed), likeness(own, other))
+        changed = fingerprint(edited)
+        return (doc_id, len(text), hashlib.sha256(edited).hexdigest(), own.tobytes().hex(),
+                changed.tobytes().hex(), likeness(own, changed), likeness(own, other))
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), *(
         (name, pa.string()) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")),
@@ -115,7 +142,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
             out = []
             for place, guest, doc_id, raw in zip(*(part.column(i).to_pylist() for i in range(3)), texts, strict=True):
                 raw = raw or b""
-                own = sketch(raw)
+                own = fingerprint(raw)
                 if before and before[0] == place:
                     out.append(compared(*before[1:], raw, own))
                 before = None if guest else (place, doc_id, raw, own)

@@ -63,6 +63,19 @@ def test_anchors_do_not_depend_on_what_stands_before():
     assert set(zip(at + offset, hashes, strict=True)) <= set(zip(moved, same, strict=True)) and len(at) > 20
 
 
+def test_short_passage_is_found_in_a_long_text():
+    passage = " ".join(words(50, 3)).encode()
+    body = " ".join(words(150_000, 4, 10**6)).encode()
+    long, without = body[:400_000] + passage + body[400_000:], body
+    short = fingerprints.fingerprint(passage)
+    of_all = len(short) / len(fingerprints.fingerprint(long))
+    assert fingerprints.likeness(short, fingerprints.fingerprint(long)) == pytest.approx(of_all, rel=0.01)
+    assert fingerprints.likeness(short, fingerprints.fingerprint(without)) == 0
+    at, hashes = fingerprints.anchors(long)
+    steps = fingerprints.fingerprint(long)
+    assert (steps["distance"].cumsum(dtype=int) == at).all() and (steps["hash"] == hashes).all()
+
+
 def test_languages_on_held_out_texts(spark):
     common = {"en": "the of and with that from this which have been", "fr": "le de les pour dans avec cette sont plus une"}
     rng = random.Random(8)
