@@ -4,8 +4,10 @@ Every source gets a share of all words by weight, at most ``max_repeats`` times
 its own size.  Whole passes over a source come first.  The budget that is left,
 less than one pass, is filled from the source's counts of documents by exact
 size: first the same fraction of every size, then the largest that fit, and the
-last words by a bounded knapsack over the remaining counts.  Which documents of
-a size are taken is decided by a seeded hash.
+last words by a bounded knapsack over the remaining counts.  The result may end
+below or above the budget, whichever is nearer, and documents are repeated up to
+the limit where one more copy of each does not meet it.  Which documents of a
+size are taken is decided by a seeded hash.
 """
 
 from __future__ import annotations
@@ -49,13 +51,15 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max
     return weighed.withColumn("target", F.least(cap.cast("double"), F.col("_weight") * F.lit(float(level)))).drop("_weight")
 
 
-def fit_budget(sizes: list[int], counts: list[int], budget: int, knapsack_words: int = KNAPSACK_WORDS) -> list[int]:
+def fit_budget(sizes: list[int], counts: list[int], budget: int, knapsack_words: int = KNAPSACK_WORDS,
+               even: bool = True) -> list[int]:
     """How many documents of each size to take so that their words come nearest to ``budget`` from below.
 
-    ``sizes`` are distinct and positive.
+    ``sizes`` are distinct and positive.  Unless ``even`` is false, the same
+    fraction of every size is taken first.
     """
     total = sum(s * c for s, c in zip(sizes, counts, strict=True))
-    taken = [c * budget // total if total > budget else c for c in counts]
+    taken = [c * budget // total if even else 0 for c in counts] if total > budget else list(counts)
     left = budget - sum(s * t for s, t in zip(sizes, taken, strict=True))
     order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
     for i in order:
@@ -83,13 +87,41 @@ def fit_budget(sizes: list[int], counts: list[int], budget: int, knapsack_words:
     return taken
 
 
+def fit_nearest(sizes: list[int], counts: list[int], budget: int, repeats: int = 1) -> list[int]:
+    """How many copies of each size to take so that their words come nearest to ``budget``, from below or above.
+
+    A document may be taken up to ``repeats`` times.  Of equally near choices, the
+    one with fewer repeats and an even share of all sizes wins.  The nearest of all
+    choices is found if all copies together have no more than ``KNAPSACK_WORDS`` words.
+    """
+    best, missed = [0] * len(sizes), budget
+    for even, times in dict.fromkeys([(True, 1), (True, repeats), (False, 1), (False, repeats)]):
+        copies = [c * times for c in counts]
+        total = sum(s * c for s, c in zip(sizes, copies, strict=True))
+        if not even and total > KNAPSACK_WORDS:
+            continue
+        below = fit_budget(sizes, copies, budget, even=even)
+        # What is left out fits its own budget from below, so what is taken ends above.
+        left_out = fit_budget(sizes, copies, max(0, total - budget), even=even)
+        for taken in (below, [c - n for c, n in zip(copies, left_out, strict=True)]):
+            off = abs(budget - sum(s * t for s, t in zip(sizes, taken, strict=True)))
+            if off < missed:
+                best, missed = taken, off
+        if not missed:
+            break
+    return best
+
+
 def _extra_by_size(histogram: DataFrame) -> DataFrame:
-    """(source_key, size, extra): documents of each size that fill the rest of a source's budget."""
+    """Copies that fill the rest of a source's budget: (source_key, size, each, extra).
+
+    Every document of a size gets ``each`` copies, and ``extra`` of them one more.
+    """
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        extra = fit_budget(group["size"].tolist(), group["n"].tolist(), int(group["rest"].iloc[0]))
-        return group[["source_key", "size"]].assign(extra=extra)
+        copies = fit_nearest(group["size"].tolist(), group["n"].tolist(), int(group["rest"].iloc[0]), int(group["repeats"].iloc[0]))
+        return group[["source_key", "size"]].assign(each=copies // group["n"], extra=copies % group["n"])
 
-    return histogram.groupBy("source_key").applyInPandas(fit, "source_key string, size bigint, extra bigint")
+    return histogram.groupBy("source_key").applyInPandas(fit, "source_key string, size bigint, each int, extra bigint")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = MAX_REPEATS,
@@ -112,8 +144,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
                .withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("bigint"))
                .checkpoint(eager=True))
     histogram = light.where("size > 0").groupBy("source_key", "size").agg(F.count(F.lit(1)).alias("n"))
-    extra = _extra_by_size(join_dimension(histogram, targets.where("rest > 0").select("source_key", "rest"), "source_key")
-                           ).where("extra > 0").checkpoint(eager=True)
+    rests = targets.where("rest > 0").select("source_key", "rest", (F.lit(max_repeats) - F.col("passes")).alias("repeats"))
+    extra = _extra_by_size(join_dimension(histogram, rests, "source_key")).where("each > 0 or extra > 0").checkpoint(eager=True)
 
     # The first ``extra`` documents of a size by hash: whole hash ranges first, then a rank inside one range.
     place = light.withColumn("_hash", F.xxhash64(F.lit(seed), "doc_id")).withColumn(
@@ -122,10 +154,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (join_dimension(place.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n")), extra, group)
               .withColumn("_open", F.col("extra") - F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-              .where("_open > 0").select(*group, "_range", "_n", "_open"))
+              .where("each > 0 or _open > 0").select(*group, "_range", "_n", "_open", "each"))
     located = place.join(ranges, [*group, "_range"], "left")
     inside = Window.partitionBy(*group, "_range").orderBy("_hash", "doc_id")
     ranked = located.withColumn("_extra", F.when(F.col("_open").isNull(), 0).when(F.col("_open") >= F.col("_n"), 1)
                                 .when(F.row_number().over(inside) <= F.col("_open"), 1).otherwise(0))
     return join_dimension(ranked, targets, "source_key").select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("passes") + F.col("_extra")).alias("copies"))
+        "doc_id", "source", "size", "source_size", "target", (F.col("passes") + F.coalesce("each", F.lit(0)) + F.col("_extra")).alias("copies"))

@@ -100,6 +100,28 @@ def test_budget_is_met_as_nearly_as_any_choice():
         assert words_taken == max(x for combo in itertools.product(*free) if (x := sum(s * t for s, t in zip(sizes, combo))) <= budget)
 
 
+def test_budget_is_met_from_either_side():
+    rng = random.Random(4)
+    for _ in range(60):
+        sizes = rng.sample(range(3, 60), 3)
+        counts, repeats = [rng.randrange(1, 3) for _ in sizes], rng.randrange(1, 4)
+        budget = rng.randrange(0, sum(s * c for s, c in zip(sizes, counts)) + 1)
+        taken = mixing.fit_nearest(sizes, counts, budget, repeats)
+        assert all(0 <= t <= c * repeats for t, c in zip(taken, counts))
+        every = itertools.product(*(range(c * repeats + 1) for c in counts))
+        assert abs(budget - sum(s * t for s, t in zip(sizes, taken))) == min(abs(budget - sum(s * t for s, t in zip(sizes, x))) for x in every)
+    assert mixing.fit_nearest([5_000_000, 1000], [1, 1000], 4_000_000, 3) in ([1, 0], [0, 3000])
+    assert mixing.fit_nearest([1000], [1], 900, 3) == [1]
+
+
+def test_mix_repeats_small_documents_beside_a_dominant_one(spark):
+    rows = [(0, "w " * 900, "a"), *((i, "w " * 10, "a") for i in range(1, 11)), (20, "w " * 1100, "b"), (21, "w " * 2900, "c")]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), weights=(3, 11, 36)).toPandas()
+    own = got[got["source"] == "a"]
+    assert own["target"].iloc[0] == pytest.approx(300) and (own["copies"] * own["size"]).sum() == 300
+    assert set(own["copies"]) == {0, 3}
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randrange(1, 60)), source) for i, source in enumerate(["a"] * 300 + ["b"] * 40 + ["c"] * 9 + [None] * 50)]
