@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocyte.llm import bpe, fingerprints, languages, mixing, near_duplicates, private_data, quality, secrets, token_counts
+from geocyte.llm import (
+    bpe, fingerprints, languages, mixing, near_duplicates, packing, private_data, quality, secrets, token_counts)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +59,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of sources by weight takes."""
     return mixing.mix_sources(_documents(spark, folder)).select(
         "doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the pieces of every document stand in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(_documents(spark, folder)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(pieces)

@@ -6,6 +6,7 @@ up to the longest of their group.  A linear program over the few rounded sizes
 finds the configurations (how many of each size share a sequence) that need the
 fewest sequences.  Actual lengths then take the places, which leaves them some
 room, and everything that is left is put, longest first, where it fits best.
+The places are filled in two ways, and the plan with fewer sequences is kept.
 
 Lengths are whole numbers of at most the sequence's, so counts and plan have a
 fixed size however many documents there are.
@@ -19,8 +20,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-GROUPS = 64
-SMALL_SHARE = 1 / 16  # lengths up to this share of a sequence are left for the gaps
+GROUPS = 100
+SMALL_SHARE = 0.3  # lengths up to this share of a sequence are left for the gaps
 _LEAST_GAIN = 1e-7
 
 
@@ -118,15 +119,19 @@ class _Sequences:
         self.left[length] -= per * many
         return room - per * length, first, many
 
-    def substitute(self, places: list[list[int]], many: int) -> None:
-        """Open ``many`` sequences and fill each place with actual lengths of its group, the longest first."""
+    def substitute(self, places: list[list[int]], many: int, use_room: bool) -> None:
+        """Open ``many`` sequences and fill each place with actual lengths of its group, the longest first.
+
+        With ``use_room`` the last place takes the longest length of all that fits the room left by rounding.
+        """
         runs = [self.open(many)]
-        for group in places:
+        for i, group in enumerate(places, 1):
             filled = []
             for run in runs:
                 while run[2]:
-                    length = next((x for x in reversed(group) if self.left[x]), None)
-                    if length is None:  # the group has fewer pieces than places
+                    fitting = range(run[0], 0, -1) if use_room and i == len(places) else reversed(group)
+                    length = next((x for x in fitting if self.left.get(x)), None)
+                    if length is None:  # fewer pieces than places
                         filled.append(run)
                         break
                     some = min(run[2], self.left[length])
@@ -153,6 +158,11 @@ def plan_sequences(counts: dict[int, int], capacity: int, groups: int = GROUPS)
 
     Sequences are numbered from 0, and every piece of a length has one place.
     """
+    return min((_plan(counts, capacity, groups, use_room) for use_room in (True, False)),
+               key=lambda plan: max((p.first_sequence + p.sequences for p in plan), default=0))
+
+
+def _plan(counts: dict[int, int], capacity: int, groups: int, use_room: bool) -> list[Placement]:
     sequences = _Sequences(counts, capacity)
     large = {length: n for length, n in counts.items() if length > capacity * SMALL_SHARE}
     while large:
@@ -161,7 +171,7 @@ def plan_sequences(counts: dict[int, int], capacity: int, groups: int = GROUPS)
         for configuration, used in found:
             if used >= 1 - 1e-6:
                 places = [g for g, n in zip(grouped, configuration, strict=True) for _ in range(n)]
-                sequences.substitute(places, int(used + 1e-6))
+                sequences.substitute(places, int(used + 1e-6), use_room)
         before, large = large, {length: sequences.left[length] for length in large if sequences.left[length]}
         if large == before:  # less than one sequence of every configuration
             break
