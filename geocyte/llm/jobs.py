@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocyte.llm import (
-    bpe, fingerprints, languages, mixing, near_duplicates, packing, private_data, quality, secrets, token_counts)
+    bpe, fingerprints, languages, mixing, near_duplicates, packing, private_data, quality, secrets, token_counts, whitening)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +65,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where the pieces of every document stand in sequences of 2048 tokens."""
     pieces = packing.token_pieces(_documents(spark, folder)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(pieces)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
