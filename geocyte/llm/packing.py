@@ -8,7 +8,10 @@ piece finds its place by its length and its rank among the pieces of that length
 
 from __future__ import annotations
 
+import functools
 import os
+import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,34 +21,53 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geocyte.llm.arrow_groups import text_slices
+from geocyte.llm.bpe import byte_letters
 from geocyte.llm.packing_plan import plan_sequences
 from geocyte.operators.ranking import number_rows
 from geocyte.session import state_root
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-KEPT_WORDS, LONGEST_KEPT = 200_000, 64  # a worker keeps the ids of so many words, of so many bytes at most
+KEPT_WORDS, LONGEST_KEPT = 500_000, 64  # a worker keeps the ids of so many words, of so many bytes at most
+SIGNS = b".,;:!?"
+_LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+").fullmatch  # a-z and letters up to U+00FF
 
 
 class WordIds(dict):
     """Packed ids of words, encoded by the library when first met.
 
-    Holds for vocabularies that drop white space: their tokens never reach over
-    it, so a text's ids are those of its words.
+    Holds for vocabularies that drop white space and case: their tokens never reach
+    over white space, so a text's ids are those of its words, and a sign behind a
+    letter is a token of its own.
     """
 
     def __init__(self, definition: str):
         super().__init__()
-        self._encode = Tokenizer.from_str(definition)
-        self._encode.no_padding()
-        self._encode.no_truncation()
+        self._library = Tokenizer.from_str(definition)
+        self._library.no_padding()
+        self._library.no_truncation()
+        self._model, self._byte_letters = self._library.model, {byte: letter for letter, byte in byte_letters().items()}
+        self._plain = functools.lru_cache(KEPT_WORDS)(self._encode)
+
+    def _encode(self, word: bytes) -> bytes:
+        if _LETTERS(word):  # nothing to normalize or split, which is most of the library's work
+            letters = word.decode("utf-8").lower().encode("utf-8").decode("latin-1").translate(self._byte_letters)
+            ids = [token.id for token in self._model.tokenize(letters)]
+        else:
+            ids = self._library.encode(word.decode("utf-8"), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self._encode.encode(word.decode("utf-8"), add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[word] = ids
+        if len(word) > LONGEST_KEPT or b"<" in word:  # added tokens, such as <|endoftext|>, are told by case
+            return self._encode(word)
+        plain = word.lower()
+        if plain[-1] in SIGNS and plain[-2:-1].isalpha():
+            ids = self._plain(plain[:-1]) + self._plain(plain[-1:])
+        else:
+            ids = self._plain(plain)
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        self[word] = ids
         return ids
 
     def of_text(self, text: bytes) -> bytes:
@@ -60,7 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     or empty text is one piece of length 1.  Pieces are numbered from 0 and
     start at ``start`` ids; only the last one may be shorter than ``capacity``.
     ``ids`` packs little-endian unsigned 32-bit integers.  ``tokenizer`` is a
-    vocabulary file of the tokenizers library that drops white space, by default
+    vocabulary file of the tokenizers library that drops white space and case, by default
     ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``; the driver reads it.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:

@@ -50,7 +50,8 @@ def test_sequences_are_nearly_full(draw, waste):
 def test_sequences_hold_the_documents(spark):
     rng = random.Random(3)
     letters = "aaabE Thing.0\n'éÉ世😀ﬁ \t ́　\x1cΣ"
-    texts = [*ODD_TEXTS, *("".join(rng.choice(letters) for _ in range(200)) for _ in range(100)), " ".join(words(2500, 5))]
+    texts = [*ODD_TEXTS, *("".join(rng.choice(letters) for _ in range(200)) for _ in range(100)), " ".join(words(2500, 5)),
+             "<|EndOfText|> <|endoftext|>. It's. a!. a.b. É. A\u0301. x\u0301. '. .. 'S, 1. " + "".join(map(chr, range(0xC0, 0x100))), *(f"{chr(c)}b ÉA{chr(c)}." for c in range(0xC0, 0x100))]
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     want = [e.ids + [0] for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     packed = packing.pack_pieces(packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
