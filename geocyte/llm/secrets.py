@@ -21,6 +21,7 @@ from geocyte.session import state_root
 KINDS = ["assign", "access", "hex", "entropy"]
 ASSIGN = (r"""(?i)(?:password|passwd|secret|token|api_?key)["']?+\x20*+[:=]\x20*+["']?+([A-Za-z0-9+/_.=-]++)""")
 WINDOW = 20
+PIECE = 60  # characters of a long string that are looked through at once
 _PART = "A-Za-z0-9+_.=-"
 _HOST = r"(?://)?(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,6}"
 # A link's host with the short parts that follow, or a whole string; after a host, one part or its slashes at a time.
@@ -50,8 +51,22 @@ _WORD = "(?:[A-Za-z]?[a-z]{0,24}[0-9]{0,12}|[A-Z]{1,12}|[0-9]{1,5}[a-z]{1,3}|[0-
 LINK_WORDS = rf"^(?:{_WORD}[+_.=-]++)++{_WORD}$"
 
 
+def window_pieces(value: Column, width: int = WINDOW) -> Column:
+    """A string in short pieces that overlap by all but one character of a window; none if it is shorter than that.
+
+    Finding a character takes longer the farther it stands in its string, so a
+    long string is not looked through as a whole.
+    """
+    # Each match takes PIECE characters, and looks ahead to the end of the last window that begins in them.
+    return F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{{width},{PIECE + width - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+
+
 def window_entropy(value: Column, width: int = WINDOW) -> Column:
     """Highest Shannon entropy of any ``width`` consecutive characters, in bits; 0 for shorter strings."""
+    return F.coalesce(F.array_max(F.transform(window_pieces(value, width), lambda p: _piece_entropy(p, width))), F.lit(0.0))
+
+
+def _piece_entropy(value: Column, width: int) -> Column:
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
@@ -66,9 +81,8 @@ def window_entropy(value: Column, width: int = WINDOW) -> Column:
         bits = F.when(i >= width, F.log2(F.lit(float(width))) - total / width).otherwise(F.lit(0.0))
         return F.struct(total.alias("total"), F.greatest(state["best"], bits).alias("best"))
 
-    return F.when(F.length(value) >= width, F.aggregate(
-        F.sequence(F.lit(1), F.length(value)), F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best")),
-        step, lambda state: state["best"])).otherwise(F.lit(0.0))
+    return F.aggregate(F.sequence(F.lit(1), F.length(value)), F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best")),
+                       step, lambda state: state["best"])
 
 
 def _looks_random(value: Column, before: Column) -> Column:
@@ -78,7 +92,10 @@ def _looks_random(value: Column, before: Column) -> Column:
     allowed = F.coalesce(before.rlike("(?:[/?&]|&amp;)$"), F.lit(False)) & value.rlike(LINK_WORDS)
     for form in ALLOWED:
         allowed = allowed | value.rlike(form)
-    return ~allowed & (window_entropy(value) >= limit)
+    # The search ends with the first piece above the limit, which is worked out once.
+    above = F.transform(F.array(limit), lambda least: F.exists(
+        window_pieces(value), lambda piece: _piece_entropy(piece, WINDOW) >= least))
+    return ~allowed & above[0]
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

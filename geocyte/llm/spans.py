@@ -73,15 +73,14 @@ def spans_per_document(spans: DataFrame, kinds: list[str]) -> DataFrame:
     ahead = F.min(base_start).over(by_start.rowsBetween(1, Window.unboundedFollowing))
     clear = (F.col("start") >= reached) & (ahead.isNull() | (F.col("end") <= ahead))
     span = F.struct("start", span_order(kinds).alias("place"), "kind", "end")
-    free = spans.where("kind is not null").withColumn("_clear", F.col("added") & clear).where("_clear or not added")
+    # Rows of null kind have no place and take no part, but keep their document in the result.
+    free = spans.withColumn("_clear", ~F.col("added") | clear).where("kind is null or _clear")
     added_end = F.when(F.col("added"), F.col("end"))
     earlier = F.coalesce(F.max(added_end).over(by_start.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    kept = free.withColumn("_earlier", earlier).where(~F.col("added") | (F.col("start") >= F.col("_earlier")))
-    columns = ["row", "doc_id", "text_key", "kind", "start", "end", "added"]
-    return (kept.select(*columns).unionByName(spans.where("kind is null").select(*columns))
-            .groupBy("row", "doc_id", "text_key").agg(
-                F.sort_array(F.collect_list(F.when(~F.col("added") & F.col("kind").isNotNull(), span))).alias("base"),
-                F.sort_array(F.collect_list(F.when(F.col("added") & F.col("kind").isNotNull(), span))).alias("added")))
+    kept = free.withColumn("_earlier", earlier).where("kind is null or not added or start >= _earlier")
+    return kept.groupBy("row", "doc_id", "text_key").agg(
+        F.sort_array(F.collect_list(F.when(~F.col("added") & F.col("kind").isNotNull(), span))).alias("base"),
+        F.sort_array(F.collect_list(F.when(F.col("added") & F.col("kind").isNotNull(), span))).alias("added"))
 
 
 def span_text(spans: Column) -> Column:
