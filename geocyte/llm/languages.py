@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from geocyte.llm.arrow_groups import text_slices
 from geocyte.operators.joins import join_dimension
 
-# The bounded sample a dictionary is made of: documents per language, and characters of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 100, 1000
+# The bounded sample a dictionary is made of: documents per language, and characters of each, from so many places.
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, SAMPLE_PLACES = 100, 1000, 5
 BLOCK, LEVEL = 4096, 5
 MIN_MARGIN = 0.01
 UNKNOWN = "und"
@@ -32,14 +32,18 @@ def learn_dictionaries(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS,
     """A dictionary per language from ``(doc_id, text, lang)``; rows without text or lang are left out.
 
     At most ``documents`` texts per language, chosen by a hash of doc_id, and at
-    most ``characters`` of each come to the driver.
+    most ``characters`` of each come to the driver.  Those are taken from hashed
+    places all over the text, one in each of its equal parts.
     """
     usable = labelled.where("lang is not null and length(trim(text)) > 0").select(
         F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), "text")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= documents)
-    rows = join_dimension(usable, chosen.distinct(), ["doc_id", "lang"]).select(
-        "lang", "_n", F.substring("text", 1, characters).alias("text")).collect()
+    size, part = characters // SAMPLE_PLACES, F.length("text") / SAMPLE_PLACES
+    places = [F.substring("text", (part * i + F.pmod(F.xxhash64("doc_id", F.lit(i)), F.greatest(F.lit(1), F.floor(part - size) + 1))
+                                   ).cast("int") + 1, F.lit(size)) for i in range(SAMPLE_PLACES)]
+    sample = F.when(F.length("text") <= characters, F.col("text")).otherwise(F.concat_ws("\n", *places))
+    rows = join_dimension(usable, chosen.distinct(), ["doc_id", "lang"]).select("lang", "_n", sample.alias("text")).collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["_n"], r["text"])):
         texts.setdefault(row["lang"], []).append(row["text"])

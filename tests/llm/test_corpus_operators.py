@@ -87,6 +87,13 @@ def test_languages_on_held_out_texts(spark):
     assert got[1000]["lang_pred"] == got[1001]["lang_pred"] == "und"
 
 
+def test_dictionaries_learn_from_whole_texts(spark):
+    text = "header " * 300 + "".join(f"part{i:04d} " for i in range(2000))
+    learned = languages.learn_dictionaries(spark.createDataFrame([(1, text, "en"), (2, "short", "en")], "doc_id bigint, text string, lang string"))
+    parts = {int(p) // 400 for p in re.findall("part([0-9]{4})", learned["en"].decode())}
+    assert len(parts) >= 3 and "short" in learned["en"].decode() and len(learned["en"]) < 1100
+
+
 def test_budget_is_met_as_nearly_as_any_choice():
     rng = random.Random(7)
     for _ in range(60):
@@ -100,18 +107,21 @@ def test_budget_is_met_as_nearly_as_any_choice():
         assert words_taken == max(x for combo in itertools.product(*free) if (x := sum(s * t for s, t in zip(sizes, combo))) <= budget)
 
 
-def test_budget_is_met_from_either_side():
+@pytest.mark.parametrize(("factor", "within"), [(1, 0), (1000, 0.01), (10**7, 0.01)])
+def test_budget_is_met_from_either_side(factor, within):
     rng = random.Random(4)
     for _ in range(60):
-        sizes = rng.sample(range(3, 60), 3)
+        sizes = [factor * s + rng.randrange(max(1, factor // 2)) for s in rng.sample(range(3, 60), 3)]
         counts, repeats = [rng.randrange(1, 3) for _ in sizes], rng.randrange(1, 4)
         budget = rng.randrange(0, sum(s * c for s, c in zip(sizes, counts)) + 1)
         taken = mixing.fit_nearest(sizes, counts, budget, repeats)
         assert all(0 <= t <= c * repeats for t, c in zip(taken, counts))
         every = itertools.product(*(range(c * repeats + 1) for c in counts))
-        assert abs(budget - sum(s * t for s, t in zip(sizes, taken))) == min(abs(budget - sum(s * t for s, t in zip(sizes, x))) for x in every)
+        best = min(abs(budget - sum(s * t for s, t in zip(sizes, x))) for x in every)
+        assert abs(budget - sum(s * t for s, t in zip(sizes, taken))) <= best + within * budget
     assert mixing.fit_nearest([5_000_000, 1000], [1, 1000], 4_000_000, 3) in ([1, 0], [0, 3000])
     assert mixing.fit_nearest([1000], [1], 900, 3) == [1]
+    assert mixing.fit_nearest([95_000, 560_000, 568_000], [1, 1, 1], 188_240, 2) == [2, 0, 0]
 
 
 def test_mix_repeats_small_documents_beside_a_dominant_one(spark):
