@@ -3,8 +3,8 @@
 Every source gets a share of all words by weight, at most ``max_repeats`` times
 its own size.  Whole passes over a source come first.  The budget that is left,
 less than one pass, is filled from the source's counts of documents by exact
-size: first the same fraction of every size, then the largest that fit, and the
-last words by a bounded knapsack over the remaining counts.  The result may end
+size: first the same fraction of every size, then by a bounded knapsack over the
+remaining counts, in coarser units while the budget is large.  The result may end
 below or above the budget, whichever is nearer, and documents are repeated up to
 the limit where one more copy of each does not meet it.  Which documents of a
 size are taken is decided by a seeded hash.
@@ -23,7 +23,8 @@ from geocyte.operators.ranking import number_rows
 from geocyte.session import state_root
 
 MAX_REPEATS = 3
-KNAPSACK_WORDS = 100_000  # the budget that the knapsack may fill; larger rests go to large documents first
+KNAPSACK_WORDS = 100_000  # the largest budget that the knapsack fills by the word
+_LEAST_UNITS = 200  # a document is filled in by units of several words if it has so many of them
 _HASH_BITS = 16
 
 
@@ -51,39 +52,57 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max
     return weighed.withColumn("target", F.least(cap.cast("double"), F.col("_weight") * F.lit(float(level)))).drop("_weight")
 
 
+def knapsack(sizes: list[int], counts: list[int], room: int) -> list[int]:
+    """How many of each size to take so that their sum is the largest that fits ``room`` (a bounded knapsack)."""
+    taken = [0] * len(sizes)
+    room = min(room, sum(s * c for s, c in zip(sizes, counts, strict=True)))
+    # Bit w of ``reached`` says whether w words can be made of the bundles so far.
+    reached, bundles, mask = 1, [], (1 << (room + 1)) - 1
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        free, size = min(counts[i], room // sizes[i]), 1
+        while free > 0 and not reached >> room & 1:
+            size = min(size, free)
+            bundles.append((i, size, reached))
+            reached |= (reached << size * sizes[i]) & mask
+            free, size = free - size, size * 2
+    words = reached.bit_length() - 1
+    for i, n, before in reversed(bundles):
+        if not before >> words & 1:
+            taken[i] += n
+            words -= n * sizes[i]
+    return taken
+
+
 def fit_budget(sizes: list[int], counts: list[int], budget: int, knapsack_words: int = KNAPSACK_WORDS,
                even: bool = True) -> list[int]:
     """How many documents of each size to take so that their words come nearest to ``budget`` from below.
 
     ``sizes`` are distinct and positive.  Unless ``even`` is false, the same
-    fraction of every size is taken first.
+    fraction of every size is taken first.  What is left of the budget is filled by
+    a knapsack: in whole words once they are at most ``knapsack_words``, before that
+    in units of several words, for documents so large that rounding hardly matters.
     """
     total = sum(s * c for s, c in zip(sizes, counts, strict=True))
     taken = [c * budget // total if even else 0 for c in counts] if total > budget else list(counts)
     left = budget - sum(s * t for s, t in zip(sizes, taken, strict=True))
-    order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
-    for i in order:
+
+    def take(more: list[int]) -> int:
+        taken[:] = [t + m for t, m in zip(taken, more, strict=True)]
+        return left - sum(s * m for s, m in zip(sizes, more, strict=True))
+
+    unit = -(-left // knapsack_words)
+    while unit > 1:
+        large = [s >= _LEAST_UNITS * unit for s in sizes]
+        before, left = left, take(knapsack([-(-s // unit) for s in sizes], [
+            (c - t) * fits for c, t, fits in zip(counts, taken, large, strict=True)], left // unit))
+        unit = -(-left // knapsack_words) if left < before else 1
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
         if left <= knapsack_words:
             break
         more = min(counts[i] - taken[i], left // sizes[i])
         taken[i], left = taken[i] + more, left - more * sizes[i]
-    left = min(left, sum(s * (c - t) for s, c, t in zip(sizes, counts, taken, strict=True)))
-    if left > knapsack_words:  # every document left is larger than what is left of the budget
-        return taken
-    # Bit w of ``reached`` says whether w words can be made of the bundles so far.
-    reached, bundles, mask = 1, [], (1 << (left + 1)) - 1
-    for i in order:
-        free, size = min(counts[i] - taken[i], left // sizes[i]), 1
-        while free > 0 and not reached >> left & 1:
-            size = min(size, free)
-            bundles.append((i, size, reached))
-            reached |= (reached << size * sizes[i]) & mask
-            free, size = free - size, size * 2
-    words = reached.bit_length() - 1
-    for i, n, before in reversed(bundles):
-        if not before >> words & 1:
-            taken[i] += n
-            words -= n * sizes[i]
+    if left <= knapsack_words:
+        left = take(knapsack(sizes, [c - t for c, t in zip(counts, taken, strict=True)], left))
     return taken
 
 
@@ -92,14 +111,12 @@ def fit_nearest(sizes: list[int], counts: list[int], budget: int, repeats: int =
 
     A document may be taken up to ``repeats`` times.  Of equally near choices, the
     one with fewer repeats and an even share of all sizes wins.  The nearest of all
-    choices is found if all copies together have no more than ``KNAPSACK_WORDS`` words.
+    choices is found up to the rounding of ``fit_budget``.
     """
     best, missed = [0] * len(sizes), budget
     for even, times in dict.fromkeys([(True, 1), (True, repeats), (False, 1), (False, repeats)]):
         copies = [c * times for c in counts]
         total = sum(s * c for s, c in zip(sizes, copies, strict=True))
-        if not even and total > KNAPSACK_WORDS:
-            continue
         below = fit_budget(sizes, copies, budget, even=even)
         # What is left out fits its own budget from below, so what is taken ends above.
         left_out = fit_budget(sizes, copies, max(0, total - budget), even=even)
