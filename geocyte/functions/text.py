@@ -60,11 +60,6 @@ def short_name(locality_key: Column) -> Column:
     return F.substring_index(locality_key, ",", 1)
 
 
-def country_of_key(locality_key: Column) -> Column:
-    """The country: the last of the three comma pieces of a locality key."""
-    return F.element_at(F.split(locality_key, ", "), -1)
-
-
 def place_stop_words(place_name: Column) -> Column:
     """Words of a place's own name that must not count as tags of its photos.
 

@@ -1,8 +1,8 @@
 """Column expressions for feature vectors and nearest-centre search.
 
 Centres are small (k rows of d values) and travel as literals in the
-expression, so assigning points to centres is a plain projection: no join, no
-shuffle, and it stays inside whole-stage code generation.
+expression, so assigning points to centres is a plain projection: no join and no
+shuffle.
 """
 
 from __future__ import annotations
@@ -14,28 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def squared_distance(features: Sequence[Column], centre: Sequence[float]) -> Column:
-    """Sum of squared differences, added in feature order."""
-    terms = [(f - F.lit(float(c))) * (f - F.lit(float(c))) for f, c in zip(features, centre)]
-    return reduce(lambda a, b: a + b, terms)
-
-
-def nearest_centre(features: Sequence[Column],
-                   centres: Sequence[tuple[int, Sequence[float]]]) -> Column:
-    """Struct (dist, cluster_id) of the nearest centre by Euclidean distance.
-
-    The smallest distance is found first; the cluster is the lowest id whose
-    distance equals it, so ties go to the lowest id.
-    """
-    ordered = sorted(centres, key=lambda c: c[0])
-    dists = [F.sqrt(squared_distance(features, centre)) for _, centre in ordered]
-    best = dists[0] if len(dists) == 1 else F.least(*dists)
-    if len(ordered) == 1:
-        cid = F.lit(int(ordered[0][0]))
-    else:
-        cid = F.coalesce(*[F.when(d == best, F.lit(int(c))) for (c, _), d in zip(ordered, dists)])
-    return F.struct(best.alias("dist"), cid.alias("cluster_id"))
+# Up to so many squared differences are written out in the generated code; more would not compile.
+MAX_WRITTEN_TERMS = 200
 
 
 def _literal(v: float) -> str:
@@ -48,6 +28,17 @@ def _distance_sql(features: Sequence[str], centre: Sequence[float]) -> str:
     return f"sqrt({' + '.join(terms)})"
 
 
+def _nearest_of_list(features: Sequence[str], centres: Sequence[tuple[int, Sequence[float]]]) -> Column:
+    """Struct (dist, cluster_id) of the nearest centre, with all centres in one array value."""
+    rows = ", ".join(f"named_struct('id', {int(cid)}, 'at', array({', '.join(map(_literal, c))}))" for cid, c in centres)
+
+    def distance(centre: Column) -> Column:
+        gaps = [F.col(f"`{f}`") - centre["at"][i] for i, f in enumerate(features)]
+        return F.struct(F.sqrt(reduce(lambda a, b: a + b, [g * g for g in gaps])).alias("dist"), centre["id"].alias("cluster_id"))
+
+    return F.array_min(F.transform(F.expr(f"array({rows})"), distance))
+
+
 def with_nearest_many(df: DataFrame, features: Sequence[str],
                       models: Sequence[Sequence[tuple[int, Sequence[float]]]], prefix: str = "_a") -> DataFrame:
     """Add one struct column ``{prefix}{i}`` = (dist, cluster_id) per centre set ``models[i]``.
@@ -57,12 +48,17 @@ def with_nearest_many(df: DataFrame, features: Sequence[str],
     the lowest id reaching it are then read from those columns, so the work
     grows linearly with the number of centres.  The expressions are sent as
     SQL text, two projections for all sets together, which keeps building
-    the plan cheap when there are many centres.
+    the plan cheap when there are many centres.  A set with more than
+    ``MAX_WRITTEN_TERMS`` coordinates is searched as one array instead.
     """
     distance_cols = []
     picks = []
+    lists = {}
     for i, centres in enumerate(models):
         ordered = sorted(centres, key=lambda c: c[0])
+        if len(ordered) * len(features) > MAX_WRITTEN_TERMS:
+            lists[f"{prefix}{i}"] = _nearest_of_list(features, ordered)
+            continue
         names = [f"{prefix}{i}_d{j}" for j in range(len(ordered))]
         distance_cols += [f"{_distance_sql(features, c)} AS `{n}`" for (_, c), n in zip(ordered, names)]
         best = f"`{names[0]}`" if len(names) == 1 else f"least({', '.join(f'`{n}`' for n in names)})"
@@ -73,7 +69,8 @@ def with_nearest_many(df: DataFrame, features: Sequence[str],
                 f"CASE WHEN `{n}` = {best} THEN {int(c)} END" for (c, _), n in zip(ordered, names)) + ")"
         picks.append(f"named_struct('dist', {best}, 'cluster_id', {cid}) AS `{prefix}{i}`")
     keep = [f"`{c}`" for c in df.columns]
-    return df.selectExpr(*keep, *distance_cols).selectExpr(*keep, *picks)
+    staged = df.withColumns(lists) if lists else df
+    return staged.selectExpr(*keep, *lists, *distance_cols).selectExpr(*keep, *lists, *picks)
 
 
 def with_nearest(df: DataFrame, features: Sequence[str],

@@ -11,14 +11,17 @@ spread over many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocyte.operators import clustering, ranking
+from geocyte.session import state_root
 
 TRIM_FRACTION = 0.1
+_STEPS = 200  # quantiles that are estimated per cluster
 
 
 def model_quotas(model: DataFrame, fraction: float = TRIM_FRACTION) -> DataFrame:
@@ -57,18 +60,18 @@ def _bands(keyed: DataFrame) -> dict[int, tuple[float, float, int]]:
     margin to either side of the cut, checked by exact counts; where a check
     fails the band is open on that side.
     """
-    stats = keyed.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"), F.max("quota").alias("quota")).collect()
-    quota = {int(r["cluster_id"]): (int(r["n"]), int(r["quota"] or 0)) for r in stats}
-    shares = {}
-    for cid, (n, q) in quota.items():
-        margin = 0.01 * n + 100
-        shares[cid] = tuple(min(1.0, max(0.0, 1.0 - (q + m) / n)) for m in (margin, -margin))
-    probs = sorted({p for pair in shares.values() for p in pair})
-    if not probs:
+    stats = keyed.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("quota").alias("quota"),
+        F.percentile_approx("_dkey", [i / _STEPS for i in range(_STEPS + 1)], 10000).alias("t")).collect()
+    if not stats:
         return {}
-    found = {int(r["cluster_id"]): r["t"] for r in keyed.groupBy("cluster_id").agg(
-        F.percentile_approx("_dkey", probs, 10000).alias("t")).collect()}
-    edges = {cid: tuple(float(found[cid][probs.index(p)]) for p in pair) for cid, pair in shares.items()}
+    quota = {int(r["cluster_id"]): (int(r["n"]), int(r["quota"] or 0)) for r in stats}
+    edges = {}
+    for r in stats:
+        n, q = quota[int(r["cluster_id"])]
+        margin = 0.005 * n + 100
+        steps = math.floor((1 - (q + margin) / n) * _STEPS), math.ceil((1 - (q - margin) / n) * _STEPS)
+        edges[int(r["cluster_id"])] = tuple(float(r["t"][min(_STEPS, max(0, i))]) for i in steps)
     low, high = (_per_cluster({cid: pair[i] for cid, pair in edges.items()}) for i in (0, 1))
     counts = {int(r["cluster_id"]): r for r in keyed.groupBy("cluster_id").agg(
         F.count_if(F.col("_dkey") >= low).alias("from_low"), F.count_if(F.col("_dkey") > high).alias("above")).collect()}
@@ -91,6 +94,9 @@ def _per_cluster(values: dict[int, float]) -> Column:
 def _keyed(with_quota: DataFrame, d: int, first_cluster_by_feature: bool) -> tuple[DataFrame, list[Column]]:
     """The points with the key that orders removal, and the whole order.
 
+    They are written once to the checkpoint folder, so that every later step reads
+    assigned points instead of working out all distances again.
+
     With ``first_cluster_by_feature`` cluster 1 is ordered by its features only,
     reproducing results made that way.
     """
@@ -98,13 +104,14 @@ def _keyed(with_quota: DataFrame, d: int, first_cluster_by_feature: bool) -> tup
     if first_cluster_by_feature:
         key = F.when(F.col("cluster_id") == 1, F.col("features")[0]).otherwise(key)
     order = [F.desc("_dkey"), *(F.desc(F.col("features")[i]) for i in range(d)), F.asc("sample")]
-    return with_quota.withColumn("_dkey", key), order
+    state_root(with_quota.sparkSession)
+    return with_quota.withColumn("_dkey", key).checkpoint(eager=True), order
 
 
 def trim_outliers(with_quota: DataFrame, d: int, first_cluster_by_feature: bool = False) -> DataFrame:
     """The points that survive: position in the removal order beyond the quota.
 
-    Only points near a cluster's cut are sorted; nothing is cached.
+    Only points near a cluster's cut are sorted.
     """
     keyed, order = _keyed(with_quota, d, first_cluster_by_feature)
     bands = _bands(keyed)

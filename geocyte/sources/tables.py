@@ -91,16 +91,3 @@ def table_path(folder: str, name: str) -> str:
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table from ``folder/name.parquet`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def union_rows(*tables: DataFrame) -> DataFrame:
-    """Several inputs of one kind as one table, repeated rows kept."""
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
-
-
-def load_many(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
-    """Read several Parquet inputs of one kind as one table, keeping repeats."""
-    return spark.read.schema(SCHEMAS[name]).parquet(*paths)

@@ -82,6 +82,17 @@ def test_kmeans_nd(spark, duck, folder, valid):
         assert all(close(a, b) for a, b in zip(got[cid]["centre"], centre))
 
 
+def test_many_centres(spark, folder, valid):
+    from geocyte.operators import clustering as cl
+
+    x = valid[list(MARKERS)].to_numpy()
+    start = {i + 1: [float(v) for v in x[i * (len(x) // 200)]] for i in range(200)}
+    m, _, n, steps, _ = brute_kmeans(x, start, max_iter=2)
+    run = cl.kmeans(cj.valid_measurements(spark, folder), MARKERS, start, max_iter=2)
+    assert run.steps == steps and [run.sizes[c] for c in sorted(start)] == list(n)
+    assert all(close(a, b) for c in sorted(start) for a, b in zip(run.centres[c], m[c - 1]))
+
+
 def test_kmeans_from_centres_twin(spark, duck, folder, valid):
     markers, start = start_set(duck, "s3_k4_twin")
     m, against, n, steps, _ = brute_kmeans(valid[markers].to_numpy(), start)

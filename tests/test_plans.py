@@ -30,3 +30,10 @@ def test_cell_jobs_stay_in_the_jvm(spark, folder):
                 cytometry_jobs.classify_cells, cytometry_jobs.measurement_rejects):
         plan = plan_of(job(spark, folder))
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_trimming_reads_the_cells_once(spark, folder):
+    # The assigned cells are kept for the run, so the result no longer reads the table.
+    for job in (cytometry_jobs.trim_outliers, cytometry_jobs.trimmed_cells):
+        plan = plan_of(job(spark, folder))
+        assert "measurements.parquet" not in plan and "ExistingRDD" in plan
