@@ -1,102 +1,40 @@
-"""Keyed tables that change by identified batches, each batch applied once.
+"""Tables that grow by identified batches, each batch a folder of its own.
 
-A table lives in a folder as numbered versions.  A version holds only the rows
-of its batch: counts to add, or rows that replace those of their keys.  Readers
-put the versions together by key, so a small batch writes little however large
-the table is.  Every ``WHOLE_EVERY`` versions the whole table is written, and
-readers start from there.
-
-A version counts once its commit file exists, which names the batch and is
-written last.  A run stopped mid-way leaves no commit, so its rows are ignored;
-a batch that has a commit is skipped when it comes again.
+A batch is written in overwrite mode to ``batch=<id>``, so one that comes again
+after a stop replaces itself and counts once.  Readers put the batches together by
+key: counts add up, and of replaced rows the latest batch's stand.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocyte.sources import files
 
-WHOLE_EVERY = 20
-
-
-class CountTable:
-    """A keyed table in ``path`` (counts by key, or any rows by key), one batch at a time.
-
-    ``count`` names the column that ``merge`` adds up; ``upsert`` replaces rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], count: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.count = count
-        self.schema = schema
-
-    def _commits(self) -> list[str]:
-        """Names of the commit files, oldest first: the version's number and the batch."""
-        return sorted(n for n in files.list_names(self.spark, f"{self.path}/commits") if not n.startswith("."))
-
-    def _commit(self, name: str) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.path}/commits/{name}"))
 
-    def version(self) -> int:
-        return len(self._commits())
+def write_batch(rows: DataFrame, path: str, batch_id: str | int) -> None:
+    """Write a batch's rows, in place of an earlier attempt at the same batch."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={quote(str(batch_id), safe='')}")
 
-    def batches(self) -> list[str]:
-        return [unquote(name.partition("-")[2]) for name in self._commits()]
 
-    def read(self) -> DataFrame:
-        """The table as of now, one row per key."""
-        parts = []
-        for name in reversed(self._commits()):
-            parts.append(self._commit(name))
-            if parts[-1]["whole"]:
-                break
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, _version bigint").parquet(
-            *(f"{self.path}/{part['folder']}" for part in parts))
-        return self._by_key(rows, parts[0]["adds"]) if len(parts) > 1 else rows.drop("_version")
+def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    schema = f"{schema}, batch string"
+    if not files.list_names(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
-    def merge(self, batch_id: str, counts: DataFrame) -> bool:
-        """Add a batch's counts (columns: keys, count); False when already merged."""
-        summed = counts.groupBy(*self.keys).agg(F.sum(self.count).cast("bigint").alias(self.count))
-        return self._apply(batch_id, summed, adds=True)
 
-    def upsert(self, batch_id: str, rows: DataFrame) -> bool:
-        """Replace the rows of the batch's keys (one row each) and insert new keys; False when already applied."""
-        return self._apply(batch_id, rows, adds=False)
+def read_sums(spark: SparkSession, path: str, keys: Sequence[str], count: str, schema: str) -> DataFrame:
+    """Per key, the sum of ``count`` over all batches."""
+    return _batches(spark, path, schema).groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
 
-    def _by_key(self, rows: DataFrame, adds: bool) -> DataFrame:
-        columns = [c for c in rows.columns if c != "_version"]
-        if adds:
-            value = F.sum(self.count).cast("bigint").alias(self.count)
-            return rows.groupBy(*self.keys).agg(value).select(*columns)
-        values = [c for c in columns if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_version").alias("_newest"))
-        return newest.select(*(F.col(c) if c in self.keys else F.col(f"_newest.{c}").alias(c) for c in columns))
 
-    def _apply(self, batch_id: str, rows: DataFrame, adds: bool) -> bool:
-        if batch_id in self.batches():
-            return False
-        commits = self._commits()
-        version = len(commits) + 1
-        # Versions that are read together all add or all replace.
-        whole = version % WHOLE_EVERY == 0 or not commits or self._commit(commits[-1])["adds"] != adds
-        current = self.read()
-        rows = rows.select(*current.columns)
-        if whole and commits:
-            rows = self._by_key(current.withColumn("_version", F.lit(0)).unionByName(
-                rows.withColumn("_version", F.lit(1))), adds)
-        folder = f"v={version:08d}-{uuid.uuid4().hex}"
-        rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(f"{self.path}/{folder}")
-        files.write_text(self.spark, f"{self.path}/commits/{version:08d}-{quote(batch_id, safe='')}",
-                         json.dumps({"folder": folder, "whole": whole, "adds": adds}))
-        return True
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
+    """Per key, the values of its latest batch; batches are numbered."""
+    newest = _batches(spark, path, schema).groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch").cast("bigint")).alias("_newest"))
+    return newest.select(*keys, *(F.col(f"_newest.{v}").alias(v) for v in values))

@@ -16,6 +16,7 @@ from geocyte.functions import text
 from geocyte.operators import photos as ph
 from geocyte.operators import places as pl
 from geocyte.operators import ranking
+from geocyte.operators.incremental import read_sums, write_batch
 from geocyte.operators.joins import join_dimension
 from geocyte.operators.sketches import distinct_count_estimate, frequent_keys
 from geocyte.session import state_root
@@ -311,27 +312,17 @@ def approx_distinct_tags_per_locality(spark: SparkSession, folder: str) -> DataF
 
 # --- incremental counts ---------------------------------------------------------------
 
-LOCALITY_COUNT_SCHEMA = "locality_key string, n_photos bigint"
-
-
-def locality_count_table(spark: SparkSession, path: str):
-    """The saved locality count table at ``path``."""
-    from geocyte.operators.incremental import CountTable
-    return CountTable(spark, path, ["locality_key"], "n_photos", LOCALITY_COUNT_SCHEMA)
-
-
 def merge_photo_batch(spark: SparkSession, places: DataFrame, photo_batch: DataFrame,
                       table_path: str, batch_id: str) -> DataFrame:
-    """Count a batch of photo rows per locality and merge it into the saved table.
+    """Count a batch of photo rows per locality and add it to the saved table.
 
     Returns the table after the merge (locality_key, locality, n_photos).  A
-    batch id already merged is skipped.
+    batch that comes again replaces itself.
     """
     joined = ph.photos_with_locality(photo_batch, pl.valid_places(places))
-    table = locality_count_table(spark, table_path)
-    table.merge(batch_id, ph.photos_per_locality_key(joined))
-    return table.read().select(
-        "locality_key", text.short_name(F.col("locality_key")).alias("locality"), "n_photos")
+    write_batch(ph.photos_per_locality_key(joined), table_path, batch_id)
+    counts = read_sums(spark, table_path, ["locality_key"], "n_photos", "locality_key string, n_photos bigint")
+    return counts.select("locality_key", text.short_name(F.col("locality_key")).alias("locality"), "n_photos")
 
 
 def top_localities_from_counts(counts: DataFrame, n: int = ph.TOP_LOCALITIES) -> DataFrame:

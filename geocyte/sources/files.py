@@ -7,7 +7,9 @@ written by the driver, through the same Hadoop file system Spark uses.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,22 +20,45 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def input_files(*tables: DataFrame) -> list[str]:
+    """Path, size and modification time of the files that tables are read from."""
+    found = []
+    for table in tables:
+        names: dict[str, set[str]] = {}
+        for file in table.inputFiles():
+            folder, _, name = file.rpartition("/")
+            names.setdefault(folder, set()).add(unquote(name))
+        for folder in names:
+            fs, path = _fs(table.sparkSession, folder)
+            found += [f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(path)
+                      if s.getPath().getName() in names[folder]]
+    return sorted(found)
+
+
 def input_digest(*tables: DataFrame) -> str:
-    """A digest of the files that tables are read from: paths, sizes and modification times.
+    """A digest of the files that tables are read from; it changes when a file does.
 
-    It changes when a file does.  A table that is not read from files gets a new
-    digest each time, since nothing shows whether it is the same.
+    A table that is not read from files gets a new digest each time, since nothing
+    shows whether it is the same.
     """
-    digest = hashlib.sha1()
-    for table in tables:
-        spark, names = table.sparkSession, set(table.inputFiles())
-        if not names:
-            return uuid.uuid4().hex
-        for folder in sorted({name.rpartition("/")[0] for name in names}):
-            fs, path = _fs(spark, folder)
-            for status in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
-                digest.update(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}\n".encode())
-    return digest.hexdigest()
+    if not all(table.inputFiles() for table in tables):
+        return uuid.uuid4().hex
+    return hashlib.sha1("\n".join(input_files(*tables)).encode()).hexdigest()
+
+
+def follow_input(spark: SparkSession, root: str, table: DataFrame) -> str:
+    """The folder under ``root`` for what is known of a table that new files are added to.
+
+    The files seen are noted there.  If one of them has changed or gone, what was
+    worked out of it no longer holds, and a new folder is begun.
+    """
+    current = input_files(table)
+    last = max((int(name[6:]) for name in list_names(spark, root) if name.startswith("input-")), default=1)
+    noted = f"{root}/input-{last}/files.json"
+    if "files.json" in list_names(spark, f"{root}/input-{last}") and set(json.loads(read_text(spark, noted))) - set(current):
+        last += 1
+    write_text(spark, f"{root}/input-{last}/files.json", json.dumps(current))
+    return f"{root}/input-{last}"
 
 
 def open_attempt(spark: SparkSession, state_dir: str) -> str:

@@ -6,16 +6,17 @@ under the session's state folder, so a restarted run continues from the
 offsets it committed: no row is lost and none is counted twice.
 
 Running totals use Spark's state store (a streaming ``groupBy``) in update
-mode.  Each micro-batch's updated totals replace the rows of their keys in a
-result table (``operators.incremental.CountTable``: committed versions that
-record the batches applied).  A micro-batch writes its own keys only, and one
-replayed after a failure is not applied twice.  Labelled rows go to
-Spark's file sink, whose commit log makes appends exactly-once.
+mode.  Each micro-batch writes the updated totals of its keys to a folder of its
+own, and one replayed after a failure replaces itself; readers take each key's
+latest total.  Labelled rows go to Spark's file sink, whose commit log makes
+appends exactly-once.  If a file that was read has changed or gone, or a dimension
+has changed, the totals start afresh.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,15 @@ from geocyte.operators import clustering as cl
 from geocyte.operators import cytometry as cy
 from geocyte.operators import photos as ph
 from geocyte.operators import places as pl
-from geocyte.operators.incremental import CountTable
+from geocyte.operators.incremental import read_latest, write_batch
 from geocyte.operators.joins import join_dimension
 from geocyte.session import state_path
+from geocyte.sources.files import follow_input, input_digest
 from geocyte.sources.tables import DEFAULT_FEATURES, SCHEMAS, load, table_path
 
 # Files taken per micro-batch: bounds each batch's size while a backlog is read.
 FILES_PER_TRIGGER = 64
+PHOTO_TABLES = ["photos", "places"]
 
 
 def read_stream(spark: SparkSession, folder: str, name: str,
@@ -48,19 +51,11 @@ def read_stream(spark: SparkSession, folder: str, name: str,
             .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
-def run_upserts(updates: DataFrame, table: CountTable, checkpoint: str) -> None:
-    """Run a streaming aggregation until all available input is processed.
-
-    Each micro-batch's updated rows replace the rows of their keys in the
-    result table (a new committed version); a batch already applied, e.g.
-    replayed after a stop, is skipped.
-    """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(f"batch-{batch_id}", batch)
-
+def run_updates(updates: DataFrame, table: str, checkpoint: str) -> None:
+    """Run a streaming aggregation until all available input is processed, writing each micro-batch's updated rows."""
     query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(write_batch)
+             .foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
@@ -76,17 +71,21 @@ def run_appends(rows: DataFrame, table: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _paths(spark: SparkSession, job: str, folder: str, *params: object) -> tuple[str, str]:
-    root = state_path(spark, job, folder, *params)
-    return f"{root}/table", f"{root}/checkpoint"
+@contextmanager
+def _state(spark: SparkSession, job: str, folder: str, facts: str, *dimensions: str) -> Iterator[tuple[str, str]]:
+    """Folders for a job's table and checkpoint, for as long as the files read so far stay as they are."""
+    root = state_path(spark, job, folder, input_digest(*(load(spark, folder, name) for name in dimensions)))
+    state = follow_input(spark, root, load(spark, folder, facts))
+    yield f"{state}/table", f"{state}/checkpoint"
+    follow_input(spark, root, load(spark, folder, facts))  # notes files that came meanwhile
 
 
-def _counted(spark: SparkSession, job: str, folder: str, updates: DataFrame,
+def _counted(spark: SparkSession, job: str, folder: str, tables: Sequence[str], updates: DataFrame,
              keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
-    path, checkpoint = _paths(spark, job, folder)
-    table = CountTable(spark, path, keys, values[0], schema)
-    run_upserts(updates.select(*keys, *values), table, checkpoint)
-    return table.read()
+    """The running totals of ``updates``; ``tables`` names the streamed table, then the static ones."""
+    with _state(spark, job, folder, *tables) as (table, checkpoint):
+        run_updates(updates.select(*keys, *values), table, checkpoint)
+    return read_latest(spark, table, keys, values, schema)
 
 
 # --- photos -------------------------------------------------------------------------
@@ -102,7 +101,7 @@ def photos_per_locality_stream(spark: SparkSession, folder: str) -> DataFrame:
     dim = pl.valid_places(load(spark, folder, "places")).select("place_id", "locality_key")
     updates = join_dimension(photos, dim, "place_id").groupBy("locality_key").agg(
         F.count(F.lit(1)).alias("n_photos"))
-    counts = _counted(spark, "photos_per_locality_stream", folder, updates,
+    counts = _counted(spark, "photos_per_locality_stream", folder, PHOTO_TABLES, updates,
                       ["locality_key"], ["n_photos"], "locality_key string, n_photos bigint")
     return counts.select("locality_key", text.short_name(F.col("locality_key")).alias("locality"),
                          "n_photos")
@@ -116,7 +115,7 @@ def _tag_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def locality_tag_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned tag occurrences per locality, kept current over a photo stream."""
-    return _counted(spark, "locality_tag_counts_stream", folder, _tag_updates(spark, folder),
+    return _counted(spark, "locality_tag_counts_stream", folder, PHOTO_TABLES, _tag_updates(spark, folder),
                     ["locality_key", "tag"], ["n"], "locality_key string, tag string, n bigint")
 
 
@@ -126,10 +125,10 @@ def top_localities_with_tags_stream(spark: SparkSession, folder: str, n: int = p
     photos = read_stream(spark, folder, "photos").where(F.col("place_id").isNotNull()).select("place_id")
     dim = _tag_dimension(spark, folder)
     placed = join_dimension(photos, dim.select("place_id", "locality_key"), "place_id")
-    counts = _counted(spark, "top_localities_with_tags_stream/counts", folder,
+    counts = _counted(spark, "top_localities_with_tags_stream/counts", folder, PHOTO_TABLES,
                       placed.groupBy("locality_key").agg(F.count(F.lit(1)).alias("n_photos")),
                       ["locality_key"], ["n_photos"], "locality_key string, n_photos bigint")
-    tags = _counted(spark, "top_localities_with_tags_stream/tags", folder, _tag_updates(spark, folder),
+    tags = _counted(spark, "top_localities_with_tags_stream/tags", folder, PHOTO_TABLES, _tag_updates(spark, folder),
                     ["locality_key", "tag"], ["n"], "locality_key string, tag string, n bigint")
     top = ph.top_localities(counts, n)
     top_tags = ph.top_tags_per_locality(
@@ -145,7 +144,7 @@ def researcher_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     The stream keeps counts per sample; the experiments are joined when they are read.
     """
     valid = cy.valid_measurements(read_stream(spark, folder, "measurements")).select("sample")
-    per_sample = _counted(spark, "researcher_counts_stream", folder, cy.measurements_per_sample(valid),
+    per_sample = _counted(spark, "researcher_counts_stream", folder, ["measurements"], cy.measurements_per_sample(valid),
                           ["sample"], ["n"], "sample string, n bigint")
     pairs = cy.sample_researchers(load(spark, folder, "experiments"))
     return cy.measurements_per_researcher(cy.researcher_sample_counts(per_sample, pairs))
@@ -162,8 +161,8 @@ def classify_cells_stream(spark: SparkSession, folder: str, model_id: str = "m_k
     """Valid cells labelled with their nearest saved-model cluster as they arrive."""
     labelled = _labelled_stream(spark, folder, model_id).select(
         "sample", "fsc_a", "ssc_a", "cluster_id", "dist")
-    table, checkpoint = _paths(spark, "classify_cells_stream", folder, model_id)
-    run_appends(labelled, table, checkpoint)
+    with _state(spark, f"classify_cells_stream/{model_id}", folder, "measurements", "cluster_models") as (table, checkpoint):
+        run_appends(labelled, table, checkpoint)
     return spark.read.parquet(table)
 
 
@@ -172,7 +171,7 @@ def marker_means_per_cluster_stream(spark: SparkSession, folder: str, model_id:
     labelled = _labelled_stream(spark, folder, model_id)
     updates = labelled.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(f"sum_{m}") for m in DEFAULT_FEATURES])
-    sums = _counted(spark, "marker_means_per_cluster_stream", folder, updates, ["cluster_id"],
+    sums = _counted(spark, f"marker_means_per_cluster_stream/{model_id}", folder, ["measurements", "cluster_models"], updates, ["cluster_id"],
                     ["n", *[f"sum_{m}" for m in DEFAULT_FEATURES]],
                     "cluster_id int, n bigint, " + ", ".join(f"sum_{m} double" for m in DEFAULT_FEATURES))
     return sums.select("cluster_id", "n", *[(F.col(f"sum_{m}") / F.col("n")).alias(m) for m in DEFAULT_FEATURES])

@@ -359,46 +359,23 @@ def test_shard_bounds_and_marker_indices(spark):
     assert markers_by_index((8, 4, 3)) == ("ly6c", "cd11b", "sca1")
 
 
-def test_versioned_table_applies_each_batch_once(spark):
-    from geocyte.operators.incremental import CountTable
-    path = tempfile.mkdtemp(prefix="geocyte-table-")
-    table = CountTable(spark, path, ["k"], "n", "k string, n bigint")
-    batch1 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
-    batch2 = spark.createDataFrame([("b", 5), ("c", 1)], "k string, n bigint")
-    assert table.merge("one", batch1) and table.merge("two", batch2)
-    assert not table.merge("two", batch2)
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 7), ("c", 1)]
-    latest = CountTable(spark, tempfile.mkdtemp(prefix="geocyte-table-"), ["k"], "n", "k string, n bigint")
-    assert latest.upsert("one", batch1) and latest.upsert("two", batch2)
-    assert not latest.upsert("one", batch1)
-    assert sorted(tuple(r) for r in latest.read().collect()) == [("a", 1), ("b", 5), ("c", 1)]
-    assert latest.batches() == ["one", "two"]
-
-
-def test_versioned_table_writes_only_changed_keys_and_now_and_then_the_whole(spark, monkeypatch):
-    import glob
-    from geocyte.operators import incremental
-    monkeypatch.setattr(incremental, "WHOLE_EVERY", 4)
-    path = tempfile.mkdtemp(prefix="geocyte-table-")
-    table = incremental.CountTable(spark, path, ["k"], "n", "k string, n bigint")
+def test_batches_count_once_and_the_latest_rows_stand(spark):
+    from geocyte.operators.incremental import read_latest, read_sums, write_batch
 
     def rows(*values):
         return spark.createDataFrame(values, "k string, n bigint")
 
-    def written():
-        return [spark.read.parquet(p).count() for p in sorted(glob.glob(f"{path}/v=*"))]
-
-    assert table.merge("a/1: first", rows(("a", 1), ("b", 1), (None, 1)))
-    assert table.merge("2", rows(("a", 1))) and table.merge("3", rows((None, 2)))
-    assert written() == [3, 1, 1]
-    assert table.merge("4", rows(("c", 1))) and written()[-1] == 4
-    assert not table.merge("a/1: first", rows(("a", 1)))
-    expected = {"a": 2, "b": 1, None: 3, "c": 1}
-    assert dict(map(tuple, table.read().collect())) == expected
-    # Replacing rows of a table of counts, and counting on from there.
-    assert table.upsert("5", rows(("a", 10))) and table.upsert("6", rows(("b", 20)))
-    assert table.merge("7", rows(("a", 1)))
-    assert dict(map(tuple, table.read().collect())) == expected | {"a": 11, "b": 20}
+    schema, counts = "k string, n bigint", tempfile.mkdtemp(prefix="geocyte-table-")
+    assert read_sums(spark, counts, ["k"], "n", schema).collect() == []
+    write_batch(rows(("a", 1), ("b", 2), (None, 1)), counts, "a/1: first")
+    write_batch(rows(("b", 99)), counts, "two")
+    write_batch(rows(("b", 5), ("c", 1)), counts, "two")  # the same batch again, after a stop
+    write_batch(rows(("a", 1), ("b", 2), (None, 1)), counts, "a/1: first")
+    assert dict(map(tuple, read_sums(spark, counts, ["k"], "n", schema).collect())) == {"a": 1, "b": 7, "c": 1, None: 1}
+    totals = tempfile.mkdtemp(prefix="geocyte-table-")
+    for batch, n in ((2, 20), (10, 100), (9, 90)):
+        write_batch(rows(("a", n), (str(batch), n)), totals, batch)
+    assert dict(map(tuple, read_latest(spark, totals, ["k"], ["n"], schema).collect())) == {"a": 100, "2": 20, "9": 90, "10": 100}
 
 
 def test_per_group_kmeans_resumes_and_handles_groups_apart(spark):

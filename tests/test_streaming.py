@@ -51,3 +51,16 @@ def test_stream_picks_up_new_files_once(spark, folder):
     assert {r["locality_key"]: r["n_photos"] for r in second.collect()} == {k: 2 * v for k, v in once.items()}
     third = jobs.photos_per_locality_stream(spark, work).agg(F.sum("n_photos")).first()[0]
     assert third == 2 * sum(once.values())
+
+
+def test_stream_starts_afresh_when_its_table_is_replaced(spark, folder, tmp_path):
+    from geocyte.plans import photo_jobs
+    from geocyte.sources.tables import load
+
+    photos = load(spark, folder, "photos")
+    load(spark, folder, "places").write.parquet(f"{tmp_path}/places.parquet")
+    for part in (photos, photos.where("owner < '2000005'")):
+        part.write.mode("overwrite").parquet(f"{tmp_path}/photos.parquet")
+        batch, stream = (sorted(map(tuple, job(spark, str(tmp_path)).collect()))
+                         for job in (photo_jobs.photos_per_locality, jobs.photos_per_locality_stream))
+        assert stream == batch
