@@ -15,8 +15,11 @@
 4. The texts of those groups are compared exactly, again as a spanning forest.
 
 A pair of similarity 0.8 differs in more than 14 positions with probability
-0.0006, a pair of 0.85 with 0.00001.  Groups too large for one task are cut into
-blocks, and each pair of blocks is a task of its own.
+0.0006, a pair of 0.85 with 0.00001.
+
+A group of texts too large for one task is first compared with one of its members.
+All texts that match it are connected already, so only the others need to meet the
+whole group, block by block.
 """
 
 from __future__ import annotations
@@ -152,6 +155,65 @@ def _similar_texts(group: pa.Table, shingle_words: int, percent: int) -> Iterato
     return spanning_links(len(sets), near)
 
 
+def match_first(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Compare every text of a group with the group's document of id ``root``: (doc_id, root, text_key, near)."""
+    first = texts.where("doc_id = root").groupBy("root").agg(F.min("text").alias("first"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, own = None, np.empty(0)
+        for part, rows in text_slices(batches):
+            near = []
+            for text, other in zip(rows, part.column("first").cast(pa.binary()).to_pylist(), strict=True):
+                if other != known:
+                    known, own = other, shingle_set(other, shingle_words)
+                found = shingle_set(text, shingle_words)
+                shared = len(np.intersect1d(own, found, assume_unique=True))
+                near.append(100 * shared >= percent * (len(own) + len(found) - shared))
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(near)], ["doc_id", "root", "text_key", "near"])
+
+    return join_dimension(texts, first, "root").select("doc_id", "root", F.xxhash64("text").alias("text_key"), "text", "first").mapInArrow(
+        run, "doc_id bigint, root bigint, text_key bigint, near boolean")
+
+
+def meet_group(texts: DataFrame, most: int) -> DataFrame:
+    """Deal groups into tasks of (doc_id, text) in which every text marked ``other`` meets its whole group.
+
+    The group is cut into blocks of at most half of ``most`` bytes, and so are its
+    others; a task gets a block of each.
+    """
+    size = F.octet_length("text")
+    blocks = texts.groupBy("root").agg(*(F.ceil(F.sum(load) * 2 / most).cast("int").alias(name) for name, load in (
+        ("_all", size), ("_others", F.when(F.col("other"), size).otherwise(0))))).where("_others > 0")
+    row = F.xxhash64("doc_id", "text")
+    own, among = F.pmod(row, F.col("_all")), F.pmod(row, F.col("_others"))
+
+    def every(n: str, task) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(n) - 1), task)
+
+    with_others = every("_others", lambda i: F.xxhash64("root", i.cast("bigint"), own.cast("bigint")))
+    with_all = every("_all", lambda i: F.xxhash64("root", among.cast("bigint"), i.cast("bigint")))
+    tasks = F.when(F.col("other"), F.array_union(with_others, with_all)).otherwise(with_others)
+    return join_dimension(texts, blocks, "root").select("doc_id", "text", F.explode(tasks).alias("task"))
+
+
+def _similar(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Spanning links ``(a, b)`` between the similar texts of each group ``root``."""
+    def compare(tasks: DataFrame) -> DataFrame:
+        return _links(tasks, lambda group: _similar_texts(group, shingle_words, percent))
+
+    large = texts.groupBy("root").agg(F.sum(F.octet_length("text")).alias("_load")).where(
+        F.col("_load") > MAX_TEXT_BYTES).select("root").checkpoint(eager=True)
+    small = join_dimension(texts, large, "root", "left_anti").withColumnRenamed("root", "task")
+    matched = match_first(join_dimension(texts, large, "root", "left_semi"), shingle_words, percent).checkpoint(eager=True)
+    links = compare(small).unionByName(matched.where("near").select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
+    others = matched.where("not near").select("root").distinct().checkpoint(eager=True)
+    if others.isEmpty():
+        return links
+    flags = matched.groupBy("doc_id", "text_key").agg((~F.max("near")).alias("other"))
+    rest = join_dimension(texts, others, "root", "left_semi").withColumn("text_key", F.xxhash64("text"))
+    return links.unionByName(compare(meet_group(rest.join(flags, ["doc_id", "text_key"]), MAX_TEXT_BYTES)))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have ``100 * intersection >= percent * union``.
 
@@ -168,6 +230,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = signatures(docs, shingle_words).checkpoint(eager=True)
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.first("signature").alias("signature"))
+    # Kept on disk, so that Spark can split the join where one set has very many copies.
+    classes = classes.checkpoint(eager=True)
     copies = filled.join(classes.select("set_key", "first"), "set_key").where("doc_id != first").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
@@ -181,8 +245,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = join_dimension(docs.select(F.col("doc_id").cast("bigint"), "text").where("text is not null"),
                            members.withColumnRenamed("node", "doc_id"), "doc_id")
     worded = texts.where(F.col("text").rlike(r"[^ \t-\r]"))
-    similar = _links(in_tasks(worded, "root", F.octet_length("text"), MAX_TEXT_BYTES),
-                     lambda group: _similar_texts(group, shingle_words, percent))
+    similar = _similar(worded, shingle_words, percent)
     roots = connected_components(copies.unionByName(similar)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("root", "doc_id")
     return sets.join(roots, "doc_id", "left").select(

@@ -8,6 +8,8 @@ the working memory stays a small multiple of the text.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
 _PIECE = 1 << 16
@@ -15,6 +17,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SEPARATORS = np.zeros(256, dtype=bool)
 _SEPARATORS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_LONG = 512  # bytes of a word from which it gets a cryptographic hash
 _SAME = np.arange(1, 257, dtype=np.uint64)
 _LOWER = _SAME.copy()
 _LOWER[ord("A"): ord("Z") + 1] += 32
@@ -64,7 +67,10 @@ def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray,
         begin = starts[at:upto] - first
         out[at:upto] = (sums[ends[at:upto] - first] - sums[begin]) * down[begin]
         at = upto
-    return mix(out)
+    out = mix(out)
+    for i in np.flatnonzero(ends - starts >= _LONG):  # sums of powers can meet for long artificial words
+        out[i] = int.from_bytes(hashlib.blake2b(table[text[starts[i]: ends[i]]].astype(np.uint8).tobytes(), digest_size=8).digest(), "little")
+    return out
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -51,3 +51,26 @@ def test_groups_match_brute_force_also_when_groups_are_split(spark, monkeypatch)
     rows = nd.near_duplicates(docs).collect()
     assert {r["doc_id"]: r["component_id"] for r in rows} == want
     assert {r["doc_id"] for r in rows if r["kept"]} == set(want.values())
+
+
+def test_a_tight_group_is_not_multiplied(spark):
+    base = words(160, 1)
+    texts = [edited(base, 1, i) for i in range(120)] + [" ".join(words(160, 2))]
+    rows = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id bigint, text string, root bigint")
+    matched = nd.match_first(rows, 5, 80)
+    assert [r["doc_id"] for r in matched.where("not near").collect()] == [120]
+    # The odd one out meets the group, whose texts are each sent once.
+    marked = rows.withColumn("other", rows["doc_id"] == 120)
+    dealt = nd.meet_group(marked, 20_000).groupBy("task").agg({"doc_id": "collect_list"}).collect()
+    met = [set(r[1]) for r in dealt]
+    assert set().union(*(m for m in met if 120 in m)) == set(range(121)) and sum(len(m - {120}) for m in met) == 120
+    assert nd.meet_group(marked.withColumn("other", rows["doc_id"] < 0), 20_000).count() == 0
+
+
+def test_long_words_differ():
+    def turns(n):  # the sequence of Thue and Morse, whose halves have equal sums of powers
+        return "".join("ab"[bin(i).count("1") % 2] for i in range(n))
+
+    one, other = turns(4096), turns(4096).translate({97: 98, 98: 97})
+    assert nd.shingle_set(one.encode(), 5).tolist() != nd.shingle_set(other.encode(), 5).tolist()
+    assert nd.shingle_set(one.upper().encode(), 5).tolist() == nd.shingle_set(one.encode(), 5).tolist()
