@@ -1,6 +1,6 @@
 """Document fingerprints from closed syncmers.
 
-A window of 24 bytes is an anchor if the smallest hash among its 17 inner
+A window of 80 bytes is an anchor if the smallest hash among its 73 inner
 substrings of 8 bytes is the first or the last one.  Whether a window is an
 anchor depends on its own bytes only, so two texts that share a passage share
 that passage's anchors wherever it stands.  A fingerprint keeps all anchors of a
@@ -11,6 +11,7 @@ passage has one offset, and a single hash that both have by chance does not coun
 
 from __future__ import annotations
 
+import base64
 import hashlib
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from geocyte.llm.arrow_groups import text_slices
 
-INNER, WINDOW = 8, 24
+INNER, WINDOW = 8, 80  # with fewer than 3 anchors in 100 bytes, a fingerprint takes less than a fifth of its text
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,7 +45,9 @@ def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
         least = np.minimum(least[: len(least) - step], least[step:])
         width += step
     at = np.flatnonzero((least == inner[: n - span]) | (least == inner[span:]))
-    whole = _scatter(_scatter(inner[at] ^ _ODD) + _scatter(inner[at + INNER]) + inner[at + 2 * INNER])
+    whole = np.full(len(at), _ODD)
+    for part in range(0, WINDOW, INNER):
+        whole = _scatter(whole + inner[at + part])
     return at, (whole >> np.uint64(32)).astype(np.uint32)
 
 
@@ -111,7 +114,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     return (dealt.join(F.broadcast(guests), "_id", "left")  # one row per range
             .select("doc_id", "text", F.explode(places).alias("place")).where("place.range is not null")
             .select(F.col("place.range").cast("int").alias("range"), "place.is_guest", "doc_id", "text")
-            .repartition("range").sortWithinPartitions("range", "is_guest", "doc_id", F.xxhash64("text")))
+            .repartitionById(len(inner) + 1, "range").sortWithinPartitions("range", "is_guest", "doc_id", F.xxhash64("text")))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -129,8 +132,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         half = len(text) // 2
         edited = (text[: len(text) - half] + following[: 4 * half].decode("utf-8", "ignore")[:half]).encode("utf-8")
         changed = fingerprint(edited)
-        return (doc_id, len(text), hashlib.sha256(edited).hexdigest(), own.tobytes().hex(),
-                changed.tobytes().hex(), likeness(own, changed), likeness(own, other))
+        return (doc_id, len(text), hashlib.sha256(edited).hexdigest(), base64.b64encode(own.tobytes()).decode(),
+                base64.b64encode(changed.tobytes()).decode(), likeness(own, changed), likeness(own, other))
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), *(
         (name, pa.string()) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")),

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import itertools
@@ -7,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from geocyte.llm import archives, fingerprints, languages, mixing, quality
@@ -60,7 +62,19 @@ def test_anchors_do_not_depend_on_what_stands_before():
     at, hashes = fingerprints.anchors(passage)
     moved, same = fingerprints.anchors(b"something else stands here first: " + passage)
     offset = 34
-    assert set(zip(at + offset, hashes, strict=True)) <= set(zip(moved, same, strict=True)) and len(at) > 20
+    assert set(zip(at + offset, hashes, strict=True)) <= set(zip(moved, same, strict=True)) and len(at) > 5
+
+
+def test_anchors_are_closed_syncmers():
+    text = " ".join(words(400, 9)).encode()
+
+    def inner(at):
+        return fingerprints._scatter(np.frombuffer(text[at: at + 8], dtype="<u8"))[0]
+
+    want = [at for at in range(len(text) - 79) if min(h := [inner(at + i) for i in range(73)]) in (h[0], h[-1])]
+    at, hashes = fingerprints.anchors(text)
+    assert at.tolist() == want and len(set(hashes.tolist())) == len({text[i: i + 80] for i in want})
+    assert len(base64.b64encode(fingerprints.fingerprint(text).tobytes())) <= len(text) / 5
 
 
 def test_short_passage_is_found_in_a_long_text():
