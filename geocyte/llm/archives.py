@@ -31,6 +31,7 @@ ARC_FIELDS = {
 SCHEMA = pa.schema([(name, pa.string()) for name in (
     "record_id", "record_type", "target_uri", "date", "ip", "content_type", "http_headers", "payload_digest", "refers_to")]
     + [("payload", pa.binary())])
+FILE_BYTES = 100_000_000  # payload bytes of a written archive, on average
 _DDL = ", ".join(f"{f.name} {'binary' if f.name == 'payload' else 'string'}" for f in SCHEMA)
 
 
@@ -139,8 +140,8 @@ def _lines(fields: dict[str, Column]) -> Column:
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *(F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()))
 
 
-def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as gzipped WARC files, one per partition.
+def write_warc(records: DataFrame, path: str, records_per_file: int = 0) -> None:
+    """Write records as gzipped WARC files: one per partition, or several of so many records each.
 
     Needs the columns that ``read_arc`` returns.
     """
@@ -158,7 +159,13 @@ def write_warc(records: DataFrame, path: str) -> None:
     })
     # The writer ends each value with a newline, the last byte of a record.
     record = F.concat(header, F.lit("\r\n\r\n"), http, payload.cast("string"), F.lit("\r\n\r"))
-    records.select(record.alias("value")).write.option("compression", "gzip").option("lineSep", "\n").text(path)
+    records.select(record.alias("value")).write.option("compression", "gzip").option("lineSep", "\n").option(
+        "maxRecordsPerFile", records_per_file).text(path)
+
+
+def header_number(name: str) -> Column:
+    """The whole number in an HTTP header of a record; null if it is missing or empty."""
+    return F.nullif(F.regexp_extract("http_headers", rf"(?m)^{name}: (-?[0-9]+)\r?$", 1), F.lit("")).cast("bigint")
 
 
 def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, order: Column | None = None,
@@ -167,18 +174,39 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, order:
 
     Of the records with equal payloads of at least ``min_revisit_bytes`` bytes, the
     first by ``order`` (a column over the fields of ``read_arc``; by default the
-    capture time) is stored and the others revisit it; ties go to the smaller
-    record_id.  Digests are compared first, without payloads; the archives are
-    then read again for writing.
+    capture time; nulls come last) is stored and the others revisit it; ties go to
+    the smaller record_id.  Digests are compared first, without payloads; the
+    archives are then read again for writing.  Repeated records are kept each, and
+    without records an empty folder is written.
     """
     state_root(spark)
-    records = read_arc(spark, arc_path)
-    light = records.where(F.octet_length("payload") >= min_revisit_bytes).select(
-        "record_id", "payload_digest", F.struct((F.col("date") if order is None else order).alias("order"), "record_id").alias("place")
-    ).checkpoint(eager=True)
-    first = light.groupBy("payload_digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = join_dimension(light, first, "payload_digest").where("record_id != first.record_id").select(
+    records, by = read_arc(spark, arc_path), F.col("date") if order is None else order
+    light = records.select(
+        "record_id", "payload_digest", F.octet_length("payload").cast("bigint").alias("size"),
+        F.struct(by.isNull().alias("last"), by.alias("order"), "record_id").alias("place")).checkpoint(eager=True)
+    count, size = light.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    comparable = light.where(F.col("size") >= min_revisit_bytes)
+    first = comparable.groupBy("payload_digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    revisits = join_dimension(comparable, first, "payload_digest").where("record_id != first.record_id").select(
         "record_id", F.col("first.record_id").alias("refers_to"))
     decided = join_dimension(records.drop("refers_to"), revisits, "record_id", "left")
     write_warc(decided.withColumn("record_type", F.when(F.col("refers_to").isNotNull(), F.lit("revisit"))
-                                  .otherwise(F.col("record_type"))), warc_path)
+                                  .otherwise(F.col("record_type"))), warc_path, max(1, FILE_BYTES * count // max(1, size)))
+
+
+def stored_payloads(spark: SparkSession, warc_path: str, id_header: str) -> DataFrame:
+    """What the archives hold for each record, by the number in its HTTP header ``id_header``.
+
+    Returns page_id (that number, null without one), payload_bytes, payload_digest,
+    record_type (response or revisit) and refers_to (for revisits, the page_id of
+    the record that stores the payload).
+    """
+    state_root(spark)
+    records = read_warc(spark, warc_path).select(
+        "record_id", "record_type", "payload_digest", F.col("refers_to").alias("_stored"), header_number(id_header).alias("page_id"),
+        F.when(F.col("record_type") == "revisit", header_number("Content-Length")).otherwise(
+            F.octet_length("payload")).cast("bigint").alias("payload_bytes")).checkpoint(eager=True)
+    stored = records.where("record_type != 'revisit'").select(F.col("record_id").alias("_stored"), F.col("page_id").alias("refers_to"))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return records.where("_stored is not null").join(stored, "_stored").select(*columns).unionByName(
+        records.where("_stored is null").withColumn("refers_to", F.lit(None).cast("bigint")).select(*columns))

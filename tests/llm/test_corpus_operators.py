@@ -183,3 +183,32 @@ def test_arc_versions_become_warc(spark, tmp_path):
     assert later["refers_to"] == first["record_id"] and later["payload_digest"] == first["payload_digest"]
     with pytest.raises(ValueError, match="declared length"):
         list(archives.parse_arc("cut.arc", _arc(1, [(b"http://a.example/ 192.0.2.1 2001 text/html", page)])[:-20]))
+
+
+def test_each_payload_is_stored_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "FILE_BYTES", 200)
+    rng = random.Random(3)
+    pages = [(rng.choice([i, i, None]), rng.choice([b"", b"one", b"two\r\n\r\n", "é".encode() * 30, b"page %d" % i])) for i in range(60)]
+    pages += pages[:5]  # repeated pages
+
+    def block(page_id, html):
+        return b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\nX-Id: %s\r\n\r\n" % (len(html), b"" if page_id is None else b"%d" % page_id) + html
+
+    (tmp_path / "arc").mkdir()
+    for i in range(3):
+        (tmp_path / "arc" / f"{i}.arc").write_bytes(_arc(1, [(b"http://a.example/ 192.0.2.1 2001 text/html", block(*p)) for p in pages[i::3]]))
+    archives.convert_archives(spark, str(tmp_path / "arc"), str(tmp_path / "warc"), order=archives.header_number("X-Id"))
+    assert len(list((tmp_path / "warc").glob("part-*"))) > 3
+    got = archives.stored_payloads(spark, str(tmp_path / "warc"), "X-Id").collect()
+    stored = {html: min((p for p, h in pages if h == html and p is not None), default=None) for _, html in pages}
+    want = Counter((p, len(h), archives.payload_digest(h), stored[h]) for p, h in pages)
+    assert Counter((r["page_id"], r["payload_bytes"], r["payload_digest"], r["refers_to"] if r["record_type"] == "revisit" else r["page_id"])
+                   for r in got) == want
+    assert Counter(r["payload_digest"] for r in got if r["record_type"] == "response") == Counter(map(archives.payload_digest, stored))
+
+
+def test_no_records_make_empty_archives(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "none.arc").write_bytes(_arc(1, []))
+    archives.convert_archives(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
+    assert archives.stored_payloads(spark, str(tmp_path / "warc"), "X-Id").collect() == []
