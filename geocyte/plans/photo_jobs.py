@@ -27,12 +27,18 @@ def _dimension(spark: SparkSession, folder: str) -> DataFrame:
     return pl.valid_places(load(spark, folder, "places"))
 
 
+def _kept_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The place dimension, worked out once: joins first measure it, then read it."""
+    state_root(spark)
+    return _dimension(spark, folder).checkpoint(eager=True)
+
+
 def _tag_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return ph.locality_dimension(_dimension(spark, folder))
+    return ph.locality_dimension(_kept_dimension(spark, folder))
 
 
 def _joined(spark: SparkSession, folder: str) -> DataFrame:
-    return ph.photos_with_locality(load(spark, folder, "photos"), _dimension(spark, folder))
+    return ph.photos_with_locality(load(spark, folder, "photos"), _kept_dimension(spark, folder))
 
 
 # --- place dimension -------------------------------------------------------
@@ -140,7 +146,7 @@ def _written_reports(spark: SparkSession, folder: str, n: int, k: int) -> ph.Pho
 def photo_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Photo rows per status: counted, tags only, short, or without a valid place."""
     status = ph.photo_status(load(spark, folder, "photos").select("place_id", "accuracy"),
-                             _dimension(spark, folder))
+                             _kept_dimension(spark, folder))
     return status.groupBy("status").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -169,7 +175,7 @@ def _complete_by_locality(spark: SparkSession, folder: str) -> DataFrame:
     Photos are first counted per place id (partial aggregation keeps a hot
     place cheap), then rolled up through the dimension.
     """
-    dim = _with_country_region(_dimension(spark, folder)).select(
+    dim = _with_country_region(_kept_dimension(spark, folder)).select(
         "place_id", "country", "region", "locality_key")
     photos = load(spark, folder, "photos").where(
         F.col("place_id").isNotNull() & F.col("accuracy").isNotNull()).select("place_id")
@@ -207,7 +213,7 @@ def top_localities_per_country(spark: SparkSession, folder: str, k: int = 10) ->
 def top_tags_per_country(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k commonest cleaned tags in each country."""
     # Tags are cleaned by place; here the place stands for its country instead of its locality.
-    dim = _with_country_region(_dimension(spark, folder)).withColumn("locality_key", F.col("country"))
+    dim = _with_country_region(_kept_dimension(spark, folder)).withColumn("locality_key", F.col("country"))
     cleaned = ph.clean_photo_tags(load(spark, folder, "photos"), ph.locality_dimension(dim))
     per_country = (
         cleaned.select(F.col("locality_key").alias("country"), F.explode("tag_list").alias("tag"))
@@ -248,7 +254,7 @@ def distinctive_tags(spark: SparkSession, folder: str, k: int = ph.TOP_TAGS) ->
 
 def locality_moves(spark: SparkSession, folder: str) -> DataFrame:
     """How often photographers went from one locality to the next, by the time their photos were taken."""
-    return ph.locality_moves(load(spark, folder, "photos"), _dimension(spark, folder))
+    return ph.locality_moves(load(spark, folder, "photos"), _kept_dimension(spark, folder))
 
 
 # --- text exports ----------------------------------------------------------------
