@@ -75,6 +75,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@functools.lru_cache(maxsize=2)
+def word_ids(definition: str) -> WordIds:
+    """The words of a vocabulary, kept by each worker process from task to task."""
+    return WordIds(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """The token ids of every document in pieces of at most ``capacity``: doc_id, piece, start, length, ids.
 
@@ -90,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     end, width = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes(), 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(definition.value)
+        words = word_ids(definition.value)
         for part, texts in text_slices(batches):
             found = [words.of_text(text or b"") + end for text in texts]
             cuts = [range(0, len(ids), width) for ids in found]
