@@ -200,3 +200,22 @@ def test_kmeans_random_start_follows_the_drawn_centres(spark, folder, valid):
 def test_kmeans_on_sample_sizes_cover_all_cells(spark, folder, valid):
     rows = cj.kmeans_on_sample(spark, folder).collect()
     assert sum(r["n"] for r in rows) == len(valid)
+
+
+def test_cluster_spread_and_model_on_any_markers(spark, duck, folder, valid):
+    markers, start = start_set(duck, "s3_k4")
+    x = valid[markers].to_numpy()
+    m, *_ = brute_kmeans(x, start)
+    dist = np.sqrt(((x[:, None] - m[None]) ** 2).sum(axis=2))
+    nearest = dist.argmin(axis=1)
+    got = {r["cluster_id"]: r for r in cj.cluster_spread(spark, folder).collect()}
+    for j, cid in enumerate(sorted(start)):
+        own = dist[nearest == j, j]
+        if len(own):
+            assert got[cid]["n"] == len(own) and got[cid]["sse"] == pytest.approx((own**2).sum())
+            assert got[cid]["max_dist"] == pytest.approx(own.max())
+    rows = cj.kmeans_nd_random_start(spark, folder).collect()
+    five = valid[["ly6c", "cd11b", "sca1", "cd48", "b220"]].to_numpy()
+    m, _, n, _, _ = brute_kmeans(five, {r["cluster_id"]: list(r["start"]) for r in rows})
+    for r in rows:
+        assert r["n"] == n[r["cluster_id"] - 1] and list(r["centre"]) == pytest.approx(list(m[r["cluster_id"] - 1]))
