@@ -115,7 +115,8 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection:
     return {row["stratum"]: {
         name: safe[-1] for name, cutoffs in CUTOFFS.items()
         if (safe := list(itertools.takewhile(
-            lambda c, name=name, row=row: binomial_tail(row[f"{name} {c}"], row["n"], rate) <= allowed, cutoffs)))
+            # At the allowed rate or above it, no test can pass.
+            lambda c, name=name, row=row: row[f"{name} {c}"] < rate * row["n"] and binomial_tail(row[f"{name} {c}"], row["n"], rate) <= allowed, cutoffs)))
     } for row in counted}
 
 
