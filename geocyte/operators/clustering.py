@@ -5,7 +5,7 @@ is assigned to its nearest centre by a projection with the centres as
 literals, and a grouped sum gives the new means (partial sums per task, so
 a cluster holding a third of the points costs no more than any other).  The
 driver sees k rows per model per step.  Several models (different k or
-starting centres) can share the scans.
+starting centres) can share the cached points and each step's job.
 
 Stopping rule: a step moves centres C to the means M; ``shift`` is the sum
 over clusters of |C - M|.  When shift < tol the run stops and sizes are the
@@ -20,13 +20,14 @@ from __future__ import annotations
 import json
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geocyte.functions.vectors import euclidean, with_nearest, with_nearest_many
+from geocyte.functions.vectors import euclidean, with_nearest
 from geocyte.sources import files
 
 Centres = dict[int, list[float]]
@@ -68,24 +69,26 @@ def prepare_points(points: DataFrame, markers: Sequence[str]) -> DataFrame:
     return projected.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _assignment_stats(points: DataFrame, d: int, models: Mapping[Hashable, Centres]) -> dict:
-    """One scan: per (model, cluster) count, feature sums and summed squared distance."""
+def assignment_sums(points: DataFrame, d: int, models: Sequence[Centres]) -> DataFrame:
+    """Per model (m, its place in ``models``) and cluster: count, feature sums and summed squared distance.
+
+    Every model has a small aggregation of its own: generated code for all
+    models at once is too long for the JVM to compile, and then runs many times slower.
+    """
     names = [f"_f{i}" for i in range(d)]
-    feats = [F.col(n) for n in names]
-    keys = list(models)
-    assigned = with_nearest_many(points.select(*feats), names, [list(models[k].items()) for k in keys])
-    if len(keys) == 1:
-        rows = assigned.select(F.lit(0).alias("m"), F.col("_a0").alias("a"), *feats)
-    else:
-        per_model = [F.struct(F.lit(idx).alias("m"), F.col(f"_a{idx}").alias("a")) for idx in range(len(keys))]
-        rows = assigned.select(F.explode(F.array(*per_model)).alias("x"), *feats).select("x.m", "x.a", *feats)
-    stats = (
-        rows.groupBy("m", F.col("a.cluster_id").alias("cluster_id"))
+    return reduce(DataFrame.unionAll, [
+        with_nearest(points.select(*names), names, list(centres.items()), "a")
+        .groupBy(F.lit(m).alias("m"), F.col("a.cluster_id").alias("cluster_id"))
         .agg(F.count(F.lit(1)).alias("n"),
-             *[F.sum(f).alias(f"s{i}") for i, f in enumerate(feats)],
+             *[F.sum(f).alias(f"s{i}") for i, f in enumerate(names)],
              F.sum(F.col("a.dist") * F.col("a.dist")).alias("sse"))
-        .collect()
-    )
+        for m, centres in enumerate(models)])
+
+
+def _assignment_stats(points: DataFrame, d: int, models: Mapping[Hashable, Centres]) -> dict:
+    """One job: per (model, cluster) count, feature sums and summed squared distance."""
+    keys = list(models)
+    stats = assignment_sums(points, d, list(models.values())).collect()
     out: dict = {key: {} for key in keys}
     for row in stats:
         out[keys[row["m"]]][row["cluster_id"]] = (
@@ -162,7 +165,7 @@ def _replay(model: _Model, saved_steps: dict[int, list], max_iter: int, tol: flo
 def lloyd_many(points: DataFrame, d: int, starts: Mapping[str, Centres],
                max_iter: int = MAX_ITER, tol: float = TOL,
                state_dir: str | None = None) -> dict[str, KMeansRun]:
-    """Run several k-means models over the same prepared points, sharing each scan.
+    """Run several k-means models over the same prepared points, one job per step for all.
 
     ``points`` comes from ``prepare_points`` (columns _f0.._f{d-1}).
     """

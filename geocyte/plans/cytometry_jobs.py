@@ -241,16 +241,15 @@ def kmeans_random_start(spark: SparkSession, folder: str, k: int = 4, seed: int
 
 
 def kmeans_elbow(spark: SparkSession, folder: str, k_max: int = 10, seed: int = SEED) -> DataFrame:
-    """Squared error of k-means for k = 1..k_max from random starts, all k in shared scans.
+    """Squared error of k-means for k = 1..k_max from random starts, all k in the same steps.
 
     sse is the summed squared distance of every point to its final centre.
     """
-    valid = _valid(spark, folder)
-    # The k drawn points for each k are the first k of the k_max drawn points.
-    drawn = cl.sample_centres(valid, DEFAULT_FEATURES, k_max, seed)
-    starts = {str(k): {cid: drawn[cid] for cid in range(1, k + 1)} for k in range(1, k_max + 1)}
-    points = cl.prepare_points(valid, DEFAULT_FEATURES)
+    points = cl.prepare_points(_valid(spark, folder), DEFAULT_FEATURES)
     try:
+        # The k drawn points for each k are the first k of the k_max drawn points.
+        drawn = cl.sample_centres(points, points.columns, k_max, seed)
+        starts = {str(k): {cid: drawn[cid] for cid in range(1, k + 1)} for k in range(1, k_max + 1)}
         state = _state(spark, folder, "kmeans_elbow", k_max, seed)
         runs = cl.lloyd_many(points, len(DEFAULT_FEATURES), starts, state_dir=state)
         final = cl._assignment_stats(points, len(DEFAULT_FEATURES),
