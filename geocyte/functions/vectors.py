@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 MAX_WRITTEN_TERMS = 200
 
 
-def _literal(v: float) -> str:
-    """A double literal in SQL text that parses back to exactly ``v``."""
-    return f"({float(v)!r}D)"
+def _literal(v: float | str) -> str:
+    """A double literal in SQL text that parses back to exactly ``v``; text names a double column."""
+    return f"`{v}`" if isinstance(v, str) else f"({float(v)!r}D)"
 
 
-def _distance_sql(features: Sequence[str], centre: Sequence[float]) -> str:
+def _distance_sql(features: Sequence[str], centre: Sequence[float | str]) -> str:
     terms = [f"(`{f}` - {_literal(c)}) * (`{f}` - {_literal(c)})" for f, c in zip(features, centre)]
     return f"sqrt({' + '.join(terms)})"
 
@@ -74,8 +74,12 @@ def with_nearest_many(df: DataFrame, features: Sequence[str],
 
 
 def with_nearest(df: DataFrame, features: Sequence[str],
-                 centres: Sequence[tuple[int, Sequence[float]]], name: str) -> DataFrame:
-    """Add struct column ``name`` = (dist, cluster_id) of the nearest centre, ties to the lowest id."""
+                 centres: Sequence[tuple[int, Sequence[float | str]]], name: str) -> DataFrame:
+    """Add struct column ``name`` = (dist, cluster_id) of the nearest centre, ties to the lowest id.
+
+    A coordinate given as text is the name of a double column of ``df``, for
+    centres that differ from row to row.
+    """
     out = with_nearest_many(df, features, [centres], prefix="_nearest_")
     return out.withColumnRenamed("_nearest_0", name)
 

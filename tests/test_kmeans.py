@@ -237,3 +237,11 @@ def test_step_of_many_models_is_compiled(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert sizes and max(sizes) < 8000  # bytes; the JVM only interprets longer methods
+
+
+def test_nearest_of_centres_that_differ_from_row_to_row(spark):
+    from geocyte.functions.vectors import with_nearest
+
+    rows = spark.createDataFrame([(1.0, 0.0, 5.0), (1.0, 9.0, 2.0), (1.0, 0.0, 2.0)], "x double, c1 double, c2 double")
+    got = with_nearest(rows, ["x"], [(2, ["c2"]), (1, ["c1"])], "a").select("a.dist", "a.cluster_id").collect()
+    assert [tuple(r) for r in got] == [(1.0, 1), (1.0, 2), (1.0, 1)]  # ties go to the lowest id
