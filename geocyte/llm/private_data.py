@@ -3,9 +3,9 @@
 Generators of high recall propose further spans: addresses written with "(at)" and
 "(dot)", plain addresses, and any run of numbers, which is tried as each kind that
 its length allows.  Boosted trees score them by their format, in which a spelled-out
-address is read like a plain one, and what stands around them.  The trees learn from a bounded sample of candidates:
-those that the fixed patterns confirm are positive, the others unlabelled.  On a
-held-out part of the sample, the threshold of each kind is set to the score that
+address is read like a plain one, and what stands around them.  The trees learn from all candidates but a held-out quarter:
+those that the fixed patterns confirm are positive, the others unlabelled.  On the
+held-out quarter, the threshold of each kind is set to the score that
 nine of ten confirmed spans reach, and never below the score at which a candidate
 is more likely personal than not.  Everything runs in Spark SQL functions and
 Spark's own tree learner.
@@ -23,7 +23,6 @@ from geocyte.llm.spans import count_kind, find_spans, span_text, spans_per_docum
 from geocyte.session import state_root
 
 KINDS = ["email", "ip", "card", "phone"]
-SAMPLE = 20_000  # labelled candidates the trees are fitted on, at most
 LEAST_EXAMPLES = 50  # of either label, for the trees to be fitted at all
 RECALL = 0.9
 
@@ -95,19 +94,25 @@ def _candidate_kinds() -> Column:
             .when(digits.between(12, 15), kinds["card phone"]).when(digits > 15, kinds["card"]).otherwise(kinds["phone"]))
 
 
+def _assemble(candidates: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(_features()), outputCol="features").transform(candidates)
+
+
 def _fit(candidates: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] | None:
     """Trees and a threshold per kind, or None without enough examples."""
-    sample = (candidates.withColumn("_order", F.xxhash64("doc_id", "start", "text_key", "as_kind"))
-              .orderBy("_order").limit(SAMPLE).withColumn("label", F.col("confirmed").cast("double"))
-              .coalesce(1).checkpoint(eager=True))
-    held_out = F.pmod(F.col("_order"), F.lit(4)) == 0
-    fitted = sample.where(~held_out)
-    labels = {r["label"]: r["count"] for r in fitted.groupBy("label").count().collect()}
+    names = list(_features())
+    held_out = F.pmod(F.xxhash64("doc_id", "start", "text_key", "as_kind"), F.lit(4)) == 0
+    # Candidates with equal features count as one example of their number's weight.
+    examples = _assemble(candidates.groupBy("as_kind", F.col("confirmed").cast("double").alias("label"), held_out.alias("held_out"), *names)
+                         .agg(F.count(F.lit(1)).alias("n"))
+                         .sortWithinPartitions("as_kind", "label", "held_out", *names)).checkpoint(eager=True)
+    fitted = examples.where("not held_out")
+    labels = {r["label"]: r["n"] for r in fitted.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if min(labels.get(0.0, 0), labels.get(1.0, 0)) < LEAST_EXAMPLES:
         return None
-    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=3, seed=1).fit(fitted)
-    scored = _score(model, sample.where(held_out & F.col("confirmed")))
-    rows = scored.groupBy("as_kind").agg(F.percentile("score", F.lit(1 - RECALL)).alias("least")).collect()
+    model = GBTClassifier(featuresCol="features", labelCol="label", weightCol="n", maxIter=10, maxDepth=3, seed=1).fit(fitted)
+    scored = _score(model, examples.where("held_out and label = 1"))
+    rows = scored.groupBy("as_kind").agg(F.percentile("score", F.lit(1 - RECALL), F.col("n")).alias("least")).collect()
     return model, {r["as_kind"]: max(0.5, r["least"]) for r in rows}
 
 
@@ -139,9 +144,8 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     rest = found.where(F.col("kind").isin("email", "spelled", "numbers"))
     known = base.select("row", F.col("kind").alias("as_kind"), F.col("start").alias("_start"), F.lit(True).alias("_known"))
     exact = rest.withColumn("as_kind", F.explode(_candidate_kinds())).withColumn("_start", F.col("start"))
-    candidates = VectorAssembler(inputCols=list(_features()), outputCol="features").transform(
-        exact.join(known, ["row", "as_kind", "_start"], "left").withColumn("confirmed", F.coalesce("_known", F.lit(False)))
-        .withColumns(_features()))
+    candidates = (exact.join(known, ["row", "as_kind", "_start"], "left").withColumn("confirmed", F.coalesce("_known", F.lit(False)))
+                  .withColumns(_features()))
     columns = ["row", "doc_id", "text_key", "kind", "start", "end", "added"]
     spans = (base.withColumn("added", F.lit(False)).select(*columns)
              .unionByName(found.where("kind is null").withColumn("added", F.lit(False)).select(*columns)))
@@ -151,7 +155,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
         least = F.lit(None).cast("double")
         for kind, threshold in thresholds.items():
             least = F.when(F.col("as_kind") == kind, F.lit(threshold)).otherwise(least)
-        accepted = _score(model, candidates.where("not confirmed")).where(F.col("score") >= least)
+        accepted = _score(model, _assemble(candidates.where("not confirmed"))).where(F.col("score") >= least)
         # A number accepted as two kinds is of the kind with the higher score.
         likeliest = accepted.groupBy("row", "doc_id", "text_key", "start", "end").agg(F.max_by("as_kind", F.struct("score", "as_kind")).alias("kind"))
         spans = spans.unionByName(likeliest.withColumn("added", F.lit(True)).select(*columns))
