locality_moves: shuffle each photographer's photos once

Symptom: locality_moves wrote and read far more shuffle data than its tables hold, and read the photos table twice.
Evidence: Over 0.05 GB it wrote 288 MB and read 288 MB of shuffle, and read 2,551,835 rows. The moves within a day and those from day to day each joined, shuffled and sorted the photos on their own, with the locality key stored three times in a row.
Fix: Both now start from the same ordered days, so Spark reuses one shuffle. Its rows hold the key once and the time as a timestamp instead of text. Days are still spread over tasks one by one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 564 -> 402 s, shuffle 2.80 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.26 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 1784 -> 1480 s, shuffle 16.90 -> 10.48 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.54 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 490 -> 438 s, shuffle 2.46 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.25 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 570 -> 604 MB.

@@ -86,18 +86,24 @@ def locality_moves(photos: DataFrame, dim: DataFrame) -> DataFrame:
     own and then linked by their first and last photo, so a busy owner is
     spread over many tasks.
     """
-    taken = F.substring("date_taken", 1, 19)
-    is_time = taken.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z") & taken.try_cast("timestamp_ntz").isNotNull()
+    text_taken = F.substring("date_taken", 1, 19)
+    # Times of this one form have the same order as text and as timestamps, which are shorter.
+    taken = text_taken.try_cast("timestamp_ntz")
+    is_time = text_taken.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z") & taken.isNotNull()
     facts = photos.where(F.col("place_id").isNotNull() & F.col("owner").isNotNull() & is_time).select(
         "owner", "place_id", "photo_id", taken.alias("taken"))
     placed = join_dimension(facts, dim.select("place_id", "locality_key"), "place_id").select(
-        "owner", F.substring("taken", 1, 10).alias("day"), F.struct("taken", "photo_id", "locality_key").alias("at"))
-
-    in_day = Window.partitionBy("owner", "day").orderBy("at")
-    within = placed.select("owner", F.lag("at.locality_key").over(in_day).alias("from_key"), F.col("at.locality_key").alias("to_key"))
-    days = placed.groupBy("owner", "day").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        "owner", F.to_date("taken").alias("day"), "taken", "photo_id", F.col("locality_key").alias("to_key"))
+
+    # Both uses below need the same rows of a day in the same order, so the photos are shuffled once.
+    in_day = Window.partitionBy("owner", "day").orderBy("taken", "photo_id", "to_key")
+    ordered = placed.select(
+        "owner", "day", F.lag("to_key").over(in_day).alias("from_key"), "to_key",
+        F.first("to_key").over(in_day).alias("first_key"), F.lead("taken").over(in_day).isNull().alias("is_last"))
+    within = ordered.select("owner", "from_key", "to_key")
     by_day = Window.partitionBy("owner").orderBy("day")
-    between = days.select("owner", F.lag("last.locality_key").over(by_day).alias("from_key"), F.col("first.locality_key").alias("to_key"))
+    between = ordered.where("is_last").select(
+        "owner", F.lag("to_key").over(by_day).alias("from_key"), F.col("first_key").alias("to_key"))
     return (within.unionByName(between).where("from_key != to_key")
             .groupBy("from_key", "to_key", "owner").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("from_key", "to_key").agg(F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_owners")))
