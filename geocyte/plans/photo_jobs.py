@@ -241,12 +241,14 @@ def distinctive_tags(spark: SparkSession, folder: str, k: int = ph.TOP_TAGS) ->
     """The k tags most typical of each locality: n * ln(n * all / (locality's tags * tag everywhere)), above 0."""
     state_root(spark)
     counts = ph.locality_tag_counts(clean_photo_tags(spark, folder)).checkpoint(eager=True)
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    per_locality = counts.groupBy("locality_key").agg(F.sum("n").alias("l"))
-    per_tag = counts.groupBy("tag").agg(F.sum("n").alias("g"))
+    # The joins first measure both tables of totals, then read them.
+    per_locality = counts.groupBy("locality_key").agg(F.sum("n").alias("l")).checkpoint(eager=True)
+    per_tag = counts.groupBy("tag").agg(F.sum("n").alias("g")).checkpoint(eager=True)
+    total = per_tag.agg(F.sum("g")).first()[0] or 0
     score = F.round(F.col("n") * F.log(F.col("n").cast("double") * total / (F.col("l").cast("double") * F.col("g"))), 6)
-    scored = (join_dimension(join_dimension(counts, per_locality, "locality_key"), per_tag, "tag")
-              .withColumn("score", score).where("score > 0"))
+    # Joined by locality last: if that join has to shuffle, the ranking uses the same partitions.
+    scored = (join_dimension(join_dimension(counts, per_tag, "tag"), per_locality, "locality_key")
+              .select("tag", "locality_key", "n", score.alias("score")).where("score > 0"))
     order = Window.partitionBy("locality_key").orderBy(F.desc("score"), F.asc("tag"))
     return scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
         "locality_key", "rank", "tag", "n", "score")

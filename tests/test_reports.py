@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import partial
 
 import pytest
 
+from geocyte.operators.joins import join_dimension
 from geocyte.plans import cytometry_jobs, photo_jobs, photo_sql
+from geocyte.sources.tables import PHOTOS, PLACES
 
 
 def test_place_names_are_lines(spark, any_duck, any_folder):
@@ -41,6 +44,32 @@ def test_distinctive_tags_follow_their_formula(spark, duck, folder):
         assert any(tag == r["tag"] and n == r["n"] for _, tag, n in scored[r["locality_key"]])
 
 
+@pytest.mark.parametrize(("small", "shuffles"), [(True, 1), (False, 2)])
+def test_distinctive_tags_are_shuffled_by_locality_once(spark, folder, monkeypatch, small, shuffles):
+    want = {tuple(r) for r in photo_jobs.distinctive_tags(spark, folder).collect()}
+    monkeypatch.setattr(photo_jobs, "join_dimension", partial(join_dimension, small=small))
+    tags = photo_jobs.distinctive_tags(spark, folder)
+    plan = tags._jdf.queryExecution().executedPlan().toString()
+    # Totals too large to broadcast are moved too, and the ranking then moves nothing more.
+    assert plan.count("Exchange hashpartitioning(locality_key") == shuffles
+    assert {tuple(r) for r in tags.collect()} == want
+
+
+def test_distinctive_tags_of_photos_without_tags(spark, tmp_path):
+    def write(places, photos):
+        spark.createDataFrame(places, PLACES).write.mode("overwrite").parquet(f"{tmp_path}/places.parquet")
+        spark.createDataFrame(photos, PHOTOS).write.mode("overwrite").parquet(f"{tmp_path}/photos.parquet")
+        return {tuple(r) for r in photo_jobs.distinctive_tags(spark, str(tmp_path)).collect()}
+
+    places = [(p, None, None, None, p, "7", f"/X/Y/{p}") for p in ("A", "B", "C")]
+    bare = [("1", "o", tags, None, "C", None) for tags in (None, "", " ", "2001", "c C")]
+    assert write(places, bare) == set()
+    tagged = [("2", "o", "sea sea Sea", None, "A", None), ("2", "o", "sea", None, "B", None), ("3", "o", "sea", None, None, None)]
+    # Sea is only in A; sea has a larger share of B's tags than of all.
+    assert write(places, bare + tagged) == {
+        ("A, Y, X", 1, "Sea", 1, round(math.log(4 / 3), 6)), ("B, Y, X", 1, "sea", 1, round(math.log(4 / 3), 6))}
+
+
 def test_model_lines_hold_the_model(spark, folder):
     model = {r["cluster_id"]: r for r in cytometry_jobs.kmeans(spark, folder).collect()}
     lines = [r["line"].split("\t") for r in cytometry_jobs.cluster_model_text(spark, folder).orderBy("seq").collect()]
